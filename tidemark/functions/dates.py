@@ -61,19 +61,22 @@ def day_of(rows: DataFrame, name: str) -> Column:
     return parse_day(column) if _is_text(rows, name) else column.cast("date")
 
 
-def falls_within(rows: DataFrame, name: str, days: DayRange) -> Column:
-    """Whether a date, timestamp or text column of ``rows`` falls on one of ``days``.
+def with_day(rows: DataFrame, name: str, alias: str, within: DayRange | None = None) -> DataFrame:
+    """Add ``day_of`` a column as ``alias``, and keep only the rows ``within`` a range if given.
 
-    Parsing hides a text column from the scan. ISO days sort as text, so a plain comparison goes
-    first: Parquet can skip row groups on it, and fewer rows are parsed.
+    Parsing text is costly and hides the column from the scan. ISO days sort as text, so a plain
+    comparison goes first, on which Parquet can skip row groups. The parsed day then passes through
+    a generator, or Spark would inline it and parse again wherever the day is used.
     """
-    in_range = days.contains(day_of(rows, name))
-    if not _is_text(rows, name):
-        return in_range
-    text = column_named(name)
-    day_after = days.last + timedelta(days=1)
-    sorts_in_range = (text >= days.first.isoformat()) & (text < day_after.isoformat())
-    return (sorts_in_range | text.startswith(" ")) & in_range
+    day = day_of(rows, name)
+    if _is_text(rows, name):
+        day = F.explode(F.array(day))
+        if within is not None:
+            text, day_after = column_named(name), within.last + timedelta(days=1)
+            sorts_within = (text >= within.first.isoformat()) & (text < day_after.isoformat())
+            rows = rows.where(sorts_within | text.startswith(" "))
+    rows = rows.withColumn(alias, day)
+    return rows if within is None else rows.where(within.contains(column_named(alias)))
 
 
 def month_key(day: Column | str) -> Column:

@@ -32,8 +32,22 @@ def at_highest(value: Column, score: Column) -> Column:
     return F.min_by(value, F.when(score.isNotNull(), F.struct(-score, value)))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of a short array, as a double; null if any element is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column) -> Column:
+    """The mean of a short array without nulls; null if it is empty."""
+    return F.try_divide(array_sum(values), F.size(values))
+
+
 def array_median(values: Column) -> Column:
     """The median of a short array without nulls; null if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-    return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
+
+    def middle(ordered: Column) -> Column:
+        lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+        return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
+
+    # Bound to a lambda's argument, the array is computed and sorted once and not at every use.
+    return F.transform(F.array(F.sort_array(values)), middle)[0]

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
@@ -41,6 +41,11 @@ def passes(condition: Condition) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def with_run_date(rows: DataFrame, run_day: date) -> DataFrame:
+    """Let rule texts say ``run_date``, which unlike the clock also holds for a back-dated run."""
+    return rows.withColumn("run_date", F.lit(run_day))
+
+
 def equals(column: str, value: object) -> Rule:
     """The column holds exactly this value; case and white space matter."""
     return Rule(column, column_named(column) == F.lit(value))

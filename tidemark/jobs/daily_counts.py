@@ -1,6 +1,7 @@
 """The daily count monitor: how many rows each registered table received on each day."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date, timedelta
 from itertools import batched
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
-from tidemark.operators.frames import union_all
 from tidemark.operators.history_checks import compacted
 from tidemark.operators.registry import (
     REGISTRY_SCHEMA,
@@ -69,14 +69,16 @@ class DailyCountMonitor:
 
         Recorded days never change, and a table that lacks none is not read at all.
         """
-        missing = materialize(self._grid(days).join(self.history.on_days(days), DAY_KEY, "anti"))
+        due = self._grid(self._usable(), days)
+        missing = materialize(due.join(self.recorded(days), DAY_KEY, "anti"))
         bounds = missing.groupBy(TABLE_KEY).agg(F.min("count_date"), F.max("count_date"))
         spans = {(schema, table): DayRange(*span) for schema, table, *span in bounds.collect()}
         pending = [entry for entry in self._usable() if entry.key in spans]
         logger.info("Counting %d of %d usable tables", len(pending), len(self._usable()))
         for entries in batched(pending, self.tables_per_write):
-            counts = union_all(count_days(entry, spans[entry.key]) for entry in entries)
-            self.history.record(counts.join(missing, DAY_KEY, "semi"))
+            row_days = (entry.row_days(spans[entry.key]) for entry in entries)
+            wanted = missing.join(self._keys(entries), TABLE_KEY, "semi")
+            self.history.record(count_days(row_days, wanted))
         self.history.analyze()
         stored = self.history.on_days(days)
         return stored.join(missing, DAY_KEY, "semi").select(stored.columns)
@@ -84,12 +86,13 @@ class DailyCountMonitor:
     def recount(self, days: DayRange) -> DataFrame:
         """Count ``days`` afresh to take in late rows, and return each day's old and new count."""
         before = materialize(
-            self._grid(days)
+            self._grid(self._usable(), days)
             .join(daily_series(self.recorded(days)), DAY_KEY, "left")
             .withColumnRenamed("record_count", "previous_count")
         )
         for entries in batched(self._usable(), self.tables_per_write):
-            self.history.correct(union_all(count_days(entry, days) for entry in entries))
+            row_days = (entry.row_days(days) for entry in entries)
+            self.history.correct(count_days(row_days, self._grid(entries, days)))
         self.history.analyze()
         previous, current = F.col("previous_count"), F.col("record_count")
         change = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged")
@@ -99,7 +102,7 @@ class DailyCountMonitor:
 
     def recorded(self, days: DayRange) -> DataFrame:
         """The history's rows for the usable tables on ``days``."""
-        return self.history.on_days(days).join(self._usable_keys(), TABLE_KEY, "semi")
+        return self.history.on_days(days).join(self._keys(self._usable()), TABLE_KEY, "semi")
 
     def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:
         """The volume report for every table in the history, registered or not."""
@@ -111,11 +114,11 @@ class DailyCountMonitor:
             self._entries = usable_entries(self.registry.read(), self.sources)
         return self._entries
 
-    def _usable_keys(self) -> DataFrame:
-        return table_keys(self.sources.spark, (entry.key for entry in self._usable()))
+    def _keys(self, entries: Iterable[Entry]) -> DataFrame:
+        return table_keys(self.sources.spark, (entry.key for entry in entries))
 
-    def _grid(self, days: DayRange) -> DataFrame:
-        return self._usable_keys().withColumn("count_date", days.each_day())
+    def _grid(self, entries: Iterable[Entry], days: DayRange) -> DataFrame:
+        return self._keys(entries).withColumn("count_date", days.each_day())
 
 
 def compact(history: MetricHistory) -> None:

@@ -6,15 +6,13 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, timestamp_literal
 from tidemark.functions.names import storage_name
 from tidemark.operators import lookback
-from tidemark.operators.frames import union_all
-from tidemark.operators.registry import Entry, usable_entries
+from tidemark.operators.frames import stacked
+from tidemark.operators.registry import KEY_SCHEMA, Entry, usable_entries
 from tidemark.parallel import map_concurrently
-from tidemark.sources.literals import literal_rows
 from tidemark.sources.readers import Sources
 from tidemark.sources.tables import replace_table
 from tidemark.sources.workspace import materialize
@@ -70,18 +68,20 @@ def run_audited_extract(
     Returns the counts per fate, after checking them against what the two tables hold.
     """
     days = DayRange.lookback(run_time.date(), days_lookback)
-    undated = lookback.with_fate(sales, days).where(F.col("fate").isin(*lookback.QUARANTINED_FATES))
-    outputs = [
-        (target, lookback.extract(sales, days, timestamp_literal(run_time)), ["kept"]),
-        (quarantine, undated, lookback.QUARANTINED_FATES),
-    ]
-    counts = materialize(lookback.fate_counts(sales, days))
-    rows_by_fate = dict(counts.select("fate", "row_count").collect())
-    for table, rows, fates in outputs:
+    outputs = {
+        target: lookback.extract(sales, days, timestamp_literal(run_time)),
+        quarantine: lookback.undated_rows(sales, days),
+    }
+    for table in outputs:
         _refuse_source_as_target(sales, table)
-        saved, expected = replace_table(rows, table).count(), sum(map(rows_by_fate.get, fates))
-        if saved != expected:
-            raise RuntimeError(f"{table} holds {saved} rows, but {expected} were counted for it")
+    saved = map_concurrently(
+        sales.sparkSession, lambda table: replace_table(outputs[table], table).count(), outputs
+    )
+    counts = materialize(lookback.fate_counts(sales, days))
+    by_fate = dict(counts.select("fate", "row_count").collect())
+    counted = [by_fate["kept"], by_fate["missing"] + by_fate["unreadable"]]
+    if saved != counted:
+        raise RuntimeError(f"{list(outputs)} hold {saved} rows, but {counted} were counted")
     return counts
 
 
@@ -105,8 +105,7 @@ def extract_registered(
         return entry.label(lookback.date_range_stats(saved, column))
 
     summaries = map_concurrently(sources.spark, save, usable_entries(registry, sources))
-    schema = f"schema_name string, table_name string, {SUMMARY_SCHEMA}"
-    return union_all(summaries or [literal_rows(sources.spark, [], schema)])
+    return stacked(sources.spark, summaries, f"{KEY_SCHEMA}, {SUMMARY_SCHEMA}")
 
 
 def _refuse_source_as_target(source: DataFrame, target: str) -> None:

@@ -6,8 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, day_of, timestamp_literal
+from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, timestamp_literal, with_day
 from tidemark.functions.names import column_named
+from tidemark.operators.frames import tagged
 from tidemark.operators.lookback import DATE_COLUMN, KEYED_SALES_COLUMNS, extract
 from tidemark.sources.histories import with_month
 from tidemark.sources.tables import PartitionedTable, schema_of
@@ -42,31 +43,24 @@ def roll_forward(
     """
     days = DayRange.lookback(run_time.date(), days_lookback)
     arrival, now = column_named(arrival_column), timestamp_literal(run_time)
-
-    def qualifying(rows: DataFrame) -> DataFrame:
-        return extract(rows.where(arrival <= now), days, now, date_column, columns)
-
-    additions = qualifying(source)
-    schema = f"{schema_of(additions)}, run int"
+    arrived = with_day(source.where(arrival <= now), date_column, date_column, within=days)
+    everything = extract(arrived, days, now, date_column, columns)
+    schema = f"{schema_of(everything)}, run int"
     table = PartitionedTable(source.sparkSession, target, schema, [date_column, "run"]).ensure()
     last_run, last_time = _last_run(table)
     if run_time < last_time:
         raise ValueError(f"{target} has already been advanced to {last_time}")
 
-    partitions = sorted(table.partitions())
-    current = {
-        (day, run)
-        for day, run in partitions
-        if int(run) <= last_run and date.fromisoformat(day) >= days.first
-    }
-    table.drop_partitions(partition for partition in partitions if partition not in current)
-    if current:
-        stored_days = DayRange(date.fromisoformat(min(current)[0]), last_time.date())
-        is_new_day = ~stored_days.contains(day_of(source, date_column))
-        additions = qualifying(source.where((arrival > timestamp_literal(last_time)) | is_new_day))
-    table.append(additions.withColumn("run", F.lit(last_run + 1)))
+    partitions, first_day = set(table.partitions()), days.first.isoformat()
+    valid = {(day, run) for day, run in partitions if day >= first_day and int(run) <= last_run}
+    table.drop_partitions(sorted(partitions - valid))
+    if valid:
+        stored_days = DayRange(date.fromisoformat(min(valid)[0]), last_time.date())
+        is_new_day = ~stored_days.contains(column_named(date_column))
+        arrived = arrived.where((arrival > timestamp_literal(last_time)) | is_new_day)
+    table.append(tagged(extract(arrived, days, now, date_column, columns), run=last_run + 1))
     table.set_property(_LAST_RUN, {"number": last_run + 1, "time": run_time.isoformat()})
-    return table.read().select(*map(column_named, additions.columns))
+    return table.read().select(*map(column_named, everything.columns))
 
 
 def _last_run(table: PartitionedTable) -> tuple[int, datetime]:
@@ -97,9 +91,9 @@ class CurrentSales:
         Only months that change are rewritten. The outcome does not depend on how rows are split
         into batches, so after a stop the same batch is simply merged again.
         """
-        fits = F.coalesce(days.contains(F.col(DATE_COLUMN)), F.lit(False))
+        fits = F.col(DATE_COLUMN).isNotNull() & days.contains(F.col(DATE_COLUMN))
         kept, withdrawn = self.read(), self.withdrawn.read().drop("month")
-        arrived = batch.withColumn(DATE_COLUMN, day_of(batch, DATE_COLUMN)).select(kept.columns)
+        arrived = with_day(batch, DATE_COLUMN, DATE_COLUMN).select(kept.columns)
         # As the range moves, sales dated ahead come into it and the oldest ones leave it.
         candidates = _newest_versions(arrived.unionByName(withdrawn.where(fits)))
         expired = kept.where(~fits)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import TABLE_KEY, parse_table_name, qualified_name, storage_name
-from tidemark.functions.rules import Condition, Rule
+from tidemark.functions.rules import Condition, Rule, with_run_date
 from tidemark.operators.frames import tagged, union_all
 from tidemark.operators.profiles import failing_rows, profile
 from tidemark.operators.registry import table_keys
@@ -63,10 +63,9 @@ class RuleMonitor:
         return report.select(*TABLE_KEY, qualified_name().alias("table_full_name"), *figures)
 
     def _profile(self, schema: str, table: str, run_day: date) -> DataFrame:
-        metrics = profile(_require(self.sources, schema, table), self.rules[schema, table])
-        return tagged(
-            metrics.drop("passed_count"), schema_name=schema, table_name=table, count_date=run_day
-        )
+        rows = with_run_date(_require(self.sources, schema, table), run_day)
+        metrics = profile(rows, self.rules[schema, table]).drop("passed_count")
+        return tagged(metrics, schema_name=schema, table_name=table, count_date=run_day)
 
 
 def quarantine_failures(

@@ -6,6 +6,7 @@ and how much they normally stray. All tables together teach how the three move w
 so that a busy day seen by both monitors is less surprising than one seen by only one of them.
 """
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import array_median
 from tidemark.operators.frames import with_position
-from tidemark.operators.series import BASELINE_DAYS, by_day
+from tidemark.operators.series import BASELINE_DAYS, by_day, highest_per_day
 from tidemark.sources.workspace import materialize
 
-# The least spread assumed of each signal, so that a constant series can still be scored: 5% of a
-# count or a growth, and half a point of a pass rate.
-_LEAST_SPREAD = {"count": 0.05, "growth": 0.05, "ratio": 0.005}
-_SIGNALS = tuple(_LEAST_SPREAD)
+# Each signal's column, and the least spread assumed of it as a share of its level, so that a
+# constant series can still be scored.
+_SIGNALS = {
+    "count_z": ("record_count", 0.05),
+    "growth_z": ("growth", 0.05),
+    "ratio_z": ("condition_ratio", 0.02),
+}
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SPREAD = 1.4826
@@ -34,83 +38,100 @@ _SHRINKAGE = 0.1
 
 
 def anomaly_scores(
-    count_history: DataFrame, profile_history: DataFrame, threshold: float = 8.0
+    count_history: DataFrame, profile_history: DataFrame, threshold: float = 6.0
 ) -> DataFrame:
-    """Every table's days, most unusual first.
+    """Every table's days with a score; those from ``threshold`` up are ranked in ``position``.
 
     ``count_z``, ``growth_z`` and ``ratio_z`` say by how many of the table's usual spreads each
     signal strays, and are null where it is unknown. ``anomaly_score`` is their Mahalanobis length,
-    ``main_signal`` names the largest, and ``needs_review`` marks scores from ``threshold`` up.
+    and ``main_signal`` names the column that strays most.
     """
     days = materialize(_standardised(_observed(count_history, profile_history)))
-    sizes = (F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in _SIGNALS)
-    largest = F.greatest(*sizes)
-    scored = (
-        days.withColumn("anomaly_score", _mahalanobis(_correlations(days)))
-        .withColumn("main_signal", F.when(largest["z"] > 0, largest["name"]))
-        .withColumn("needs_review", F.col("anomaly_score") >= threshold)
+    largest = F.greatest(
+        *(
+            F.struct(F.abs(z).alias("z"), F.lit(column).alias("name"))
+            for z, (column, _) in _SIGNALS.items()
+        )
+    )
+    scored = days.withColumns(
+        {
+            "anomaly_score": _mahalanobis(_correlations(days)),
+            "main_signal": F.when(largest["z"] > 0, largest["name"]),
+        }
     )
-    return with_position(scored, F.desc("anomaly_score"), *DAY_KEY)
+    is_unusual = F.col("anomaly_score") >= threshold
+    ranked = with_position(scored.where(is_unusual), F.desc("anomaly_score"), *DAY_KEY)
+    return ranked.unionByName(scored.where(~is_unusual), allowMissingColumns=True)
 
 
 def _observed(count_history: DataFrame, profile_history: DataFrame) -> DataFrame:
     """Per table and day: its count, and the growth and pass rate found the next morning."""
-    counts = count_history.select(*DAY_KEY, "record_count")
+    ratio = F.col("condition_ratio")
     profiles = profile_history.select(
         *TABLE_KEY,
         F.date_sub("count_date", 1).alias("count_date"),
-        F.struct(F.col("record_count").alias("total"), "condition_ratio").alias("profile"),
+        F.col("record_count").cast("double").alias("total"),
+        F.when(F.abs(ratio) < math.inf, ratio).alias("condition_ratio"),
     )
-    total = F.col("profile.total").cast("double")
+    both = count_history.unionByName(profiles, allowMissingColumns=True)
     follows_on = F.datediff("count_date", F.lag("count_date").over(by_day())) == 1
-    return (
-        counts.unionByName(profiles, allowMissingColumns=True)
-        .groupBy(DAY_KEY)
-        .agg(F.max("record_count").alias("record_count"), F.max("profile").alias("profile"))
-        .select(
-            *DAY_KEY,
-            "record_count",
-            F.when(follows_on, total - F.lag(total).over(by_day())).alias("growth"),
-            F.nanvl("profile.condition_ratio", F.lit(None)).alias("condition_ratio"),
-        )
+    growth = F.when(follows_on, F.col("total") - F.lag("total").over(by_day()))
+    return highest_per_day(both, "record_count", "total", "condition_ratio").select(
+        *DAY_KEY, "record_count", growth.alias("growth"), "condition_ratio"
     )
 
 
 def _standardised(days: DataFrame) -> DataFrame:
-    """Add each signal's distance from its recent level and weekday habit, in the table's spreads."""
-    names = [f"{signal}_z" for signal in _SIGNALS]
-    recent = by_day().rowsBetween(-BASELINE_DAYS, -1)
-    same_weekday = Window.partitionBy(*TABLE_KEY, F.weekday("count_date"))
-    whole_table = Window.partitionBy(*TABLE_KEY)
-
-    def habit(name: str) -> Column:
-        # The median of fewer than three days would explain away the very day it is to judge.
-        is_known = F.count(name).over(same_weekday) >= 3
-        return F.when(is_known, F.median(name).over(same_weekday)).otherwise(0.0)
-
-    def spread(name: str, least: float) -> Column:
-        return F.greatest(F.median(F.abs(name)).over(whole_table) * _MAD_TO_SPREAD, F.lit(least))
-
-    # asinh is a logarithm that also takes empty days and shrinking tables.
-    values = map(F.asinh, ("record_count", "growth", "condition_ratio"))
-    return (
-        days.withColumns(dict(zip(names, values)))
-        .withColumns({f"recent_{name}": F.collect_list(name).over(recent) for name in names})
-        .withColumns({name: F.col(name) - array_median(F.col(f"recent_{name}")) for name in names})
-        .select(*days.columns, *names)
-        .withColumns({name: F.col(name) - habit(name) for name in names})
-        .withColumns(
-            {
-                name: F.col(name) / spread(name, least)
-                for name, least in zip(names, _LEAST_SPREAD.values())
-            }
-        )
+    """Add each signal's distance from what was expected of it, in the table's own spreads.
+
+    Every step takes the signal's value and the result of the step before.
+    """
+    days = days.withColumn("weekday", F.weekday("count_date")).withColumns(
+        {z: _against_its_week(F.col(column)) for z, (column, _) in _SIGNALS.items()}
     )
+    for step in (_weekday_factor, _expected, _surprise):
+        days = days.withColumns(
+            {z: step(F.col(column), F.col(z)) for z, (column, _) in _SIGNALS.items()}
+        )
+    scores = {z: F.col(z) / _spread(F.col(z), least) for z, (_, least) in _SIGNALS.items()}
+    return days.withColumns(scores).drop("weekday")
+
+
+def _against_its_week(value: Column) -> Column:
+    return value / F.avg(F.when(value > 0, value)).over(by_day().rowsBetween(-3, 3))
+
+
+def _weekday_factor(value: Column, against_week: Column) -> Column:
+    """How this weekday usually compares with its week, once enough days can outvote an odd one."""
+    same_weekday = Window.partitionBy(*TABLE_KEY, "weekday")
+    is_known = F.count(value).over(same_weekday) >= 3
+    return F.when(is_known, F.median(against_week).over(same_weekday)).otherwise(1.0)
+
+
+def _expected(value: Column, factor: Column) -> Column:
+    """The level of the week before, weighted for the weekday; null in a table's first week.
+
+    Empty days and purges stay out of the level, so their end is not a second anomaly.
+    """
+    days_seen = F.count(value).over(by_day().rowsBetween(Window.unboundedPreceding, -1))
+    adjusted = F.when(value > 0, F.try_divide(value, factor))
+    level = array_median(F.collect_list(adjusted).over(by_day().rowsBetween(-BASELINE_DAYS, -1)))
+    return F.when(days_seen >= BASELINE_DAYS, level * factor)
+
+
+def _surprise(value: Column, expected: Column) -> Column:
+    """The difference relative to the mean of both: from -2 to 2, whatever the table's size."""
+    return 2 * F.try_divide(value - expected, F.abs(value) + F.abs(expected))
+
+
+def _spread(surprise: Column, least: float) -> Column:
+    typical = F.median(F.abs(surprise)).over(Window.partitionBy(*TABLE_KEY))
+    return F.greatest(typical * _MAD_TO_SPREAD, F.lit(least))
 
 
 def _correlations(days: DataFrame) -> np.ndarray:
     """How the signals move together on ordinary days that have all three."""
-    z = [F.col(f"{signal}_z") for signal in _SIGNALS]
+    z = [F.col(name) for name in _SIGNALS]
     for signal in z:
         days = days.where(F.abs(signal) < _ORDINARY)
     products = days.agg(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for a in z for b in z)).first()
@@ -122,12 +143,12 @@ def _correlations(days: DataFrame) -> np.ndarray:
 
 def _mahalanobis(correlations: np.ndarray) -> Column:
     """The distance from normal over whichever signals a day has; 0 if it has none."""
-    squares = []
-    for size in range(len(_SIGNALS), 0, -1):
-        for known in combinations(range(len(_SIGNALS)), size):
+    names, squares = list(_SIGNALS), []
+    for size in range(len(names), 0, -1):
+        for known in combinations(range(len(names)), size):
             weights = np.linalg.inv(correlations[np.ix_(known, known)])
             terms = (
-                f"{weights[row, column]:.17e} * {_SIGNALS[a]}_z * {_SIGNALS[b]}_z"
+                f"{weights[row, column]:.17e} * {names[a]} * {names[b]}"
                 for row, a in enumerate(known)
                 for column, b in enumerate(known)
             )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import TABLE_KEY
+from tidemark.functions.numbers import array_sum
 from tidemark.operators.series import daily_series
 from tidemark.sources.workspace import materialize
 
@@ -31,7 +32,7 @@ def weekly_profiles(history: DataFrame) -> DataFrame:
     """
     weekday = F.weekday("count_date")
     means = F.array(*(F.avg(F.when(weekday == day, F.col("record_count"))) for day in _WEEKDAYS))
-    week = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean)
+    week = array_sum(F.col("means"))
     return (
         daily_series(history)
         .groupBy(TABLE_KEY)
@@ -75,7 +76,9 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
             centres = means
 
 
-def _refine(profiles: DataFrame, centres: list[Centre]) -> tuple[list[Centre], tuple[float, Centre]]:
+def _refine(
+    profiles: DataFrame, centres: list[Centre]
+) -> tuple[list[Centre], tuple[float, Centre]]:
     """The mean of every cluster that has tables, and the profile furthest from its centre."""
     means = F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS))
     summaries = sorted(
@@ -91,8 +94,7 @@ def _nearest(centres: list[Centre]) -> Column:
     """A struct of the ``distance`` from a profile to its nearest centre and that ``cluster_id``."""
 
     def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.sqrt(array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) ** 2)))
 
     return F.array_min(
         F.transform(

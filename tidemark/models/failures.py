@@ -1,18 +1,21 @@
 """The risk that a report run fails, given the state of the table it reads."""
 
-import math
 from dataclasses import dataclass
+from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import indicator
-from tidemark.operators.series import by_day, daily_series
+from tidemark.operators.series import highest_per_day
 from tidemark.operators.volume import HIGH_RATIO, LOW_RATIO
+from tidemark.sources.literals import literal_rows
 from tidemark.sources.workspace import materialize
 
 SIGNALS = ("is_uncounted", "staleness", "is_empty", "is_low", "shortfall", "is_high")
@@ -47,8 +50,9 @@ def with_signals(report_runs: DataFrame, history: DataFrame) -> DataFrame:
         F.col("report_date").alias("count_date"),
         F.when(status != "", status == "failed").alias("is_failed"),
     )
-    asked = runs.select(DAY_KEY).dropna()
-    days = daily_series(history.unionByName(asked, allowMissingColumns=True))
+    asked = runs.select(*DAY_KEY, F.lit(True).alias("is_asked")).dropna()
+    timeline = history.unionByName(asked, allowMissingColumns=True)
+    days = highest_per_day(timeline, "record_count", "is_asked")
     return runs.join(_signals(days), DAY_KEY, "left").fillna(0, list(SIGNALS))
 
 
@@ -57,19 +61,28 @@ def fit_failure_model(runs: DataFrame) -> FailureModel:
 
     The signals take few values, so the runs are first reduced to one weighted row per combination
     and the optimiser's passes cost the same however many runs there are.
+
+    Every signal is a symptom of a fault, and some are rare. Left to a few lucky runs, the fit would
+    call a long-stopped table safe. So no weight may be negative, and each signal starts from even
+    odds: a prior worth one failed and one sound run, which real runs soon outweigh.
     """
-    examples = materialize(runs.dropna(subset="is_failed").groupBy("is_failed", *SIGNALS).count())
-    totals = dict(examples.groupBy("is_failed").sum("count").collect())
-    if len(totals) < 2:
-        odds = (totals.get(True, 0) + 1) / (totals.get(False, 0) + 1)
-        return FailureModel(math.log(odds), dict.fromkeys(SIGNALS, 0.0))
-    fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(
-        examples.select(
-            F.col("is_failed").cast("double").alias("label"),
-            array_to_vector(F.array(*SIGNALS)).alias("features"),
-            "count",
-        )
+    features = F.array(*SIGNALS).cast("array<double>").alias("features")
+    observed = runs.dropna(subset="is_failed").groupBy("is_failed", features).count()
+    each_alone_and_none = np.eye(len(SIGNALS) + 1, len(SIGNALS)).tolist()
+    prior = literal_rows(
+        runs.sparkSession,
+        product((True, False), each_alone_and_none, [1]),
+        "is_failed boolean, features array<double>, count bigint",
+    )
+    examples = materialize(observed.unionByName(prior)).select(
+        F.col("is_failed").cast("double").alias("label"),
+        array_to_vector("features").alias("features"),
+        "count",
     )
+    never_negative = Matrices.dense(1, len(SIGNALS), [0.0] * len(SIGNALS))
+    fitted = LogisticRegression(
+        weightCol="count", lowerBoundsOnCoefficients=never_negative, tol=1e-4
+    ).fit(examples)
     return FailureModel(fitted.intercept, dict(zip(SIGNALS, map(float, fitted.coefficients))))
 
 
@@ -87,27 +100,26 @@ def score_runs(report_runs: DataFrame, history: DataFrame, days: DayRange) -> Da
 
 
 def _signals(days: DataFrame) -> DataFrame:
-    count, day_number = F.col("record_count"), F.unix_date("count_date")
-    last_week = Window.partitionBy(*TABLE_KEY).orderBy(day_number).rangeBetween(-7, -1)
-    same_weekday = Window.partitionBy(*TABLE_KEY, F.weekday("count_date")).orderBy(day_number)
-    last_counted = F.max(F.when(count.isNotNull(), F.col("count_date"))).over(by_day())
-    compared = days.withColumns(
+    count, day = F.col("record_count"), F.col("day_number")
+    by_day = Window.partitionBy(*TABLE_KEY).orderBy(day)
+    by_weekday = Window.partitionBy(*TABLE_KEY, F.weekday("count_date")).orderBy(day)
+    compared = days.withColumn("day_number", F.unix_date("count_date")).withColumns(
         {
-            "days_stale": F.coalesce(F.datediff("count_date", last_counted), F.lit(0)),
-            "of_week": F.try_divide(count, F.avg(count).over(last_week)),
+            "days_stale": day - F.coalesce(F.max(F.when(count.isNotNull(), day)).over(by_day), day),
+            "of_week": F.try_divide(count, F.avg(count).over(by_day.rangeBetween(-7, -1))),
+            "of_weekday": F.try_divide(count, F.avg(count).over(by_weekday.rangeBetween(-28, -1))),
         }
-    ).withColumn(
-        "of_weekday", F.try_divide(count, F.avg(count).over(same_weekday.rangeBetween(-28, -1)))
     )
     # A quiet weekend is low against its week, and a new level against its weekday; a fault is both.
     at_best, at_worst = F.greatest("of_week", "of_weekday"), F.least("of_week", "of_weekday")
     is_low = (count > 0) & (at_best < LOW_RATIO)
-    return compared.select(
+    shortfall = F.round(1 - F.greatest(at_best, F.lit(0)) / LOW_RATIO, 1)
+    return compared.where("is_asked").select(
         *DAY_KEY,
         indicator(F.col("days_stale") > 0).alias("is_uncounted"),
         F.least(F.col("days_stale") / _FULLY_STALE_DAYS, F.lit(1.0)).alias("staleness"),
         indicator((count == 0) & at_best.isNotNull()).alias("is_empty"),
         indicator(is_low).alias("is_low"),
-        F.when(is_low, F.round(1 - F.greatest(at_best, F.lit(0)) / LOW_RATIO, 1)).alias("shortfall"),
+        F.when(is_low, shortfall).otherwise(0.0).alias("shortfall"),
         indicator(at_worst > HIGH_RATIO).alias("is_high"),
     )

@@ -2,40 +2,43 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
-from tidemark.functions.numbers import array_median
+from tidemark.functions.numbers import array_mean, array_median
 from tidemark.operators.series import BASELINE_DAYS, by_day, daily_series
 
 
 def fit_volumes(history: DataFrame, last_day: date, min_days: int = 14) -> DataFrame:
-    """Per table with ``min_days`` days up to ``last_day``: a ``level`` and ``weekday_factors``.
+    """Per table with ``min_days`` days up to ``last_day``: a ``level`` and weekday ``factors``.
 
     A weekday's factor is the median ratio of its counts to the week around them. The level is the
     median of the last seven counts with their factors divided out. Medians keep an outage or a
     double load out of both, and the short reach lets the level follow a lasting change.
     """
-    count, weekday = F.col("record_count"), F.col("weekday")
+    count = F.col("record_count")
     week_around = F.avg(count).over(by_day().rowsBetween(-3, 3))
-    same_weekday = Window.partitionBy(*TABLE_KEY, "weekday")
-    newest_first = Window.partitionBy(*TABLE_KEY).orderBy(F.desc("count_date"))
-    recent_count = F.when(F.col("recency") <= BASELINE_DAYS, count)
-    level = array_median(F.collect_list(F.try_divide(recent_count, "factor")))
-    factors = (F.max(F.when(weekday == day, F.col("factor"))) for day in range(7))
+    is_recent = F.lead("count_date", BASELINE_DAYS).over(by_day()).isNull()
+    adjusted = F.transform("recent_counts", lambda recent: F.try_divide(recent, "factor"))
+    level = array_median(F.array_compact(F.flatten(F.collect_list(adjusted))))
     return (
         daily_series(history, until=last_day)
-        .withColumns({"weekday": F.weekday("count_date"), "ratio": F.try_divide(count, week_around)})
-        .withColumn("factor", F.median("ratio").over(same_weekday))
-        .withColumn("recency", F.row_number().over(newest_first))
+        .withColumn("ratio", F.try_divide(count, week_around))
+        .withColumn("recent", F.when(is_recent, count))
+        .groupBy(*TABLE_KEY, F.weekday("count_date").alias("weekday"))
+        .agg(
+            F.count("*").alias("days"),
+            array_median(F.collect_list("ratio")).alias("factor"),
+            F.collect_list("recent").alias("recent_counts"),
+        )
         .groupBy(TABLE_KEY)
         .agg(
-            F.count("*").alias("days_used"),
-            F.avg(recent_count).alias("naive_count"),
+            F.sum("days").alias("days_used"),
+            array_mean(F.flatten(F.collect_list("recent_counts"))).alias("naive_count"),
             F.coalesce(level, F.lit(0.0)).alias("level"),
-            F.array(*factors).alias("weekday_factors"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "factor"))).alias("factors"),
         )
         .where(F.col("days_used") >= min_days)
     )
@@ -49,7 +52,7 @@ def forecast_volumes(history: DataFrame, last_day: date, horizon: int = 7) -> Da
     """
     days = DayRange.ending(last_day + timedelta(days=horizon), horizon)
     actual = daily_series(history.where(days.contains(F.col("count_date"))))
-    factor = F.coalesce(F.get("weekday_factors", F.weekday("count_date")), F.lit(1.0))
+    factor = F.coalesce(F.col("factors")[F.weekday("count_date")], F.lit(1.0))
     return (
         fit_volumes(history, last_day)
         .withColumn("count_date", days.each_day())

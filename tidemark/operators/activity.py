@@ -7,10 +7,10 @@ a runaway sender nor a crowded day ends up in one task.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import day_of
+from tidemark.functions.dates import with_day
 from tidemark.functions.labels import caption
 from tidemark.functions.numbers import at_highest, share
 from tidemark.operators.frames import union_all
@@ -18,7 +18,7 @@ from tidemark.operators.frames import union_all
 
 def dated(events: DataFrame, time_column: str) -> DataFrame:
     """The events that have a day, with that day as ``date``."""
-    return events.withColumn("date", day_of(events, time_column)).where(F.col("date").isNotNull())
+    return with_day(events, time_column, "date").where(F.col("date").isNotNull())
 
 
 def sightings(events: DataFrame, time_column: str, measures: Mapping[str, str]) -> DataFrame:
@@ -27,7 +27,7 @@ def sightings(events: DataFrame, time_column: str, measures: Mapping[str, str])
     Removing repeats from these rows leaves each measure's distinct values, all from one scan.
     """
 
-    def only(measure: str):
+    def only(measure: str) -> Column:
         values = {name: F.lit(None) for name in measures} | {measure: F.col(measures[measure])}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
@@ -43,7 +43,7 @@ def daily_distinct(events: DataFrame, time_column: str, measures: Mapping[str, s
 def peaks(series: DataFrame, titles: Mapping[str, str]) -> DataFrame:
     """For each column named in ``titles``: its maximum, the first date with it and a caption."""
 
-    def peak(measure: str):
+    def peak(measure: str) -> Column:
         return F.struct(
             F.lit(measure).alias("measure"),
             F.max(measure).alias("peak_value"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
@@ -19,6 +19,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
+def stacked(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Like ``union_all``, but with no frames at all the result is an empty one of ``schema``."""
+    return union_all(list(frames) or [literal_rows(spark, [], schema)])
+
+
 def tagged(rows: DataFrame, **labels: object) -> DataFrame:
     """Put constant columns in front of ``rows`` to say where they came from."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

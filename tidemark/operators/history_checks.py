@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import days_between, month_key
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import at_highest
-from tidemark.operators.series import by_day, daily_series, up_to
+from tidemark.operators.series import by_day, daily_series, highest_per_day, up_to
 
 
 def pending_tables(registry: DataFrame, history: DataFrame, day: date) -> DataFrame:
@@ -61,12 +61,16 @@ def problems(history: DataFrame, last_day: date) -> DataFrame:
     is_sound = (F.col("record_count") >= 0) & (F.col("month") == month_key("count_date"))
     if "condition_ratio" in history.columns:
         is_sound &= F.col("condition_ratio").between(0, 1)
-    values = F.struct(*(name for name in history.columns if name not in DAY_KEY))
+    # Text is compared by its hash: a string in the aggregate would force a sort of every row.
+    values = [
+        F.xxhash64(name) if data_type == "string" else F.col(name)
+        for name, data_type in history.drop(*DAY_KEY).dtypes
+    ]
     days = history.groupBy(DAY_KEY).agg(
         F.count("*").alias("row_count"),
         F.min("record_count").alias("lowest_count"),
         F.max("record_count").alias("highest_count"),
-        (F.min(values) != F.max(values)).alias("rows_differ"),
+        (F.struct(*map(F.min, values)) != F.struct(*map(F.max, values))).alias("rows_differ"),
         F.count_if(is_sound).alias("sound_rows"),
     )
     found = F.array(
@@ -91,9 +95,7 @@ def reconciliation(count_history: DataFrame, profile_history: DataFrame) -> Data
     difference = F.col("growth") - F.col("counted")
     day = F.struct(F.col("count_date").alias("worst_date"), difference.alias("worst_difference"))
     return (
-        counts.unionByName(totals, allowMissingColumns=True)
-        .groupBy(DAY_KEY)
-        .agg(F.max("counted").alias("counted"), F.max("total").alias("total"))
+        highest_per_day(counts.unionByName(totals, allowMissingColumns=True), "counted", "total")
         .withColumn("growth", growth)
         .where(difference.isNotNull())
         .groupBy(TABLE_KEY)

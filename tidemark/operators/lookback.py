@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import DayRange, day_of, falls_within, month_start
+from tidemark.functions.dates import DayRange, day_of, month_start, with_day
 from tidemark.functions.names import column_named
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.workspace import materialize
@@ -15,7 +15,6 @@ SALES_COLUMNS = (DATE_COLUMN, "region", "sales", "quantity")
 KEYED_SALES_COLUMNS = ("sale_id", *SALES_COLUMNS)
 
 FATES = ("missing", "unreadable", "too_old", "future", "kept")
-QUARANTINED_FATES = ("missing", "unreadable")
 
 
 def recent_rows(
@@ -26,11 +25,10 @@ def recent_rows(
     The date may be a date, a timestamp or ISO text; rows where it is null or unreadable are left
     out. Nothing is shuffled, and the source may be a stream.
     """
-    return source.where(falls_within(source, date_column, days)).withColumns(
-        {
-            "processing_time": processing_time,
-            "month_partition": month_start(day_of(source, date_column)),
-        }
+    return (
+        with_day(source, date_column, "_day", within=days)
+        .withColumns({"processing_time": processing_time, "month_partition": month_start("_day")})
+        .drop("_day")
     )
 
 
@@ -42,11 +40,9 @@ def extract(
     columns: Sequence[str] = SALES_COLUMNS,
 ) -> DataFrame:
     """``recent_rows`` cut down to ``columns``, with the date column turned into a calendar day."""
-    return (
-        recent_rows(source, days, processing_time, date_column)
-        .withColumn(date_column, day_of(source, date_column))
-        .select(*map(column_named, columns), "processing_time", "month_partition")
-    )
+    dated = with_day(source, date_column, date_column, within=days)
+    recent = recent_rows(dated, days, processing_time, date_column)
+    return recent.select(*map(column_named, columns), "processing_time", "month_partition")
 
 
 def date_range_stats(rows: DataFrame, date_column: str = DATE_COLUMN) -> DataFrame:
@@ -59,30 +55,21 @@ def date_range_stats(rows: DataFrame, date_column: str = DATE_COLUMN) -> DataFra
     )
 
 
-def with_fate(source: DataFrame, days: DayRange, date_column: str = DATE_COLUMN) -> DataFrame:
-    """Add each row's ``fate``: whether the extract keeps it and, if not, why."""
-    day = day_of(source, date_column)
-    return source.withColumn(
-        "fate",
-        F.when(column_named(date_column).isNull(), "missing")
-        .when(day.isNull(), "unreadable")
-        .when(day < days.first, "too_old")
-        .when(day > days.last, "future")
-        .otherwise("kept"),
-    )
+def undated_rows(sales: DataFrame, days: DayRange) -> DataFrame:
+    """The rows whose date is missing or unreadable, unchanged and with that ``fate``."""
+    return _with_fate(sales, days).where(F.col("_day").isNull()).drop("_day")
 
 
 def fate_counts(sales: DataFrame, days: DayRange) -> DataFrame:
     """Rows, distinct sales and date range of each fate, including fates that no row has."""
     counts = (
-        with_fate(sales, days)
-        .select("fate", "sale_id", day_of(sales, DATE_COLUMN).alias("day"))
+        _with_fate(sales, days)
         .groupBy("fate")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("sale_id").alias("sale_count"),
-            F.min("day").alias("earliest_date"),
-            F.max("day").alias("latest_date"),
+            F.min("_day").alias("earliest_date"),
+            F.max("_day").alias("latest_date"),
         )
     )
     fates = literal_rows(sales.sparkSession, ((fate,) for fate in FATES), "fate string")
@@ -92,8 +79,8 @@ def fate_counts(sales: DataFrame, days: DayRange) -> DataFrame:
 def region_totals(sales: DataFrame, days: DayRange) -> DataFrame:
     """Rows, sales and quantity per month and region, with the region's share of the month."""
     totals = materialize(
-        sales.where(falls_within(sales, DATE_COLUMN, days))
-        .groupBy(month_start(day_of(sales, DATE_COLUMN)).alias("month_partition"), "region")
+        with_day(sales, DATE_COLUMN, DATE_COLUMN, within=days)
+        .groupBy(month_start(DATE_COLUMN).alias("month_partition"), "region")
         .agg(
             F.count("*").alias("total_records"),
             F.sum("sales").alias("total_sales"),
@@ -107,3 +94,16 @@ def region_totals(sales: DataFrame, days: DayRange) -> DataFrame:
         .withColumn("row_share", F.col("total_records") / F.col("month_records"))
         .drop("month_records")
     )
+
+
+def _with_fate(sales: DataFrame, days: DayRange) -> DataFrame:
+    """Add each row's ``_day`` and its ``fate``: whether the extract keeps it and, if not, why."""
+    day = F.col("_day")
+    return with_day(sales, DATE_COLUMN, "_day").withColumn(
+        "fate",
+        F.when(F.col(DATE_COLUMN).isNull(), "missing")
+        .when(day.isNull(), "unreadable")
+        .when(day < days.first, "too_old")
+        .when(day > days.last, "future")
+        .otherwise("kept"),
+    )

@@ -64,7 +64,7 @@ def sampled_profile(
 
 
 def failing_rows(rows: DataFrame, rule: Rule) -> DataFrame:
-    """The rows that fail, with a ``reason``: the tested value is ``missing`` or a wrong ``value``."""
+    """The rows that fail, with the ``reason``: ``missing`` for a null, and otherwise ``value``."""
     reason = F.when(column_named(rule.column).isNull(), "missing").otherwise("value")
     return rows.where(~passes(rule)).select("*", reason.alias("reason"))
 

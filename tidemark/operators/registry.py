@@ -9,27 +9,25 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tidemark.functions.dates import DayRange, days_between
-from tidemark.functions.names import TABLE_KEY, column_named, quoted
-from tidemark.operators.frames import tagged, union_all
+from tidemark.functions.names import DAY_KEY, TABLE_KEY, column_named, quoted
+from tidemark.operators.frames import stacked, tagged, union_all
+from tidemark.parallel import map_concurrently
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.readers import Sources
 
 logger = logging.getLogger(__name__)
 
-ENTRY_SCHEMA = "schema_name string, table_name string, condition_column string"
+KEY_SCHEMA = "schema_name string, table_name string"
+ENTRY_SCHEMA = f"{KEY_SCHEMA}, condition_column string"
 REGISTRY_SCHEMA = f"{ENTRY_SCHEMA}, last_updated date"
 
-_DATE_RANGES_SCHEMA = """
-    schema_name string, table_name string, earliest_date date, latest_date date,
-    total_records bigint, null_dates bigint, future_rows bigint, days_behind bigint
-"""
+_ROW_DAYS_SCHEMA = f"{KEY_SCHEMA}, count_date date"
 
 _DAY_COUNT_QUERY = """
     SELECT count(*) AS record_count FROM {table} WHERE CAST(IDENTIFIER(:column) AS DATE) = :day
@@ -59,11 +57,6 @@ class Entry:
         """The schema and table name."""
         return self.schema_name, self.table_name
 
-    @property
-    def day(self) -> Column:
-        """The calendar day of a row of the table."""
-        return column_named(self.condition_column).cast("date")
-
     @property
     def outcome(self) -> Outcome:
         """Whether the entry names, exactly, a date or timestamp column of an existing table."""
@@ -76,6 +69,12 @@ class Entry:
             return Outcome.NOT_TEMPORAL
         return Outcome.OK
 
+    def row_days(self, within: DayRange | None = None) -> DataFrame:
+        """The table's name and the day, as ``count_date``, of all its rows or those in a range."""
+        day = column_named(self.condition_column).cast("date")
+        rows = self.rows if within is None else self.rows.where(within.contains(day))
+        return self.label(rows.select(day.alias("count_date")))
+
     def label(self, metrics: DataFrame) -> DataFrame:
         """Put the table's name in front of metrics measured on it."""
         return tagged(metrics, schema_name=self.schema_name, table_name=self.table_name)
@@ -90,7 +89,7 @@ def registry_from_rows(
 
 def table_keys(spark: SparkSession, keys: Iterable[tuple[str, str]]) -> DataFrame:
     """Configured (schema, table) pairs as a relation to join with a history."""
-    return literal_rows(spark, keys, "schema_name string, table_name string")
+    return literal_rows(spark, keys, KEY_SCHEMA)
 
 
 def newest_entries(registry: DataFrame) -> DataFrame:
@@ -103,9 +102,10 @@ def newest_entries(registry: DataFrame) -> DataFrame:
 
 def resolve(registry: DataFrame, sources: Sources) -> list[Entry]:
     """Look up the table of every distinct entry, usable or not."""
-    find = cache(sources.find)
     entries = sorted(set(registry.select(*TABLE_KEY, "condition_column").collect()))
-    return [Entry(schema, table, column, find(schema, table)) for schema, table, column in entries]
+    return map_concurrently(
+        sources.spark, lambda entry: Entry(*entry, sources.find(*entry[:2])), entries
+    )
 
 
 def usable_entries(registry: DataFrame, sources: Sources) -> list[Entry]:
@@ -130,17 +130,18 @@ def count_day(entry: Entry, day: date) -> DataFrame:
     )
 
 
-def count_days(entry: Entry, days: DayRange) -> DataFrame:
-    """The table's number of rows on each of ``days``, as rows for the count history.
+def count_days(row_days: Iterable[DataFrame], wanted: DataFrame) -> DataFrame:
+    """Count ``Entry.row_days`` for each table and day in ``wanted``, as rows for the history.
 
     A day without rows gets a zero: that is the day a monitor most needs to record.
     """
-    found = entry.rows.where(days.contains(entry.day)).select(
-        entry.day.alias("count_date"), F.lit(1).alias("found")
+    rows = stacked(wanted.sparkSession, row_days, _ROW_DAYS_SCHEMA)
+    counts = rows.groupBy(DAY_KEY).agg(F.count("*").alias("record_count"))
+    return (
+        wanted.join(counts, DAY_KEY, "left")
+        .fillna(0, "record_count")
+        .withColumn("condition_date", F.col("count_date"))
     )
-    calendar = entry.rows.sparkSession.range(1, numPartitions=1).select(days.each_day(), F.lit(0))
-    counts = found.union(calendar).groupBy("count_date").agg(F.sum("found").alias("record_count"))
-    return entry.label(counts.withColumn("condition_date", F.col("count_date")))
 
 
 def try_entries(registry: DataFrame, sources: Sources, day: date) -> DataFrame:
@@ -159,18 +160,22 @@ def try_entries(registry: DataFrame, sources: Sources, day: date) -> DataFrame:
 
 def date_ranges(registry: DataFrame, sources: Sources, run_day: date) -> DataFrame:
     """Size, date range and freshness of every usable table, from one scan of one column each."""
-
-    def measure(entry: Entry) -> DataFrame:
-        day = entry.day
-        latest_past_day = F.max(F.when(day <= run_day, day))
-        return entry.rows.agg(
+    spark, day = sources.spark, F.col("count_date")
+    entries = usable_entries(registry, sources)
+    ranges = (
+        stacked(spark, (entry.row_days() for entry in entries), _ROW_DAYS_SCHEMA)
+        .groupBy(TABLE_KEY)
+        .agg(
             F.min(day).alias("earliest_date"),
             F.max(day).alias("latest_date"),
             F.count("*").alias("total_records"),
             F.count_if(day.isNull()).alias("null_dates"),
             F.count_if(day > run_day).alias("future_rows"),
-            days_between(latest_past_day, F.lit(run_day)).alias("days_behind"),
+            days_between(F.max(F.when(day <= run_day, day)), F.lit(run_day)).alias("days_behind"),
         )
-
-    ranges = [entry.label(measure(entry)) for entry in usable_entries(registry, sources)]
-    return union_all(ranges or [literal_rows(sources.spark, [], _DATE_RANGES_SCHEMA)])
+    )
+    return (
+        table_keys(spark, (entry.key for entry in entries))
+        .join(ranges, TABLE_KEY, "left")
+        .fillna(0, ["total_records", "null_dates", "future_rows"])
+    )

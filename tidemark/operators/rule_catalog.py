@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import name_parts
+from tidemark.functions.rules import with_run_date
 from tidemark.parallel import map_concurrently
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.readers import Sources
@@ -59,7 +60,7 @@ def profile_rules(rules: DataFrame, sources: Sources, run_day: date) -> DataFram
         elif (rows := sources.find(*table)) is None:
             results = dict.fromkeys(texts, _Result("unknown_table"))
         else:
-            rows = rows.withColumn("run_date", F.lit(run_day))
+            rows = with_run_date(rows, run_day)
             results = _measure(rows, [text for text in texts if _is_condition(rows, text)])
         names = table or (None, None)
         return [

@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import DayRange, day_of, days_between, falls_within
+from tidemark.functions.dates import DayRange, day_of, days_between, with_day
 from tidemark.functions.labels import percent_label
 from tidemark.functions.names import DAY_KEY, TABLE_KEY, qualified_name
 from tidemark.functions.numbers import percent_of, rounded
@@ -226,9 +226,9 @@ def volume_breakdown(
     Silent days count as zero, so the changes add up to that of the whole table and a value that
     stopped appearing shows up with its full loss.
     """
-    row_day = day_of(rows, time_column)
+    row_day = F.col("_day")
     return (
-        rows.where(falls_within(rows, time_column, DayRange.lookback(day, days)))
+        with_day(rows, time_column, "_day", within=DayRange.lookback(day, days))
         .groupBy(group)
         .agg(
             F.count_if(row_day == day).alias("record_count"),

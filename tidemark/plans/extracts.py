@@ -73,7 +73,7 @@ def lookback_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKBACK_ROW_FATES_SQL = f"""
 WITH {DATED_SALES},
 fates AS (SELECT unnest({list(lookback.FATES)}) AS fate),
-judged AS (
+sorted_out AS (
     SELECT *, CASE WHEN event_date IS NULL THEN 'missing' WHEN day IS NULL THEN 'unreadable'
                    WHEN day {IN_LOOKBACK} THEN 'kept'
                    WHEN day > DATE '{RUN_DAY}' THEN 'future' ELSE 'too_old' END AS fate
@@ -81,7 +81,7 @@ judged AS (
 )
 SELECT fate, count(sale_id) AS row_count, count(DISTINCT sale_id) AS sale_count,
        min(day) AS earliest_date, max(day) AS latest_date
-FROM fates LEFT JOIN judged USING (fate) GROUP BY fate
+FROM fates LEFT JOIN sorted_out USING (fate) GROUP BY fate
 """
 
 
@@ -96,7 +96,8 @@ LOOKBACK_ROLL_FORWARD_SQL = f"""
 WITH {DATED_SALES}
 SELECT sale_id, day AS event_date, region, sales, quantity,
        CASE WHEN loaded_at <= TIMESTAMP '{_PREVIOUS_RUN_TIME}' AND day < DATE '{RUN_DAY}'
-            THEN TIMESTAMP '{_PREVIOUS_RUN_TIME}' ELSE TIMESTAMP '{RUN_TIME}' END AS processing_time,
+            THEN TIMESTAMP '{_PREVIOUS_RUN_TIME}'
+            ELSE TIMESTAMP '{RUN_TIME}' END AS processing_time,
        date_trunc('month', day)::TIMESTAMP AS month_partition
 FROM dated_sales WHERE day {IN_LOOKBACK} AND loaded_at <= TIMESTAMP '{RUN_TIME}'
 """

@@ -227,7 +227,7 @@ FROM series
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's normal daily volume and spread, with outlying days removed until none is left."""
+    """Each table's normal daily volume and spread, after removing outlying days repeatedly."""
     return baselines.clipped_baseline(read(spark, data_dir, "count_history"), YESTERDAY)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import DayRange
 from tidemark.jobs.daily_counts import DailyCountMonitor, compact
 from tidemark.jobs.rule_profiles import RuleMonitor
-from tidemark.operators import registry
+from tidemark.operators import drift, registry
 from tidemark.parallel import map_concurrently
 from tidemark.plans.sql_parts import REGISTERED, RULES, report_sql
 from tidemark.plans.warehouse import (
@@ -240,3 +240,34 @@ SELECT schema_name, table_name, min(day) AS earliest_date, max(day) AS latest_da
 FROM usable LEFT JOIN (SELECT *, 1 AS found FROM source_days) USING (table_name, condition_column)
 GROUP BY schema_name, table_name
 """
+
+
+def recorded_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded days on which a registered table no longer holds the rows that were counted."""
+    warehouse = open_warehouse(spark, data_dir)
+    entries = registry.usable_entries(warehouse.read("table_registry"), warehouse)
+    return drift.count_drift(entries, warehouse.read("count_history"))
+
+
+RECORDED_COUNT_DRIFT_SQL = f"""
+WITH {REGISTERED},
+recorded AS (
+    SELECT schema_name, table_name, condition_column, count_date,
+           max(record_count) AS recorded_count
+    FROM count_history JOIN usable USING (schema_name, table_name) GROUP BY ALL
+),
+held AS (
+    SELECT table_name, condition_column, day AS count_date, count(*) AS n FROM source_days
+    GROUP BY ALL
+)
+SELECT schema_name, table_name, count_date, recorded_count, coalesce(n, 0) AS current_count,
+       current_count - recorded_count AS row_change
+FROM recorded LEFT JOIN held USING (table_name, condition_column, count_date) WHERE row_change <> 0
+"""
+
+
+def column_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's share of nulls in yesterday's rows against that of the week before."""
+    warehouse = open_warehouse(spark, data_dir)
+    entries = registry.usable_entries(warehouse.read("table_registry"), warehouse)
+    return drift.null_drift(spark, entries, YESTERDAY)

@@ -72,7 +72,8 @@ WITH tallies (rule_name, record_count, passed_count) AS (
     SELECT 'payment_account_active', count(*),
            count(*) FILTER (account_id IN (SELECT account_id FROM accounts WHERE status = 'active'))
     FROM payments UNION ALL
-    SELECT 'usage_party_known', count(*), count(*) FILTER (party_id IN (SELECT party_id FROM parties))
+    SELECT 'usage_party_known', count(*),
+           count(*) FILTER (party_id IN (SELECT party_id FROM parties))
     FROM feature_usage UNION ALL
     SELECT 'party_verified', count(*),
            count(*) FILTER (party_id IN (SELECT party_id FROM identity_checks WHERE is_verified))
@@ -148,7 +149,7 @@ def approx_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and day, the rows that a count at noon the next day missed, and how late they ran."""
+    """Per feed and day, the rows that a count at noon the next day missed, and by how long."""
     return _by_table(
         {
             table: audits.late_arrivals(read(spark, data_dir, table), *times)
@@ -190,8 +191,8 @@ def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_ROW_AUDIT_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, count(*) AS record_count, count(DISTINCT whole) AS distinct_rows,
-           count(DISTINCT id) AS distinct_ids,
+    SELECT '{table}' AS table_name, count(*) AS record_count,
+           count(DISTINCT whole) AS distinct_rows, count(DISTINCT id) AS distinct_ids,
            count(DISTINCT id) FILTER (copies > 1) AS repeated_ids,
            count(DISTINCT id) FILTER (copies > equal_copies) AS conflicting_ids,
            coalesce(max(copies), 0) AS most_copies

@@ -62,7 +62,7 @@ dated_sales AS (
 )
 """
 
-# dated_usage: the usage rows that have a day. activity: their distinct parties and features per day.
+# dated_usage: the usage rows that have a day. activity: distinct parties and features per day.
 ACTIVITY = """
 dated_usage AS (SELECT *, event_ts::DATE AS date FROM feature_usage WHERE event_ts IS NOT NULL),
 activity AS (

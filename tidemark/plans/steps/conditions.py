@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.dates import DayRange, falls_within
+from tidemark.functions.dates import DayRange, with_day
 from tidemark.functions.names import parse_table_name
 from tidemark.functions.rules import passes
 from tidemark.plans.sql_parts import DATED_SALES, IN_LOOKBACK, RULES
@@ -15,7 +15,7 @@ _VERDICTS_SQL = {
 
 
 def _within(rows: DataFrame, date_column: str, days: DayRange) -> DataFrame:
-    return rows.where(falls_within(rows, date_column, days))
+    return with_day(rows, date_column, "_day", within=days).drop("_day")
 
 
 def _verdicts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tidemark.functions.names import DAY_KEY, TABLE_KEY, parse_table_name
 from tidemark.operators import frames, lookback, volume
 from tidemark.operators.frames import tagged
 from tidemark.operators.profiles import profile
-from tidemark.operators.registry import count_days, usable_entries
+from tidemark.operators.registry import count_days, table_keys, usable_entries
 from tidemark.plans.sql_parts import DATED_SALES, REGISTERED, RULES, report_sql, trend_sql
 from tidemark.plans.warehouse import (
     RUN_DAY,
@@ -38,7 +38,9 @@ def day_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's rows in every usable table, whatever the history has recorded."""
     warehouse = open_warehouse(spark, data_dir)
     entries = usable_entries(warehouse.read("table_registry"), warehouse)
-    return frames.union_all(count_days(entry, DayRange.ending(YESTERDAY)) for entry in entries)
+    wanted = table_keys(spark, (entry.key for entry in entries))
+    row_days = (entry.row_days(DayRange.ending(YESTERDAY)) for entry in entries)
+    return count_days(row_days, wanted.withColumn("count_date", F.lit(YESTERDAY)))
 
 
 DAY_ROW_COUNT_SQL = f"""

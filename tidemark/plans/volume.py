@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import volume
+from tidemark.operators import alerts, volume
 from tidemark.operators.frames import move_last
 from tidemark.plans.sql_parts import percent_sql, report_sql, trend_sql
 from tidemark.plans.warehouse import RUN_DAY, YESTERDAY, read
@@ -113,6 +113,48 @@ FROM compared
 """
 
 
+def schema_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's table statuses counted per schema, under one headline status for a banner."""
+    return alerts.schema_statuses(volume_status_report(spark, data_dir))
+
+
+SCHEMA_STATUS_SUMMARY_SQL = f"""
+SELECT schema_name, count(*) AS table_count,
+       count(*) FILTER (report_status = 'missing') AS missing_tables,
+       count(*) FILTER (report_status = 'empty') AS empty_tables,
+       count(*) FILTER (report_status = 'low') AS low_tables,
+       count(*) FILTER (report_status = 'high') AS high_tables,
+       CASE WHEN missing_tables + empty_tables > 0 THEN 'critical'
+            WHEN low_tables + high_tables > 0 THEN 'warning' ELSE 'ok' END AS schema_status
+FROM ({VOLUME_STATUS_REPORT_SQL}) GROUP BY schema_name
+"""
+
+
+def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each baseline and threshold: the alerts it would have raised, and the failures caught."""
+    replayed = volume_report_replay(spark, data_dir)
+    return alerts.threshold_sweep(replayed, read(spark, data_dir, "report_runs"))
+
+
+ALERT_THRESHOLD_SWEEP_SQL = f"""
+WITH failures AS (
+    SELECT schema_name, table_name, report_date AS count_date, count(*) AS failed
+    FROM report_runs WHERE report_status = 'failed' GROUP BY ALL
+),
+days AS (
+    SELECT unnest(['peak', 'latest']) AS baseline, unnest([peak_percent, latest_percent]) AS share,
+           coalesce(failed, 0) AS failed
+    FROM ({VOLUME_REPORT_REPLAY_SQL}) LEFT JOIN failures USING (schema_name, table_name, count_date)
+),
+tried AS (SELECT *, unnest({list(alerts.THRESHOLDS)}) AS threshold FROM days)
+SELECT baseline, threshold, count(*) FILTER (share < threshold) AS alerts,
+       count(*) FILTER (share < threshold AND failed > 0) AS confirmed_alerts,
+       sum(if(share < threshold, failed, 0))::BIGINT AS caught_runs,
+       caught_runs / greatest(sum(failed), 1) AS caught_share
+FROM tried GROUP BY baseline, threshold
+"""
+
+
 def calendar_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's counts against the calendar week before and against the same weekday."""
     return volume.calendar_report(read(spark, data_dir, "count_history"), YESTERDAY)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.workspace import new_folder
 
+# Keeps a large batch spread over many files, and so over many tasks.
+_MOST_ROWS_PER_FILE = 250_000
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -26,6 +29,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < max(batches, 2):
         path = new_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     return file_stream(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import DayRange, month_key
 from tidemark.functions.names import DAY_KEY
 from tidemark.sources.tables import PartitionedTable
+from tidemark.sources.workspace import materialize
 
 # record_count is the number of rows that a table received on count_date.
 COUNT_HISTORY_SCHEMA = """
@@ -34,9 +35,12 @@ class MetricHistory(PartitionedTable):
         If any is filed under the wrong month, reads stop pruning by month until the next
         ``replace_all``, so that a recorded day is never overlooked.
         """
-        if not rows.where(~F.col("month").eqNullSafe(month_key("count_date"))).isEmpty():
+        spans = rows.groupBy("month").agg(
+            month_key(F.min("count_date")), month_key(F.max("count_date"))
+        )
+        if not all(month == first == last for month, first, last in spans.collect()):
             self.set_property(_HAS_MISFILED_ROWS, True)
-        self.append(rows)
+        self.append(rows, clustered=True)
 
     def record(self, metrics: DataFrame) -> None:
         """Append new metrics, each under the month of its ``count_date``."""
@@ -45,7 +49,7 @@ class MetricHistory(PartitionedTable):
     def correct(self, metrics: DataFrame) -> None:
         """Store metrics in place of whatever is recorded for the same tables and days."""
         key = DAY_KEY if self.get_property(_HAS_MISFILED_ROWS) else [*DAY_KEY, "month"]
-        self.upsert(with_month(metrics), key)
+        self.upsert(materialize(with_month(metrics)), key)
 
     def replace_all(self, metrics: DataFrame) -> None:
         """Replace the history with metrics derived from it; safe to stop at any point."""

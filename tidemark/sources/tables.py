@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import quoted
-from tidemark.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,20 +35,20 @@ def schema_of(rows: DataFrame) -> str:
 def replace_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of an unpartitioned table, and return it as read back.
 
-    Without ``path`` the table is managed and the catalog reclaims the files it replaces. With one
-    the table is external: the rows go to a new folder below ``path`` and the earlier table is
-    dropped only once they are complete. Nothing below ``path`` is ever deleted or overwritten.
+    The earlier table is dropped only once the new rows are complete, so a failed run leaves it as
+    it was. Without ``path`` the table is managed and the catalog reclaims its old files. With one
+    it is external, in a new folder below ``path``, where nothing is ever deleted or overwritten.
     """
     spark = rows.sparkSession
     _ensure_database_of(spark, name)
-    if path is None:
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite")
-    else:
+    staged, writer = _staging_name(name), rows.write
+    if path is not None:
         location = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
-        rows.write.parquet(location)
-        _drop_table(spark, name)
-        spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
-        logger.info("%s now reads %s", name, location)
+        logger.info("Writing %s to %s", name, location)
+        writer = writer.option("path", location)
+    writer.saveAsTable(staged, format="parquet")
+    _drop_table(spark, name)
+    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", args=[staged, name])
     return spark.table(name)
 
 
@@ -82,9 +81,12 @@ class PartitionedTable:
         """The stored rows."""
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        self._insert("INTO IDENTIFIER(:table)", rows)
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Add rows, matching columns by name.
+
+        Rows that are ``clustered`` by partition already, more or less, are not shuffled.
+        """
+        self._insert("INTO IDENTIFIER(:table)", rows, clustered)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every partition, whatever overwrite mode the session has."""
@@ -100,7 +102,7 @@ class PartitionedTable:
         Spark removes a partition before it moves the new files in. The rows are therefore saved
         to a staging table first, and a table property points to it until the swap is complete.
         """
-        staged = f"{self.name}_staged_{uuid.uuid4().hex}"
+        staged = _staging_name(self.name)
         rows.write.saveAsTable(staged, format="parquet")
         self.set_property(_PENDING_REWRITE, {"staged": staged, "partitions": list(partitions)})
         self._apply_pending_rewrite()
@@ -111,6 +113,7 @@ class PartitionedTable:
 
         Only partitions that change are rewritten, and if the key includes the partition column no
         others are even read. Keys must not be null, and the table must have one partition column.
+        ``rows`` is read several times, so it should be materialized.
         """
         (partition,) = self.partition_by
         stored = self.read()
@@ -118,7 +121,6 @@ class PartitionedTable:
         def stored_in(partitions: set[tuple[str, ...]]) -> DataFrame:
             return stored.where(F.col(partition).isin([value for (value,) in partitions]))
 
-        rows = materialize(rows)
         keys = rows[key] if deletions is None else rows[key].union(deletions[key])
         changing = self._partitions_of(keys if partition in key else rows)
         searched = stored_in(changing) if partition in key else stored
@@ -180,12 +182,12 @@ class PartitionedTable:
         values = rows.select([F.col(name).cast("string") for name in self.partition_by])
         return set(map(tuple, values.distinct().collect()))
 
-    def _insert(self, destination: str, rows: DataFrame) -> None:
+    def _insert(self, destination: str, rows: DataFrame, clustered: bool = False) -> None:
         # Rebalancing joins small partitions into few files and splits a hot one over many tasks.
         rows.sparkSession.sql(
             f"INSERT {destination} BY NAME SELECT * FROM {{rows}}",
             args={"table": self.name},
-            rows=rows.hint("rebalance", *self.partition_by),
+            rows=rows if clustered else rows.hint("rebalance", *self.partition_by),
         )
         # A stream writes from a copy of the session, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)
@@ -197,6 +199,10 @@ class PartitionedTable:
         return self.spark.sql(statement, args={"table": self.name, **args})
 
 
+def _staging_name(table: str) -> str:
+    return f"{table}_staged_{uuid.uuid4().hex[:12]}"
+
+
 def _ensure_database_of(spark: SparkSession, table: str) -> None:
     if database := table.rpartition(".")[0]:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})

@@ -26,7 +26,7 @@ def track_counts(
     The state holds each day's total, so writing a batch twice stores the same figures.
     """
     counts = (
-        union_all(feed.label(feed.rows.select(feed.day.alias("count_date"))) for feed in feeds)
+        union_all(feed.row_days() for feed in feeds)
         .dropna()
         .groupBy(DAY_KEY)
         .agg(F.count("*").alias("record_count"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.names import TABLE_KEY
-from tidemark.functions.numbers import percent_of, rounded
+from tidemark.functions.numbers import array_mean, percent_of, rounded
 from tidemark.operators.series import BASELINE_DAYS, daily_series
 from tidemark.sources.histories import with_month
 from tidemark.sources.tables import PartitionedTable
+from tidemark.sources.workspace import materialize
 from tidemark.streaming.runtime import start
 
 _REPORT_SCHEMA = """
@@ -33,7 +34,8 @@ def track_report(
     def merge(batch: DataFrame, _: int) -> None:
         affected = report.read().join(batch.select(TABLE_KEY).distinct(), TABLE_KEY, "semi")
         known = affected.select(*TABLE_KEY, F.inline("recent_days"))
-        report.upsert(_latest_rows(known.unionByName(batch.select(known.columns))), TABLE_KEY)
+        changed = _latest_rows(known.unionByName(batch.select(known.columns)))
+        report.upsert(materialize(changed), TABLE_KEY)
 
     return start(spark, history_rows.writeStream.foreachBatch(merge), checkpoint, interval)
 
@@ -41,12 +43,11 @@ def track_report(
 def _latest_rows(history: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("count_date", "record_count")), asc=False)
     earlier = F.slice("recent_days.record_count", 2, BASELINE_DAYS)
-    total = F.aggregate(earlier, F.lit(0.0), lambda so_far, count: so_far + count)
     return with_month(
         daily_series(history)
         .groupBy(TABLE_KEY)
         .agg(F.slice(newest_first, 1, BASELINE_DAYS + 1).alias("recent_days"))
         .select("*", F.inline(F.slice("recent_days", 1, 1)))
-        .withColumn("latest_7_day_avg", rounded(F.try_divide(total, F.size(earlier))))
+        .withColumn("latest_7_day_avg", rounded(array_mean(earlier)))
         .withColumn("percent_of_average", rounded(percent_of("record_count", "latest_7_day_avg")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.dates import month_key, seconds_between
 from tidemark.sources.tables import PartitionedTable, schema_of
+from tidemark.sources.workspace import materialize
 from tidemark.streaming.runtime import start
 
 
@@ -43,7 +44,7 @@ class SilenceTracker:
         stored = PartitionedTable(self.spark, self.table, schema_of(slots), ["month"]).ensure()
         key = [self.feed, "slot", "month"]
         writer = slots.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda changed, _: stored.upsert(changed, key))
+        writer = writer.foreachBatch(lambda changed, _: stored.upsert(materialize(changed), key))
         return start(self.spark, writer, checkpoint, interval)
 
     def silences(self) -> DataFrame:
