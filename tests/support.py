@@ -1,18 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, PROFILE_HISTORY_SCHEMA
 from tidemark.sources.literals import literal_rows
+from tidemark.sources.tables import PartitionedTable
 
 DAY = date(2024, 1, 10)
 
@@ -42,11 +48,80 @@ def query(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def stored_series(data_dir: str, until: date = date.max) -> dict[tuple, list[tuple[date, int]]]:
+    """Each table's (day, highest count) pairs in date order, from a warehouse's count history."""
+    series = defaultdict(list)
+    for schema, table, count_date, count in query(
+        data_dir,
+        f"""SELECT schema_name, table_name, count_date, max(record_count) FROM count_history
+            WHERE count_date <= '{until}' GROUP BY ALL ORDER BY count_date""",
+    ):
+        series[schema, table].append((count_date, count))
+    return series
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the process."""
+
+
+@contextmanager
+def stopping_at(
+    owner: type, method: str, call: int = 1, damage: Callable[..., None] | None = None
+) -> Iterator[None]:
+    """Make the given call of a method do ``damage`` instead of its work, and stop the job there."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if damage is not None:
+            damage(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(owner, method, interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def lose_partitions(table: PartitionedTable, rows: DataFrame) -> None:
+    """The worst moment of an overwrite: the old files are gone and the new ones not yet there."""
+    table.drop_partitions(rows.select(*table.partition_by).distinct().collect())
+
+
+class Tables:
+    """Source tables held in a dictionary, by table name."""
+
+    def __init__(self, spark: SparkSession, **tables: DataFrame) -> None:
+        self.spark = spark
+        self.tables = tables
+
+    def find(self, schema_name: str, table_name: str) -> DataFrame | None:
+        return self.tables.get(table_name)
+
+
 def day(offset: int) -> date:
     """The day ``offset`` days after ``DAY``."""
     return DAY + timedelta(days=offset)
 
 
+def moment(offset: int, clock: str = "12:00") -> datetime:
+    """A time on the day ``offset`` days after ``DAY``."""
+    return datetime.combine(day(offset), time.fromisoformat(clock))
+
+
 def count_history(
     spark: SparkSession, tables: Mapping[str, Iterable[tuple[int, int]]], schema_name: str = "s"
 ) -> DataFrame:
