@@ -172,7 +172,7 @@ def _plain(value: object) -> object:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 

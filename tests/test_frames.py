@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, settings
-from tidemark.operators.frames import move_last, stacked, union_all, with_position
+from tidemark.operators.frames import move_last, salted_lookup, stacked, union_all, with_position
 from tidemark.sources.literals import literal_rows
 
 
@@ -37,3 +37,14 @@ def test_positions_run_on_across_partitions(spark):
         numbered = with_position(shuffled, F.desc("value"))
         assert numbered.rdd.getNumPartitions() > 1
         assert_rows(numbered, [(5000 - value, value) for value in range(5000)])
+
+
+def test_a_salted_lookup_keeps_every_row_and_spreads_a_busy_key(spark):
+    rows = spark.range(3000).withColumn("key", F.expr("CASE WHEN id > 5 THEN least(id, 9) END"))
+    lookup = literal_rows(spark, [(6, "rare"), (9, "busy"), (50, "unused")], "key long, v string")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        joined = salted_lookup(rows, lookup, ["key"], row_id="id")
+        assert_rows(joined, rows.join(lookup, "key", "left").collect())
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 600

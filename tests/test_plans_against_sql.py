@@ -1,6 +1,7 @@
 """Every plan that SQL can state returns what DuckDB computes from that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,9 +16,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time because small plans leave most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_plan_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_streamed_extract_matches_its_statement_apart_from_the_clock(spark, data_dir):

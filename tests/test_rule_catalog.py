@@ -51,7 +51,7 @@ def test_bad_rules_do_not_affect_the_good_ones(spark):
     table = literal_rows(spark, values, "n int, text string, at date").repartition(2)
     good_rules = {
         "n > 0 -- a comment": (1, 1, 1),
-        "at >= run_date - 7": (2, 1, 0),
+        "t.at >= run_date - 7": (2, 1, 0),
         "text = 'run_date'": (1, 1, 1),
     }
     rules = rule_list(spark, [*good_rules, *BAD_RULES])

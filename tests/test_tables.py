@@ -48,7 +48,9 @@ def test_partitions_are_replaced_singly_or_all_at_once(table, rows):
     assert_rows(table.read(), [(8, "m", "x")])
 
 
-def test_an_upsert_replaces_moves_and_deletes_and_leaves_other_files_alone(table, rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_an_upsert_touches_only_changed_partitions(table, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tidemark.sources.tables._MOST_KEYS_TO_BROADCAST", broadcast_limit)
     untouched = files_of(table, "z")
     changes = rows((1, "new", "x"), (3, "moved", "w"), (5, "added", "w"))
     table.upsert(changes, ["id"], deletions=rows((2, None, None)))
@@ -72,9 +74,17 @@ def test_a_rewrite_stopped_in_the_swap_is_finished_by_the_next_run(table):
     with stopping_at(PartitionedTable, "replace_partitions", damage=lose_partitions):
         table.rewrite(table.read().distinct(), table.partitions())
     assert table.read().isEmpty()
+    with pytest.raises(RuntimeError, match="was stopped"):
+        table.rewrite(table.read().distinct())
     assert_rows(table.ensure().read(), set(STORED))
 
 
+def test_an_existing_table_with_another_layout_is_refused(spark, database, rows):
+    replace_table(rows(*STORED), f"{database}.flat")
+    with pytest.raises(ValueError, match="partitioned by"):
+        PartitionedTable(spark, f"{database}.flat", SCHEMA, ["part"]).ensure()
+
+
 def test_rows_filed_under_the_wrong_month_are_still_found_and_corrected(spark, database):
     history = MetricHistory(spark, f"{database}.history", COUNT_HISTORY_SCHEMA).ensure()
     history.load(count_history(spark, {"t": [(0, 5)]}).replace("2024-01", "1999-09"))

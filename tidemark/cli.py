@@ -22,6 +22,8 @@ from tidemark.plans.index import PLANS
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.readers import CatalogSources, ParquetFolder, Sources
 
+logger = logging.getLogger(__name__)
+
 type Job = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -35,7 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tidemark {options.command}")
+    if options.hive:
+        builder = builder.enableHiveSupport()
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    if options.job is not _plan and spark.conf.get("spark.sql.catalogImplementation") != "hive":
+        logger.warning("Without a metastore no later run will know these tables; see --hive")
     options.job(spark, options).show(options.rows, truncate=False)
 
 
@@ -147,6 +153,7 @@ def _parser() -> ArgumentParser:
     def command(name: str, job: Job, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
         sub.add_argument("--rows", type=int, default=100, help="rows to print")
+        sub.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
         sub.set_defaults(job=job)
         return sub
 

@@ -1,7 +1,6 @@
 """The daily count monitor: how many rows each registered table received on each day."""
 
 import logging
-from collections.abc import Iterable
 from datetime import date, timedelta
 from itertools import batched
 
@@ -16,10 +15,11 @@ from tidemark.operators.registry import (
     Entry,
     count_days,
     newest_entries,
-    table_keys,
+    rows_about,
+    table_days,
+    unrecorded,
     usable_entries,
 )
-from tidemark.operators.series import daily_series
 from tidemark.operators.volume import Baseline, volume_report
 from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, MetricHistory
 from tidemark.sources.readers import Sources
@@ -48,7 +48,7 @@ class DailyCountMonitor:
         self.registry = PartitionedTable(spark, registry, REGISTRY_SCHEMA, ["last_updated"])
         self.history = MetricHistory(spark, history, COUNT_HISTORY_SCHEMA)
         self.tables_per_write = tables_per_write
-        self._entries: list[Entry] | None = None
+        self._entries: dict[tuple[str, str], Entry] | None = None
         self.registry.ensure()
         self.history.ensure()
 
@@ -69,57 +69,51 @@ class DailyCountMonitor:
 
         Recorded days never change, and a table that lacks none is not read at all.
         """
-        due = self._grid(self._usable(), days)
-        missing = materialize(due.join(self.recorded(days), DAY_KEY, "anti"))
+        usable = self._usable()
+        missing = materialize(unrecorded(self.history.on_days(days), usable, days))
         bounds = missing.groupBy(TABLE_KEY).agg(F.min("count_date"), F.max("count_date"))
         spans = {(schema, table): DayRange(*span) for schema, table, *span in bounds.collect()}
-        pending = [entry for entry in self._usable() if entry.key in spans]
-        logger.info("Counting %d of %d usable tables", len(pending), len(self._usable()))
-        for entries in batched(pending, self.tables_per_write):
-            row_days = (entry.row_days(spans[entry.key]) for entry in entries)
-            wanted = missing.join(self._keys(entries), TABLE_KEY, "semi")
-            self.history.record(count_days(row_days, wanted))
+        logger.info("Counting %d of %d usable tables", len(spans), len(usable))
+        for keys in batched(sorted(spans), self.tables_per_write):
+            row_days = (usable[key].row_days(spans[key]) for key in keys)
+            self.history.record(count_days(row_days, rows_about(missing, keys)))
         self.history.analyze()
-        stored = self.history.on_days(days)
+        stored = self.recorded(days)
         return stored.join(missing, DAY_KEY, "semi").select(stored.columns)
 
     def recount(self, days: DayRange) -> DataFrame:
         """Count ``days`` afresh to take in late rows, and return each day's old and new count."""
+        spark, usable = self.sources.spark, self._usable()
         before = materialize(
-            self._grid(self._usable(), days)
-            .join(daily_series(self.recorded(days)), DAY_KEY, "left")
-            .withColumnRenamed("record_count", "previous_count")
+            self.recorded(days).groupBy(DAY_KEY).agg(F.max("record_count").alias("previous_count"))
         )
-        for entries in batched(self._usable(), self.tables_per_write):
-            row_days = (entry.row_days(days) for entry in entries)
-            self.history.correct(count_days(row_days, self._grid(entries, days)))
+        for keys in batched(usable, self.tables_per_write):
+            row_days = (usable[key].row_days(days) for key in keys)
+            self.history.correct(count_days(row_days, table_days(spark, keys, days)))
         self.history.analyze()
         previous, current = F.col("previous_count"), F.col("record_count")
         change = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged")
-        return before.join(self.recorded(days), DAY_KEY).select(
-            *DAY_KEY, previous, current, change.otherwise("updated").alias("change_kind")
+        return (
+            self.recorded(days)
+            .join(before, DAY_KEY, "left")
+            .select(*DAY_KEY, previous, current, change.otherwise("updated").alias("change_kind"))
         )
 
     def recorded(self, days: DayRange) -> DataFrame:
         """The history's rows for the usable tables on ``days``."""
-        return self.history.on_days(days).join(self._keys(self._usable()), TABLE_KEY, "semi")
+        return rows_about(self.history.on_days(days), self._usable())
 
     def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:
         """The volume report for every table in the history, registered or not."""
         report = volume_report(self.history.read(), day, baseline)
         return report.withColumn("condition_date", F.lit(day))
 
-    def _usable(self) -> list[Entry]:
+    def _usable(self) -> dict[tuple[str, str], Entry]:
         if self._entries is None:
-            self._entries = usable_entries(self.registry.read(), self.sources)
+            entries = usable_entries(self.registry.read(), self.sources)
+            self._entries = {entry.key: entry for entry in entries}
         return self._entries
 
-    def _keys(self, entries: Iterable[Entry]) -> DataFrame:
-        return table_keys(self.sources.spark, (entry.key for entry in entries))
-
-    def _grid(self, entries: Iterable[Entry], days: DayRange) -> DataFrame:
-        return self._keys(entries).withColumn("count_date", days.each_day())
-
 
 def compact(history: MetricHistory) -> None:
     """Rewrite a count history with one row per table and day."""

@@ -12,7 +12,7 @@ from tidemark.functions.names import TABLE_KEY, parse_table_name, qualified_name
 from tidemark.functions.rules import Condition, Rule, with_run_date
 from tidemark.operators.frames import tagged, union_all
 from tidemark.operators.profiles import failing_rows, profile
-from tidemark.operators.registry import table_keys
+from tidemark.operators.registry import unrecorded
 from tidemark.operators.volume import Baseline, volume_report
 from tidemark.parallel import map_concurrently
 from tidemark.sources.histories import PROFILE_HISTORY_SCHEMA, MetricHistory
@@ -48,12 +48,11 @@ class RuleMonitor:
 
     def record(self, run_day: date) -> None:
         """Profile the tables that have no row for the run day; the others are not read."""
-        recorded = self.history.on_days(DayRange.ending(run_day))
-        tables = table_keys(self.sources.spark, self.rules)
-        pending = sorted(tables.join(recorded, TABLE_KEY, "anti").collect())
+        today = DayRange.ending(run_day)
+        pending = sorted(unrecorded(self.history.on_days(today), self.rules, today).collect())
         logger.info("Profiling %d of %d tables", len(pending), len(self.rules))
         for keys in batched(pending, self.tables_per_write):
-            self.history.record(union_all(self._profile(*key, run_day) for key in keys))
+            self.history.record(union_all(self._profile(*key) for key in keys))
         self.history.analyze()
 
     def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:

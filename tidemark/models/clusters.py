@@ -21,8 +21,8 @@ _SATURDAY, _SUNDAY = 5, 6
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 300
 
-# Profiles closer than this differ only by rounding.
-_SAME_PROFILE = 1e-12
+# Profiles are compared to this many places, so floating-point noise cannot tell equal ones apart.
+_PLACES = 10
 
 
 def weekly_profiles(history: DataFrame) -> DataFrame:
@@ -44,12 +44,17 @@ def weekly_profiles(history: DataFrame) -> DataFrame:
 
 def cluster_weekly_patterns(history: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Assign each table to one of the k-means clusters of the weekly profiles."""
-    profiles = materialize(weekly_profiles(history))
-    nearest = _nearest(_fit_centres(profiles, clusters, seed))
     profile = F.col("profile")
-    return profiles.withColumn("nearest", nearest).select(
+    profiles = materialize(
+        weekly_profiles(history).select(
+            *TABLE_KEY,
+            (profile[_SATURDAY] + profile[_SUNDAY]).alias("weekend_share"),
+            F.transform(profile, lambda part: F.round(part, _PLACES)).alias("profile"),
+        )
+    )
+    return profiles.withColumn("nearest", _nearest(_fit_centres(profiles, clusters, seed))).select(
         *TABLE_KEY,
-        (profile[_SATURDAY] + profile[_SUNDAY]).alias("weekend_share"),
+        "weekend_share",
         "nearest.cluster_id",
         F.col("nearest.distance").alias("centre_distance"),
     )
@@ -68,7 +73,7 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     while True:
         means, (gap, outlier) = _refine(profiles, centres)
-        if len(means) < clusters and gap > _SAME_PROFILE:
+        if len(means) < clusters and round(gap, _PLACES) > 0:
             centres = [*means, outlier]
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
             return centres

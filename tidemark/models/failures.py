@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import indicator
+from tidemark.operators.frames import salted_lookup
 from tidemark.operators.series import highest_per_day
 from tidemark.operators.volume import HIGH_RATIO, LOW_RATIO
 from tidemark.sources.literals import literal_rows
@@ -53,7 +54,7 @@ def with_signals(report_runs: DataFrame, history: DataFrame) -> DataFrame:
     asked = runs.select(*DAY_KEY, F.lit(True).alias("is_asked")).dropna()
     timeline = history.unionByName(asked, allowMissingColumns=True)
     days = highest_per_day(timeline, "record_count", "is_asked")
-    return runs.join(_signals(days), DAY_KEY, "left").fillna(0, list(SIGNALS))
+    return salted_lookup(runs, _signals(days), DAY_KEY, row_id="run_id").fillna(0, list(SIGNALS))
 
 
 def fit_failure_model(runs: DataFrame) -> FailureModel:
@@ -100,6 +101,7 @@ def score_runs(report_runs: DataFrame, history: DataFrame, days: DayRange) -> Da
 
 
 def _signals(days: DataFrame) -> DataFrame:
+    """The signals of the days asked about. Most days have none and are left out."""
     count, day = F.col("record_count"), F.col("day_number")
     by_day = Window.partitionBy(*TABLE_KEY).orderBy(day)
     by_weekday = Window.partitionBy(*TABLE_KEY, F.weekday("count_date")).orderBy(day)
@@ -114,7 +116,7 @@ def _signals(days: DataFrame) -> DataFrame:
     at_best, at_worst = F.greatest("of_week", "of_weekday"), F.least("of_week", "of_weekday")
     is_low = (count > 0) & (at_best < LOW_RATIO)
     shortfall = F.round(1 - F.greatest(at_best, F.lit(0)) / LOW_RATIO, 1)
-    return compared.where("is_asked").select(
+    signals = compared.where("is_asked").select(
         *DAY_KEY,
         indicator(F.col("days_stale") > 0).alias("is_uncounted"),
         F.least(F.col("days_stale") / _FULLY_STALE_DAYS, F.lit(1.0)).alias("staleness"),
@@ -123,3 +125,4 @@ def _signals(days: DataFrame) -> DataFrame:
         F.when(is_low, shortfall).otherwise(0.0).alias("shortfall"),
         indicator(at_worst > HIGH_RATIO).alias("is_high"),
     )
+    return signals.where(F.greatest(*SIGNALS) > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import DayRange, with_day
 from tidemark.functions.names import DAY_KEY, TABLE_KEY, quoted
 from tidemark.operators.frames import stacked
-from tidemark.operators.registry import KEY_SCHEMA, Entry, count_days, table_keys
+from tidemark.operators.registry import KEY_SCHEMA, Entry, count_days, rows_about
 from tidemark.operators.series import BASELINE_DAYS, daily_series
 
 _NULL_TALLY_SCHEMA = f"{KEY_SCHEMA}, is_day boolean, rows bigint, column_name string, nulls bigint"
@@ -20,8 +20,7 @@ def count_drift(entries: Sequence[Entry], history: DataFrame) -> DataFrame:
 
     Rows gained point at a backfill beyond the reach of the recount, and rows lost at a purge.
     """
-    registered = table_keys(history.sparkSession, (entry.key for entry in entries))
-    recorded = daily_series(history.join(registered, TABLE_KEY, "semi"))
+    recorded = daily_series(rows_about(history, (entry.key for entry in entries)))
     row_days = (entry.row_days() for entry in entries)
     return (
         count_days(row_days, recorded.withColumnRenamed("record_count", "recorded_count"))

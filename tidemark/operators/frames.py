@@ -1,4 +1,4 @@
-"""Reshaping that many reports share: stacking, labelling, column order and row numbers."""
+"""Reshaping that many reports share: stacking, labels, column order, lookups and row numbers."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -10,6 +10,8 @@ from tidemark.functions.names import column_named
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.workspace import materialize
 
+_SALTS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name, keeping repeated rows."""
@@ -37,6 +39,16 @@ def move_last(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*map(column_named, [*others, name]))
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], row_id: str) -> DataFrame:
+    """Left-join a table with one row per key, spreading the rows of a busy key over many tasks.
+
+    A lookup row is copied only for the salts that its key really has, so rare keys cost no more.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    copies = salted.select(*key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number the rows from 1 in the given order, in a leading ``position`` column.
 

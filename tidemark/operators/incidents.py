@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import TABLE_KEY
+from tidemark.operators.frames import salted_lookup
 from tidemark.operators.kernels import connected_days
 from tidemark.operators.series import by_day, daily_series, trailing_average
 from tidemark.operators.volume import LOW_RATIO
@@ -66,11 +67,8 @@ def outage_groups(history: DataFrame) -> DataFrame:
             F.sum("tables").over(group).alias("group_size"),
         )
     )
-    return (
-        tables.select(*TABLE_KEY, "first_day", F.size("days").cast("long").alias("zero_days"))
-        .join(groups, first_day)
-        .drop("first_day")
-    )
+    members = tables.withColumn("zero_days", F.size("days").cast("long")).drop("days")
+    return salted_lookup(members, groups, first_day, row_id="table_name").drop("first_day")
 
 
 def _tables_with_empty_days(history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ collected to build the plans; the rows of the tables they name never are.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
@@ -92,6 +92,22 @@ def table_keys(spark: SparkSession, keys: Iterable[tuple[str, str]]) -> DataFram
     return literal_rows(spark, keys, KEY_SCHEMA)
 
 
+def rows_about(history: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
+    """A history's rows for some configured tables, whose names are few enough to broadcast."""
+    return history.join(F.broadcast(table_keys(history.sparkSession, keys)), TABLE_KEY, "semi")
+
+
+def table_days(spark: SparkSession, keys: Iterable[tuple[str, str]], days: DayRange) -> DataFrame:
+    """One row for each configured table and each of ``days``."""
+    return table_keys(spark, keys).withColumn("count_date", days.each_day())
+
+
+def unrecorded(history: DataFrame, keys: Collection[tuple[str, str]], days: DayRange) -> DataFrame:
+    """The ``table_days`` for which the history has no row yet."""
+    recorded = rows_about(history, keys).select(DAY_KEY).distinct()
+    return table_days(history.sparkSession, keys, days).join(recorded, DAY_KEY, "anti")
+
+
 def newest_entries(registry: DataFrame) -> DataFrame:
     """The most recently updated entry of each table; of several, the first by column name."""
     recency = F.struct(-F.unix_date("last_updated"), "condition_column")

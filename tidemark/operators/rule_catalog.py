@@ -60,7 +60,7 @@ def profile_rules(rules: DataFrame, sources: Sources, run_day: date) -> DataFram
         elif (rows := sources.find(*table)) is None:
             results = dict.fromkeys(texts, _Result("unknown_table"))
         else:
-            rows = with_run_date(rows, run_day)
+            rows = with_run_date(rows, run_day).alias(table.table_name)
             results = _measure(rows, [text for text in texts if _is_condition(rows, text)])
         names = table or (None, None)
         return [

@@ -1,7 +1,5 @@
 """Data quality in the source tables: rule pass rates, failing rows, late rows and repeats."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,13 @@ from tidemark.operators import audits, profiles, sketches
 from tidemark.operators.frames import tagged, union_all
 from tidemark.operators.rule_catalog import profile_rules
 from tidemark.plans.sql_parts import RULES
-from tidemark.plans.warehouse import RUN_DAY, SOURCE_TABLES, open_warehouse, read, standard_rules
+from tidemark.plans.warehouse import (
+    RUN_DAY,
+    SOURCE_TABLES,
+    open_warehouse,
+    per_table,
+    standard_rules,
+)
 from tidemark.sources.workspace import new_database
 
 # The column that dates a row, for tables whose rule does not itself depend on the run day.
@@ -25,10 +29,10 @@ _ROW_DATES = {
 }
 
 # When a row happened and when it arrived.
-_FEED_TIMES = {"feature_usage": ("event_ts", "received_ts"), "payments": ("paid_at", "loaded_at")}
+_FEEDS = {"feature_usage": ("event_ts", "received_ts"), "payments": ("paid_at", "loaded_at")}
 
 # The ids of the tables that can receive a row more than once.
-_REPEATABLE_IDS = {
+_IDS = {
     "feature_usage": "usage_id",
     "regional_sales": "sale_id",
     "payments": "payment_id",
@@ -37,12 +41,8 @@ _REPEATABLE_IDS = {
 }
 
 
-def _ruled_tables() -> Iterator[tuple[str, Rule]]:
-    return ((parse_table_name(name)[1], rule) for name, rule in standard_rules().items())
-
-
-def _by_table(results: dict[str, DataFrame]) -> DataFrame:
-    return union_all(tagged(rows, table_name=table) for table, rows in results.items())
+def _rules_by_table() -> dict[str, Rule]:
+    return {parse_table_name(name)[1]: rule for name, rule in standard_rules().items()}
 
 
 def rule_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +87,11 @@ def rule_failure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that fail their table's rule, and list their ids with the reason."""
     warehouse = open_warehouse(spark, data_dir)
     saved = quarantine_failures(warehouse, standard_rules(), new_database(spark))
-    return _by_table(
-        {
-            parse_table_name(name)[1]: rows.select(F.col(rows.columns[0]).alias("row_id"), "reason")
-            for name, rows in saved.items()
-        }
+    return union_all(
+        rows.select(
+            F.lit(parse_table_name(name)[1]).alias("table_name"), rows[0].alias("row_id"), "reason"
+        )
+        for name, rows in saved.items()
     )
 
 
@@ -107,12 +107,12 @@ RULE_FAILURE_EXTRACT_SQL = " UNION ALL ".join(
 
 def rule_ratio_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative pass rates by the rows' own dates, to show when quality changed."""
-    daily = {
-        table: profiles.daily_passes(read(spark, data_dir, table), _ROW_DATES[table], rule)
-        for table, rule in _ruled_tables()
-        if table in _ROW_DATES
-    }
-    return profiles.running_ratios(_by_table(daily))
+    rules = _rules_by_table()
+
+    def daily(table: str, rows: DataFrame) -> DataFrame:
+        return profiles.daily_passes(rows, _ROW_DATES[table], rules[table])
+
+    return profiles.running_ratios(per_table(spark, data_dir, _ROW_DATES, daily))
 
 
 RULE_RATIO_BACKFILL_SQL = " UNION ALL ".join(
@@ -133,28 +133,23 @@ RULE_RATIO_BACKFILL_SQL = " UNION ALL ".join(
 
 def sampled_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's pass rate estimated from a random tenth of its rows, with a margin of error."""
-    return _by_table(
-        {
-            table: profiles.sampled_profile(read(spark, data_dir, table), rule)
-            for table, rule in _ruled_tables()
-        }
+    rules = _rules_by_table()
+    return per_table(
+        spark, data_dir, rules, lambda table, rows: profiles.sampled_profile(rows, rules[table])
     )
 
 
 def approx_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every plain column, as a basis for new rules."""
-    return _by_table(
-        {table: sketches.column_statistics(read(spark, data_dir, table)) for table in SOURCE_TABLES}
+    return per_table(
+        spark, data_dir, SOURCE_TABLES, lambda _, rows: sketches.column_statistics(rows)
     )
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day, the rows that a count at noon the next day missed, and by how long."""
-    return _by_table(
-        {
-            table: audits.late_arrivals(read(spark, data_dir, table), *times)
-            for table, times in _FEED_TIMES.items()
-        }
+    return per_table(
+        spark, data_dir, _FEEDS, lambda feed, rows: audits.late_arrivals(rows, *_FEEDS[feed])
     )
 
 
@@ -165,27 +160,21 @@ LATE_ARRIVAL_AUDIT_SQL = " UNION ALL ".join(
            missed_count / record_count AS missed_ratio, max({arrival}::DATE - day) AS max_days_late
     FROM (SELECT *, {event}::DATE AS day FROM {table}) WHERE day IS NOT NULL GROUP BY day
     """
-    for table, (event, arrival) in _FEED_TIMES.items()
+    for table, (event, arrival) in _FEEDS.items()
 )
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly percentiles of each feed's arrival delay, to choose how long a count should wait."""
-    return _by_table(
-        {
-            table: audits.delay_percentiles(read(spark, data_dir, table), *times)
-            for table, times in _FEED_TIMES.items()
-        }
+    return per_table(
+        spark, data_dir, _FEEDS, lambda feed, rows: audits.delay_percentiles(rows, *_FEEDS[feed])
     )
 
 
 def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much redelivered and corrected rows add to each feed's row count."""
-    return _by_table(
-        {
-            table: audits.repeated_rows(read(spark, data_dir, table), id_column)
-            for table, id_column in _REPEATABLE_IDS.items()
-        }
+    return per_table(
+        spark, data_dir, _IDS, lambda table, rows: audits.repeated_rows(rows, _IDS[table])
     )
 
 
@@ -200,5 +189,5 @@ REPEATED_ROW_AUDIT_SQL = " UNION ALL ".join(
                  count(*) OVER (PARTITION BY t) AS equal_copies
           FROM {table} t)
     """
-    for table, id_column in _REPEATABLE_IDS.items()
+    for table, id_column in _IDS.items()
 )

@@ -8,13 +8,14 @@ from tidemark.functions.names import DAY_KEY, TABLE_KEY, parse_table_name
 from tidemark.operators import frames, lookback, volume
 from tidemark.operators.frames import tagged
 from tidemark.operators.profiles import profile
-from tidemark.operators.registry import count_days, table_keys, usable_entries
+from tidemark.operators.registry import count_days, table_days, usable_entries
 from tidemark.plans.sql_parts import DATED_SALES, REGISTERED, RULES, report_sql, trend_sql
 from tidemark.plans.warehouse import (
     RUN_DAY,
     SOURCE_TABLES,
     YESTERDAY,
     open_warehouse,
+    per_table,
     read,
     standard_rules,
 )
@@ -23,9 +24,7 @@ from tidemark.plans.warehouse import (
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every source table."""
     size = F.count("*").alias("record_count")
-    return frames.union_all(
-        tagged(read(spark, data_dir, table).agg(size), table_name=table) for table in SOURCE_TABLES
-    )
+    return per_table(spark, data_dir, SOURCE_TABLES, lambda _, rows: rows.agg(size))
 
 
 TABLE_ROW_COUNT_SQL = " UNION ALL ".join(
@@ -38,9 +37,9 @@ def day_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's rows in every usable table, whatever the history has recorded."""
     warehouse = open_warehouse(spark, data_dir)
     entries = usable_entries(warehouse.read("table_registry"), warehouse)
-    wanted = table_keys(spark, (entry.key for entry in entries))
-    row_days = (entry.row_days(DayRange.ending(YESTERDAY)) for entry in entries)
-    return count_days(row_days, wanted.withColumn("count_date", F.lit(YESTERDAY)))
+    days = DayRange.ending(YESTERDAY)
+    wanted = table_days(spark, (entry.key for entry in entries), days)
+    return count_days((entry.row_days(days) for entry in entries), wanted)
 
 
 DAY_ROW_COUNT_SQL = f"""

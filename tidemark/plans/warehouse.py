@@ -1,11 +1,14 @@
 """The warehouse that the plans run on: its tables, its rules and the day of the run."""
 
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions import rules
 from tidemark.functions.dates import DayRange
+from tidemark.operators.frames import tagged, union_all
+from tidemark.parallel import map_concurrently
 from tidemark.sources.readers import ParquetFolder
 
 RUN_DAY = date(2024, 3, 1)
@@ -38,6 +41,20 @@ def read(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
     return open_warehouse(spark, data_dir).read(table_name)
 
 
+def per_table(
+    spark: SparkSession,
+    data_dir: str,
+    table_names: Iterable[str],
+    measure: Callable[[str, DataFrame], DataFrame],
+) -> DataFrame:
+    """Stack ``measure`` of each table's name and rows, labelled with that ``table_name``."""
+
+    def labelled(name: str) -> DataFrame:
+        return tagged(measure(name, read(spark, data_dir, name)), table_name=name)
+
+    return union_all(map_concurrently(spark, labelled, table_names))
+
+
 def standard_rules(run_day: date = RUN_DAY) -> dict[str, rules.Rule]:
     """The rule that each table is profiled by."""
     return {

@@ -21,7 +21,7 @@ def file_stream(
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to start a stream from a backlog.
+    """A stored table as a stream of ``batches`` or a few more, to work off a backlog.
 
     A table with enough files is streamed where it lies. Otherwise the declared columns are first
     copied into smaller files, because a batch cannot hold less than one.
@@ -32,4 +32,4 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
-    return file_stream(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+    return file_stream(spark, path, schema, max(len(rows.inputFiles()) // batches, 1))

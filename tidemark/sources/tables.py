@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 _PENDING_REWRITE = "tidemark.pending_rewrite"
 
+# Up to this many keys of an upsert are broadcast, so that the stored rows need not be shuffled.
+_MOST_KEYS_TO_BROADCAST = 200_000
+
 
 class TableStatistics(NamedTuple):
     """What the catalog knows of a table's size; None where it has not been measured."""
@@ -66,6 +69,7 @@ class PartitionedTable:
     def ensure(self) -> Self:
         """Create the database and the table if missing, and finish what a stopped run left."""
         if self.spark.catalog.tableExists(self.name):
+            self._require_own_layout()
             self.spark.catalog.recoverPartitions(self.name)
             if staged := self._apply_pending_rewrite():
                 logger.warning("Finished a rewrite of %s; %s can be dropped", self.name, staged)
@@ -86,6 +90,7 @@ class PartitionedTable:
 
         Rows that are ``clustered`` by partition already, more or less, are not shuffled.
         """
+        self._require_no_pending_rewrite()
         self._insert("INTO IDENTIFIER(:table)", rows, clustered)
 
     def replace(self, rows: DataFrame) -> None:
@@ -96,15 +101,17 @@ class PartitionedTable:
         """Replace only the partitions that ``rows`` fall in."""
         self._insert("OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic')", rows)
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[tuple[str, ...]]) -> None:
-        """Replace ``partitions`` with rows derived from them, losing nothing if stopped partway.
+    def rewrite(self, rows: DataFrame, vacated: Iterable[tuple[str, ...]] = ()) -> None:
+        """Replace partitions with rows derived from them, losing nothing if stopped partway.
 
         Spark removes a partition before it moves the new files in. The rows are therefore saved
         to a staging table first, and a table property points to it until the swap is complete.
+        Those of the ``vacated`` partitions that receive no row are dropped.
         """
+        self._require_no_pending_rewrite()
         staged = _staging_name(self.name)
         rows.write.saveAsTable(staged, format="parquet")
-        self.set_property(_PENDING_REWRITE, {"staged": staged, "partitions": list(partitions)})
+        self.set_property(_PENDING_REWRITE, {"staged": staged, "vacated": list(vacated)})
         self._apply_pending_rewrite()
         _drop_table(self.spark, staged)
 
@@ -122,13 +129,16 @@ class PartitionedTable:
             return stored.where(F.col(partition).isin([value for (value,) in partitions]))
 
         keys = rows[key] if deletions is None else rows[key].union(deletions[key])
-        changing = self._partitions_of(keys if partition in key else rows)
-        searched = stored_in(changing) if partition in key else stored
-        if matched := self._partitions_of(searched.join(keys, key, "semi")):
-            changing |= matched
-            kept = stored_in(changing).join(keys, key, "anti")
-            self.rewrite(kept.unionByName(rows), changing)
-        elif changing:
+        sizes = self._rows_per_partition(rows)
+        deleted = 0 if deletions is None else deletions.count()
+        if sum(sizes.values()) + deleted <= _MOST_KEYS_TO_BROADCAST:
+            keys = F.broadcast(keys)
+        receiving = set(sizes)
+        searched = stored_in(receiving) if partition in key and deletions is None else stored
+        if matched := set(self._rows_per_partition(searched.join(keys, key, "semi"))):
+            kept = stored_in(matched | receiving).join(keys, key, "anti")
+            self.rewrite(kept.unionByName(rows), vacated=matched - receiving)
+        elif receiving:
             self.append(rows)
 
     def partitions(self) -> list[tuple[str, ...]]:
@@ -174,13 +184,25 @@ class PartitionedTable:
             return None
         rows = self.spark.table(pending["staged"])
         self.replace_partitions(rows)
-        self.drop_partitions(set(map(tuple, pending["partitions"])) - self._partitions_of(rows))
+        if vacated := set(map(tuple, pending["vacated"])):
+            self.drop_partitions(vacated - set(self._rows_per_partition(rows)))
         self.set_property(_PENDING_REWRITE, None)
         return pending["staged"]
 
-    def _partitions_of(self, rows: DataFrame) -> set[tuple[str, ...]]:
-        values = rows.select([F.col(name).cast("string") for name in self.partition_by])
-        return set(map(tuple, values.distinct().collect()))
+    def _require_own_layout(self) -> None:
+        """Overwriting one partition of a table laid out otherwise could wipe out all of it."""
+        found = self._describe()
+        layout = found.get("provider", "").lower(), tuple(found.get("partition_columns", ()))
+        if layout != ("parquet", self.partition_by):
+            raise ValueError(f"{self.name} is no Parquet table partitioned by {self.partition_by}")
+
+    def _require_no_pending_rewrite(self) -> None:
+        if self.get_property(_PENDING_REWRITE):
+            raise RuntimeError(f"A rewrite of {self.name} was stopped; call ensure() to finish it")
+
+    def _rows_per_partition(self, rows: DataFrame) -> dict[tuple[str, ...], int]:
+        sizes = rows.groupBy([F.col(name).cast("string") for name in self.partition_by]).count()
+        return {tuple(values): size for *values, size in sizes.collect()}
 
     def _insert(self, destination: str, rows: DataFrame, clustered: bool = False) -> None:
         # Rebalancing joins small partitions into few files and splits a hot one over many tasks.

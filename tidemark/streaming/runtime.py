@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query and removing repeats from a stream."""
 
+import threading
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,20 +17,30 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query, with its state in RocksDB unless the session says otherwise."""
+    """Start a query, with its state in RocksDB unless the session says otherwise.
+
+    A query copies the session's settings as it starts, so the session is left as it was.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    finally:
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Stateful shuffles are never coalesced, and one machine has no use for 200 state stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
