@@ -28,7 +28,7 @@ def test_counting_recounting_compacting_and_reporting(spark, database, folder, t
     common = ["--database", database, "--folder", folder, *RUN_TIME]
     main(["count", settings_file(tmp_path, {"ops.feature_usage": "event_ts"}), "--days=5", *common])
     main(["recount", "--days=3", *common])
-    main(["compact", *common])
+    main(["compact", f"{database}.count_history"])
     expected = """SELECT event_ts::DATE AS day, count(*) FROM feature_usage
                   WHERE day BETWEEN '2024-02-25' AND '2024-02-29' GROUP BY day"""
     history = spark.table(f"{database}.count_history")

@@ -14,12 +14,14 @@ from tests.support import (
     day,
     lose_partitions,
     moment,
+    profile_history,
     query,
     stopping_at,
 )
 from tidemark.functions import rules
 from tidemark.functions.dates import DayRange
-from tidemark.jobs.daily_counts import DailyCountMonitor, compact
+from tidemark.jobs.compaction import compact
+from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.rule_profiles import RuleMonitor, quarantine_failures
 from tidemark.operators.registry import registry_from_rows
 from tidemark.plans import monitors
@@ -27,7 +29,7 @@ from tidemark.plans.sql_parts import REGISTERED
 from tidemark.plans.warehouse import YESTERDAY
 from tidemark.sources.histories import MetricHistory
 from tidemark.sources.literals import literal_rows
-from tidemark.sources.readers import CatalogSources
+from tidemark.sources.readers import CatalogSources, ParquetFolder
 from tidemark.sources.tables import PartitionedTable, replace_table
 
 
@@ -123,6 +125,16 @@ def test_a_recount_survives_a_stop_and_touches_no_other_month(spark, open_monito
     assert monitor.history.statistics().row_count == 6
 
 
+def test_an_open_monitor_sees_files_that_arrive_later(spark, sources, database, tmp_path):
+    monitor = DailyCountMonitor(ParquetFolder(spark, tmp_path), f"{database}.r", f"{database}.h")
+    delivery = sources.tables["busy"].write.mode("append")
+    delivery.parquet(str(tmp_path / "busy.parquet"))
+    monitor.run(registry_from_rows(spark, [("s", "busy", "at")], DAY), DAY)
+    delivery.parquet(str(tmp_path / "busy.parquet"))
+    changes = monitor.recount(DayRange.ending(day(-1)))
+    assert_rows(changes, [("s", "busy", day(-1), 2, 4, "updated")])
+
+
 def test_compaction_loses_no_day_when_stopped(spark, open_monitor):
     history = open_monitor().history
     history.load(count_history(spark, {"t": [(-30, 1), (-30, 2), (0, 3), (0, 3)]}))
@@ -133,6 +145,13 @@ def test_compaction_loses_no_day_when_stopped(spark, open_monitor):
     assert history.statistics().row_count == 2
 
 
+def test_the_profile_history_can_be_compacted_too(spark, sources, database):
+    history = RuleMonitor(sources, {}, f"{database}.h").history
+    history.load(profile_history(spark, {"t": [(0, 5, 0.9), (0, 9, 0.1), (0, 9, 0.2)]}))
+    compact(history)
+    assert_rows(history.read(), [("s", "t", 9, DAY, 0.2, "2024-01")])
+
+
 def test_the_rule_monitor_resumes_and_never_profiles_a_table_twice(spark, sources, database):
     def open_rule_monitor():
         conditions = {"s.busy": "n > 0", "s.idle": rules.greater_than("n", 0)}

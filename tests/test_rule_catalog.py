@@ -14,6 +14,8 @@ BAD_RULES = [
     *("", "n", "'true'", "*", "n > 0 and", "n > 0 oops", "n > 0) or (true", "true; DROP TABLE t"),
     *("absent > 0", "sum(n) > 0", "rank() over (order by n) = 1", "explode(array(true))"),
     *("1 / n > 0", "cast(text as int) > 0", "text rlike '('", "raise_error('no') is null"),
+    *("format_string('%d', text) = ''", "size(sequence(5, n, 1)) > 0"),
+    "timestamp_seconds(n * 9000000000000000) > now()",
 ]
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY, parse_table_name
-from tidemark.jobs.daily_counts import DailyCountMonitor, compact
+from tidemark.jobs.compaction import compact
+from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.extracts import SUMMARY_SCHEMA, run_extract
 from tidemark.jobs.incremental import CurrentSales, roll_forward
 from tidemark.jobs.rule_profiles import RuleMonitor
@@ -19,12 +20,14 @@ from tidemark.operators.lookback import DATE_COLUMN, SALES_COLUMNS, date_range_s
 from tidemark.operators.registry import registry_from_rows
 from tidemark.operators.volume import Baseline, volume_report
 from tidemark.plans.index import PLANS
+from tidemark.sources.histories import MetricHistory
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.readers import CatalogSources, ParquetFolder, Sources
+from tidemark.sources.tables import schema_of
 
 logger = logging.getLogger(__name__)
 
-type Job = Callable[[SparkSession, Namespace], DataFrame]
+Job = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,6 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.hive:
         builder = builder.enableHiveSupport()
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark.sparkContext.setLogLevel(options.spark_log_level)
     if options.job is not _plan and spark.conf.get("spark.sql.catalogImplementation") != "hive":
         logger.warning("Without a metastore no later run will know these tables; see --hive")
     options.job(spark, options).show(options.rows, truncate=False)
@@ -62,8 +66,9 @@ def _recount(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite the count history with one row per table and day."""
-    history = _count_monitor(spark, options).history
+    """Rewrite either history with one row per table and day."""
+    schema = schema_of(spark.table(options.history))
+    history = MetricHistory(spark, options.history, schema).ensure()
     compact(history)
     return date_range_stats(history.read(), "count_date")
 
@@ -154,6 +159,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
         sub.add_argument("--rows", type=int, default=100, help="rows to print")
         sub.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
+        sub.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs")
         sub.set_defaults(job=job)
         return sub
 
@@ -162,7 +168,7 @@ def _parser() -> ArgumentParser:
     count.add_argument("--days", type=int, default=1, help="fill in missing days this far back")
     recount = command("recount", _recount, monitor)
     recount.add_argument("--days", type=int, default=7, help="days to count again")
-    command("compact", _compact, monitor)
+    command("compact", _compact).add_argument("history", help="history table")
     profile = command("profile", _profile, monitor, reporting)
     profile.add_argument("rules", type=Path, help="JSON object of schema.table to SQL condition")
     report = command("report", _report, reporting)

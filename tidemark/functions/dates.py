@@ -42,7 +42,7 @@ class DayRange:
         return cls.ending(run_day, days + 1)
 
     def contains(self, moment: Column) -> Column:
-        """Whether a date or timestamp falls in the range. Spark pushes this down to the scan."""
+        """Whether a date or timestamp falls in the range, as a filter that reaches the scan."""
         return moment.cast("date").between(self.first, self.last)
 
     def each_day(self) -> Column:

@@ -29,7 +29,7 @@ class Rule:
         return replace(self, condition=self.condition | column_named(self.column).isNull())
 
 
-type Condition = Rule | Column | str
+Condition = Rule | Column | str
 
 
 def passes(condition: Condition) -> Column:

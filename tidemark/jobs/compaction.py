@@ -1,0 +1,10 @@
+"""Removing from a history what reruns added twice."""
+
+from tidemark.operators.series import fullest_rows
+from tidemark.sources.histories import MetricHistory
+
+
+def compact(history: MetricHistory) -> None:
+    """Rewrite either history with the one row per table and day that reports use."""
+    history.replace_all(fullest_rows(history.read()))
+    history.analyze()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
-from tidemark.operators.history_checks import compacted
 from tidemark.operators.registry import (
     REGISTRY_SCHEMA,
     Entry,
@@ -48,7 +47,7 @@ class DailyCountMonitor:
         self.registry = PartitionedTable(spark, registry, REGISTRY_SCHEMA, ["last_updated"])
         self.history = MetricHistory(spark, history, COUNT_HISTORY_SCHEMA)
         self.tables_per_write = tables_per_write
-        self._entries: dict[tuple[str, str], Entry] | None = None
+        self._usable_keys: list[tuple[str, str]] | None = None
         self.registry.ensure()
         self.history.ensure()
 
@@ -62,14 +61,14 @@ class DailyCountMonitor:
     def register(self, entries: DataFrame, run_day: date) -> None:
         """Replace the stored registry with each table's newest entry, stamped with the run day."""
         self.registry.replace(newest_entries(entries).withColumn("last_updated", F.lit(run_day)))
-        self._entries = None
+        self._usable_keys = None
 
     def record(self, days: DayRange) -> DataFrame:
         """Count every usable table on each of ``days`` that it lacks, and return the added rows.
 
         Recorded days never change, and a table that lacks none is not read at all.
         """
-        usable = self._usable()
+        usable = self._open_tables()
         missing = materialize(unrecorded(self.history.on_days(days), usable, days))
         bounds = missing.groupBy(TABLE_KEY).agg(F.min("count_date"), F.max("count_date"))
         spans = {(schema, table): DayRange(*span) for schema, table, *span in bounds.collect()}
@@ -83,7 +82,7 @@ class DailyCountMonitor:
 
     def recount(self, days: DayRange) -> DataFrame:
         """Count ``days`` afresh to take in late rows, and return each day's old and new count."""
-        spark, usable = self.sources.spark, self._usable()
+        spark, usable = self.sources.spark, self._open_tables()
         before = materialize(
             self.recorded(days).groupBy(DAY_KEY).agg(F.max("record_count").alias("previous_count"))
         )
@@ -101,21 +100,15 @@ class DailyCountMonitor:
 
     def recorded(self, days: DayRange) -> DataFrame:
         """The history's rows for the usable tables on ``days``."""
-        return rows_about(self.history.on_days(days), self._usable())
+        return rows_about(self.history.on_days(days), self._usable_keys or self._open_tables())
 
     def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:
         """The volume report for every table in the history, registered or not."""
         report = volume_report(self.history.read(), day, baseline)
         return report.withColumn("condition_date", F.lit(day))
 
-    def _usable(self) -> dict[tuple[str, str], Entry]:
-        if self._entries is None:
-            entries = usable_entries(self.registry.read(), self.sources)
-            self._entries = {entry.key: entry for entry in entries}
-        return self._entries
-
-
-def compact(history: MetricHistory) -> None:
-    """Rewrite a count history with one row per table and day."""
-    history.replace_all(compacted(history.read()))
-    history.analyze()
+    def _open_tables(self) -> dict[tuple[str, str], Entry]:
+        """The usable tables, looked up afresh so that files added since the last count are seen."""
+        entries = {entry.key: entry for entry in usable_entries(self.registry.read(), self.sources)}
+        self._usable_keys = list(entries)
+        return entries

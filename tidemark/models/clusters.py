@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import TABLE_KEY
@@ -12,7 +12,7 @@ from tidemark.functions.numbers import array_sum
 from tidemark.operators.series import daily_series
 from tidemark.sources.workspace import materialize
 
-type Centre = list[float]
+Centre = list[float]
 
 _WEEKDAYS = range(7)
 _SATURDAY, _SUNDAY = 5, 6
@@ -71,28 +71,31 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
     k_means = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
     model = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    while True:
-        means, (gap, outlier) = _refine(profiles, centres)
-        if len(means) < clusters and round(gap, _PLACES) > 0:
-            centres = [*means, outlier]
+    for _ in range(_MAX_ITERATIONS):
+        found = _describe_clusters(profiles, centres)
+        means = [cluster.mean for cluster in found]
+        outliers = [cluster.furthest for cluster in found if cluster.is_mixed]
+        if len(means) < clusters and outliers:
+            means.append(max(outliers).profile)
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
-            return centres
-        else:
-            centres = means
+            break
+        centres = means
+    return centres
 
 
-def _refine(
-    profiles: DataFrame, centres: list[Centre]
-) -> tuple[list[Centre], tuple[float, Centre]]:
-    """The mean of every cluster that has tables, and the profile furthest from its centre."""
-    means = F.array(*(F.avg(F.col("profile")[day]) for day in _WEEKDAYS))
-    summaries = sorted(
+def _describe_clusters(profiles: DataFrame, centres: list[Centre]) -> list[Row]:
+    """Per cluster in use: its ``mean``, whether it ``is_mixed``, and its ``furthest`` member."""
+    profile = F.col("profile")
+    return sorted(
         profiles.withColumn("nearest", _nearest(centres))
         .groupBy("nearest.cluster_id")
-        .agg(means.alias("mean"), F.max(F.struct("nearest.distance", "profile")).alias("furthest"))
+        .agg(
+            F.array(*(F.avg(profile[day]) for day in _WEEKDAYS)).alias("mean"),
+            (F.min(profile) != F.max(profile)).alias("is_mixed"),
+            F.max(F.struct("nearest.distance", profile)).alias("furthest"),
+        )
         .collect()
     )
-    return [summary.mean for summary in summaries], max(summary.furthest for summary in summaries)
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -45,6 +45,7 @@ def threshold_sweep(
         .groupBy(*TABLE_KEY, F.col("report_date").alias("count_date"))
         .agg(F.count("*").alias("failed"))
     )
+    # A day without a percentage lands on the highest threshold, where it raises no alert.
     levels = [
         F.floor(F.least(f"{baseline}_percent", F.lit(max(thresholds)))).alias(baseline.value)
         for baseline in Baseline

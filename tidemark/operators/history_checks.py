@@ -45,12 +45,6 @@ def gaps(history: DataFrame, day: date) -> DataFrame:
     )
 
 
-def compacted(count_history: DataFrame) -> DataFrame:
-    """One row per table and day: that with the highest count, then the latest condition date."""
-    fullest = F.max(F.struct("record_count", "condition_date")).alias("fullest")
-    return count_history.groupBy(DAY_KEY).agg(fullest).select(*DAY_KEY, "fullest.*")
-
-
 def problems(history: DataFrame, last_day: date) -> DataFrame:
     """One row per table, day and problem found in either kind of history.
 

@@ -35,13 +35,18 @@ def low_spells(history: DataFrame, low: float = LOW_RATIO) -> DataFrame:
 def with_affected_runs(spells: DataFrame, report_runs: DataFrame) -> DataFrame:
     """Add to each spell the number of report runs that read its table on one of its days.
 
-    Spells are spread over their days and runs are counted per day, which turns a range join into
-    a one-to-one join however many runs a table has.
+    Runs are counted per day and sorted in among the spells, and each day goes to the last spell
+    begun by then. That replaces a range join, which would pair every spell with every run.
     """
-    key = [*TABLE_KEY, "report_date"]
+    figures = F.struct(*spells.drop(*TABLE_KEY).columns)
+    starts = spells.select(*TABLE_KEY, F.col("first_date").alias("day"), figures.alias("spell"))
+    runs = report_runs.groupBy(*TABLE_KEY, F.col("report_date").alias("day")).count()
+    so_far = Window.partitionBy(*TABLE_KEY).orderBy("day")
     return (
-        spells.withColumn("report_date", F.explode(F.sequence("first_date", "last_date")))
-        .join(report_runs.groupBy(key).count(), key, "left")
+        starts.unionByName(runs, allowMissingColumns=True)
+        .withColumn("spell", F.last("spell", ignorenulls=True).over(so_far))
+        .where(F.col("day") <= F.col("spell.last_date"))
+        .select(*TABLE_KEY, "spell.*", "count")
         .groupBy(spells.columns)
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("affected_runs"))
     )

@@ -5,13 +5,14 @@ job's code is. It may still hold mistakes, and a mistake must cost only its own
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException, IllegalArgumentException, PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,9 +29,13 @@ _RESULT_SCHEMA = """
     passed_count bigint, failed_count bigint, unknown_count bigint, condition_ratio double
 """
 
-# SQLSTATE classes that blame an expression and not the cluster: unsupported feature, cardinality
-# violation, data exception, syntax or analysis error, and an error raised on purpose.
-_RULE_ERROR_CLASSES = ("0A", "21", "22", "42", "P0")
+# Errors that blame an expression and not the cluster. The SQLSTATE classes are: unsupported
+# feature, cardinality violation, data exception, syntax error, and an error raised on purpose.
+# Malformed patterns and formats, and some overflows, come without a SQLSTATE.
+_EXPRESSION_ERROR = re.compile(
+    r"SQLSTATE: (0A|21|22|42|P0)"
+    r"|java\.(lang\.Arithmetic|util\.regex\.PatternSyntax|util\.\w*Format\w*)Exception"
+)
 
 
 class _Result(NamedTuple):
@@ -109,13 +114,8 @@ def _count_verdicts(rows: DataFrame, texts: Sequence[str]) -> list[_Result]:
 
 def _excuse(error: PySparkException | Py4JJavaError, texts: Sequence[str]) -> None:
     """Log an error that the rules are to blame for, and raise any other, such as a lost file."""
-    if isinstance(error, PySparkException):
-        is_rule_error = isinstance(error, AnalysisException) or (
-            error.getSqlState() or ""
-        ).startswith(_RULE_ERROR_CLASSES)
-    else:
-        # A malformed regular expression reaches Python without a SQLSTATE.
-        is_rule_error = "java.util.regex.PatternSyntaxException" in str(error)
-    if not is_rule_error:
+    message = str(error).strip()
+    is_refusal = isinstance(error, AnalysisException | IllegalArgumentException)
+    if "FAILED_READ_FILE" in message or not (is_refusal or _EXPRESSION_ERROR.search(message)):
         raise error
-    logger.warning("Cannot evaluate %s: %s", list(texts), str(error).strip().splitlines()[0])
+    logger.warning("Cannot evaluate %s: %s", list(texts), message.partition("\n")[0])

@@ -47,10 +47,14 @@ def highest_per_day(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def daily_profiles(history: DataFrame, until: date | None = None) -> DataFrame:
-    """Like ``daily_series``, with the ``condition_ratio`` that came with the highest count."""
-    fullest = F.max(F.struct("record_count", "condition_ratio")).alias("fullest")
-    return up_to(history, until).groupBy(DAY_KEY).agg(fullest).select(*DAY_KEY, "fullest.*")
+def fullest_rows(history: DataFrame) -> DataFrame:
+    """The whole row with the highest count of each table and day, from either kind of history.
+
+    Ties go to the highest of the other values. The month is left out, as it follows from the day.
+    """
+    others = history.drop(*DAY_KEY, "record_count", "month").columns
+    fullest = F.max(F.struct("record_count", *others)).alias("fullest")
+    return history.groupBy(DAY_KEY).agg(fullest).select(*DAY_KEY, "fullest.*")
 
 
 def up_to(history: DataFrame, day: date | None) -> DataFrame:

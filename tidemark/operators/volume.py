@@ -14,9 +14,10 @@ from tidemark.operators.frames import with_position
 from tidemark.operators.series import (
     BASELINE_DAYS,
     by_day,
-    daily_profiles,
     daily_series,
+    fullest_rows,
     trailing_average,
+    up_to,
     value_on,
 )
 
@@ -113,7 +114,7 @@ def report_head(
 ) -> DataFrame:
     """The first ``rows`` rows of the volume report in schema and table order, numbered from 1.
 
-    The tables are chosen first, so only their histories are shuffled.
+    The tables are chosen first, so only their histories are shuffled and only their rows numbered.
     """
     recorded = history.where(F.col("count_date") == day).select(TABLE_KEY).distinct()
     listed = F.broadcast(recorded.orderBy(TABLE_KEY).limit(rows))
@@ -163,7 +164,7 @@ def status_report(
 
 def ratio_report(profile_history: DataFrame, day: date) -> DataFrame:
     """Each table's rule pass rate on ``day`` as a percentage of its recent pass rate."""
-    profiles = daily_profiles(profile_history, until=day)
+    profiles = fullest_rows(up_to(profile_history, day))
     return (
         _against_recent_days(profiles, day, "condition_ratio")
         .where(F.col("condition_ratio").isNotNull())

@@ -2,16 +2,20 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _JOBS_IN_FLIGHT = 8
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, function: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
+def map_concurrently(
+    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """``function`` of each item, in order, so that small tables do not leave the cluster idle.
 
     The jobs stay in the caller's job group and scheduler pool. The first failure is raised, and

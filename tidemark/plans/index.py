@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import activity, extracts, histories, models, monitors, quality, streams, volume
 from tidemark.plans.steps import columns, conditions, measures, storage
 
-type Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[[SparkSession, str], DataFrame]
 
 _JOB_MODULES = (volume, monitors, histories, extracts, quality, activity, streams, models)
 _STEP_MODULES = (storage, conditions, measures, columns)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
-from tidemark.jobs.daily_counts import DailyCountMonitor, compact
+from tidemark.jobs.compaction import compact
+from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.rule_profiles import RuleMonitor
 from tidemark.operators import drift, registry
 from tidemark.parallel import map_concurrently

@@ -75,7 +75,8 @@ activity AS (
 
 def rounded_sql(value: str) -> str:
     """Two places, half up from the double's shortest decimal form, as Spark does it."""
-    return f"round(({value})::DOUBLE::VARCHAR::DECIMAL(38, 18), 2)::VARCHAR::DOUBLE"
+    decimal = f"try_cast(({value})::DOUBLE::VARCHAR AS DECIMAL(38, 18))"
+    return f"coalesce(round({decimal}, 2)::VARCHAR::DOUBLE, {value})"
 
 
 def percent_sql(base: str) -> str:
