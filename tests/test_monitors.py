@@ -20,9 +20,9 @@ from tests.support import (
 )
 from tidemark.functions import rules
 from tidemark.functions.dates import DayRange
-from tidemark.jobs.compaction import compact
 from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.rule_profiles import RuleMonitor, quarantine_failures
+from tidemark.jobs.upkeep import compact
 from tidemark.operators.registry import registry_from_rows
 from tidemark.plans import monitors
 from tidemark.plans.sql_parts import REGISTERED

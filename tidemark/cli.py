@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange
 from tidemark.functions.names import DAY_KEY, TABLE_KEY, parse_table_name
-from tidemark.jobs.compaction import compact
 from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.extracts import SUMMARY_SCHEMA, run_extract
 from tidemark.jobs.incremental import CurrentSales, roll_forward
 from tidemark.jobs.rule_profiles import RuleMonitor
+from tidemark.jobs.upkeep import compact
 from tidemark.operators.lookback import DATE_COLUMN, SALES_COLUMNS, date_range_stats
 from tidemark.operators.registry import registry_from_rows
 from tidemark.operators.volume import Baseline, volume_report

@@ -51,7 +51,8 @@ def forecast_volumes(history: DataFrame, last_day: date, horizon: int = 7) -> Da
     history has the day, ``actual_count``, so that a back-dated forecast is its own test.
     """
     days = DayRange.ending(last_day + timedelta(days=horizon), horizon)
-    actual = daily_series(history.where(days.contains(F.col("count_date"))))
+    held_out = history.where(days.contains(F.col("count_date")))
+    actual = held_out.groupBy(DAY_KEY).agg(F.max("record_count").alias("actual_count"))
     factor = F.coalesce(F.col("factors")[F.weekday("count_date")], F.lit(1.0))
     return (
         fit_volumes(history, last_day)
@@ -59,7 +60,7 @@ def forecast_volumes(history: DataFrame, last_day: date, horizon: int = 7) -> Da
         .join(actual, DAY_KEY, "left")
         .select(
             *DAY_KEY,
-            F.col("record_count").alias("actual_count"),
+            "actual_count",
             "naive_count",
             F.greatest(F.col("level") * factor, F.lit(0.0)).alias("predicted_count"),
         )

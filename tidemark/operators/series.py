@@ -54,7 +54,8 @@ def fullest_rows(history: DataFrame) -> DataFrame:
     """
     others = history.drop(*DAY_KEY, "record_count", "month").columns
     fullest = F.max(F.struct("record_count", *others)).alias("fullest")
-    return history.groupBy(DAY_KEY).agg(fullest).select(*DAY_KEY, "fullest.*")
+    # This aggregate sorts by its keys, and a history is in date order already.
+    return history.groupBy("count_date", *TABLE_KEY).agg(fullest).select(*DAY_KEY, "fullest.*")
 
 
 def up_to(history: DataFrame, day: date | None) -> DataFrame:

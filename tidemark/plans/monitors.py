@@ -1,12 +1,14 @@
 """The two daily monitors and the upkeep of their histories."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
-from tidemark.jobs.compaction import compact
 from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.rule_profiles import RuleMonitor
+from tidemark.jobs.upkeep import LOAD_SUMMARY_SCHEMA, compact, load_batch
 from tidemark.operators import drift, registry
 from tidemark.parallel import map_concurrently
 from tidemark.plans.sql_parts import REGISTERED, RULES, report_sql
@@ -183,21 +185,12 @@ def append_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     def load_in_batches(name: str) -> list[tuple]:
         history = MetricHistory(spark, f"{database}.{name}", schemas[name])
         rows, is_old = read(spark, data_dir, name), F.col("count_date") < LAST_MONTH.first
-        progress = []
-        for number, batch in enumerate([rows.where(is_old), rows.where(~is_old)], start=1):
-            history.ensure().load(batch)
-            history.analyze()
-            row_count, size_bytes = history.statistics()
-            months = history.read().select(F.trunc("count_date", "month")).distinct().count()
-            progress.append((name, number, batch.count(), row_count, months, size_bytes))
-        return progress
-
-    return literal_rows(
-        spark,
-        (step for steps in map_concurrently(spark, load_in_batches, schemas) for step in steps),
-        "history_name string, batch_number int, appended_rows bigint, catalog_rows bigint, "
-        "month_count bigint, size_bytes bigint",
-    )
+        batches = {1: rows.where(is_old), 2: rows.where(~is_old)}
+        return [(name, number, *load_batch(history, batch)) for number, batch in batches.items()]
+
+    summaries = chain.from_iterable(map_concurrently(spark, load_in_batches, schemas))
+    schema = f"history_name string, batch_number int, {LOAD_SUMMARY_SCHEMA}"
+    return literal_rows(spark, summaries, schema)
 
 
 def templated_query(spark: SparkSession, data_dir: str) -> DataFrame:
