@@ -24,7 +24,7 @@ BUDGETS = {
     "history_validation": (2, 2),
     "pending_tables": (2, 1),
     "volume_level_shifts": (1, 2),
-    "activity_trend": (1, 3),
+    "daily_distinct_counts": (1, 2),
     "rolling_distinct_counts": (1, 4),
     "feature_reach_peaks": (1, 3),
     "approx_daily_distinct": (1, 1),
@@ -54,6 +54,11 @@ def test_plans_stay_within_their_scans_and_shuffles(spark, capsys, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_flagging_peaks_does_not_go_back_to_the_log(spark, capsys):
+    plan = executed_plan(PLANS["activity_trend"](spark, sample_dir("sf0.001")), capsys)
+    assert not re.search("FileScan|CartesianProduct|NestedLoopJoin", plan)
+
+
 def test_the_extract_prunes_its_scan_parses_once_and_does_not_shuffle(spark, capsys):
     sales = read(spark, sample_dir("sf0.001"), "regional_sales")
     extract = lookback.extract(sales, LOOKBACK, timestamp_literal(RUN_TIME))

@@ -85,6 +85,15 @@ def test_an_existing_table_with_another_layout_is_refused(spark, database, rows)
         PartitionedTable(spark, f"{database}.flat", SCHEMA, ["part"]).ensure()
 
 
+def test_starting_a_history_again_adds_only_what_it_lacks(spark, database):
+    history = MetricHistory(spark, f"{database}.history", COUNT_HISTORY_SCHEMA).ensure()
+    earlier = count_history(spark, {"t": [(-30, 1), (-30, 1), (0, 5), (0, 6)]})
+    history.start_from(earlier.where("month = '2023-12'"))
+    for _ in range(2):
+        history.start_from(earlier)
+        assert_rows(history.read(), earlier.collect())
+
+
 def test_rows_filed_under_the_wrong_month_are_still_found_and_corrected(spark, database):
     history = MetricHistory(spark, f"{database}.history", COUNT_HISTORY_SCHEMA).ensure()
     history.load(count_history(spark, {"t": [(0, 5)]}).replace("2024-01", "1999-09"))

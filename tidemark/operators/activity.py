@@ -14,6 +14,7 @@ from tidemark.functions.dates import with_day
 from tidemark.functions.labels import caption
 from tidemark.functions.numbers import at_highest, share
 from tidemark.operators.frames import union_all
+from tidemark.sources.workspace import materialize
 
 
 def dated(events: DataFrame, time_column: str) -> DataFrame:
@@ -56,6 +57,8 @@ def peaks(series: DataFrame, titles: Mapping[str, str]) -> DataFrame:
 
 def flag_peaks(series: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Add, for each column named in ``flags``, a flag that is true on its first highest day."""
+    # The series is used twice, and Spark does not reliably share a plan with distinct counts.
+    series = materialize(series)
     raised = {flag: F.bool_or(F.col("measure") == measure) for measure, flag in flags.items()}
     peak_days = (
         peaks(series, flags)

@@ -23,7 +23,7 @@ def daily_series(history: DataFrame, until: date | None = None) -> DataFrame:
 
 
 def highest_per_day(rows: DataFrame, *columns: str) -> DataFrame:
-    """The maximum of each numeric column per table and day, partitioned by table.
+    """The maximum of each column per table and day, partitioned by table.
 
     This is ``groupBy(DAY_KEY).max()`` for the days that have a value. Most of a history row is the
     table's name, so a table's days are aggregated side by side in blocks and unpacked only after

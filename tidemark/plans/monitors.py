@@ -34,7 +34,7 @@ def _count_monitor(spark: SparkSession, data_dir: str) -> DailyCountMonitor:
     """A count monitor in a new database, with the warehouse's count history loaded."""
     warehouse, database = open_warehouse(spark, data_dir), new_database(spark)
     monitor = DailyCountMonitor(warehouse, f"{database}.registry", f"{database}.count_history")
-    monitor.history.load(warehouse.read("count_history"))
+    monitor.history.start_from(warehouse.read("count_history"))
     return monitor
 
 
@@ -145,7 +145,7 @@ PROFILE_TABLES_SQL = " UNION ALL ".join(
 def rule_profile_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole run of the rule monitor on an existing history, ending in the size report."""
     monitor = _rule_monitor(spark, data_dir)
-    monitor.history.load(read(spark, data_dir, "profile_history"))
+    monitor.history.start_from(read(spark, data_dir, "profile_history"))
     return monitor.run(RUN_DAY)
 
 
@@ -165,7 +165,7 @@ FROM report
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the count history, rewrite it with one row per table and day, and read it back."""
     history = MetricHistory(spark, f"{new_database(spark)}.count_history", COUNT_HISTORY_SCHEMA)
-    history.ensure().load(read(spark, data_dir, "count_history"))
+    history.ensure().start_from(read(spark, data_dir, "count_history"))
     compact(history)
     return history.read()
 

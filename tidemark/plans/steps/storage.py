@@ -1,16 +1,12 @@
 """Reading, creating, appending to and replacing tables. Each plan returns what it reads back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.functions.names import TABLE_KEY
 from tidemark.operators import registry
-from tidemark.operators.series import up_to
-from tidemark.operators.volume import feed_history
 from tidemark.plans.warehouse import RUN_DAY, YESTERDAY, open_warehouse, read
 from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, PROFILE_HISTORY_SCHEMA, MetricHistory
 from tidemark.sources.literals import literal_rows
-from tidemark.sources.tables import PartitionedTable, replace_table
+from tidemark.sources.tables import replace_table
 from tidemark.sources.workspace import new_database, new_folder
 
 _ARRIVAL_COLUMNS = (
@@ -59,35 +55,24 @@ ENSURE_TABLE_SQL = "SELECT * FROM profile_history"
 
 
 def overwrite_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of counted tables, stored yesterday and replaced today, old partition included."""
-    schema = "schema_name string, table_name string, last_updated date"
-    table = PartitionedTable(spark, f"{new_database(spark)}.counted", schema, ["last_updated"])
-    history = read(spark, data_dir, "count_history")
-    for day in (YESTERDAY, RUN_DAY):
-        counted = up_to(history, day).select(TABLE_KEY).distinct()
-        table.ensure().replace(counted.withColumn("last_updated", F.lit(day)))
-    return table.read()
-
-
-OVERWRITE_PARTITIONED_SQL = f"""
-SELECT DISTINCT schema_name, table_name, DATE '{RUN_DAY}' AS last_updated
-FROM count_history WHERE count_date <= DATE '{RUN_DAY}'
-"""
+    """A stored history after all its partitions were replaced from the warehouse's copy."""
+    history = _stored_profiles(spark, data_dir)
+    history.replace(read(spark, data_dir, "profile_history"))
+    return history.read()
+
+
+OVERWRITE_PARTITIONED_SQL = "SELECT * FROM profile_history"
 
 
 def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's daily counts, appended to a history that is partitioned by month."""
-    history = MetricHistory(spark, f"{new_database(spark)}.features", COUNT_HISTORY_SCHEMA)
-    counts = feed_history(read(spark, data_dir, "feature_usage"), "features", "feature", "event_ts")
-    history.ensure().record(counts.withColumn("condition_date", F.col("count_date")))
+    """The counts appended to a new history, each under the month of its day."""
+    history = MetricHistory(spark, f"{new_database(spark)}.counts", COUNT_HISTORY_SCHEMA)
+    history.ensure().record(read(spark, data_dir, "count_history"))
     return history.read()
 
 
 APPEND_PARTITIONED_SQL = """
-SELECT 'features' AS schema_name, feature AS table_name, count(*) AS record_count,
-       day AS count_date, day AS condition_date, strftime(day, '%Y-%m') AS month
-FROM (SELECT feature, event_ts::DATE AS day FROM feature_usage)
-WHERE feature IS NOT NULL AND day IS NOT NULL GROUP BY feature, day
+SELECT * REPLACE (strftime(count_date, '%Y-%m') AS month) FROM count_history
 """
 
 

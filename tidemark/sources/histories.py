@@ -29,8 +29,14 @@ class MetricHistory(PartitionedTable):
     def __init__(self, spark: SparkSession, name: str, schema: str) -> None:
         super().__init__(spark, name, schema, partition_by=["month"])
 
+    def start_from(self, earlier: DataFrame) -> None:
+        """Take over an earlier history. Days already stored are skipped, so reruns are safe."""
+        if self.partitions():
+            earlier = earlier.join(self.read().select(DAY_KEY).distinct(), DAY_KEY, "anti")
+        self.load(earlier)
+
     def load(self, rows: DataFrame) -> None:
-        """Take over the rows of an earlier history, unchanged.
+        """Append history rows exactly as they are, repeats and month included.
 
         If any is filed under the wrong month, reads stop pruning by month until the next
         ``replace_all``, so that a recorded day is never overlooked.

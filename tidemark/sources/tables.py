@@ -22,6 +22,8 @@ _PENDING_REWRITE = "tidemark.pending_rewrite"
 # Up to this many keys of an upsert are broadcast, so that the stored rows need not be shuffled.
 _MOST_KEYS_TO_BROADCAST = 200_000
 
+_LANES = 16
+
 
 class TableStatistics(NamedTuple):
     """What the catalog knows of a table's size; None where it has not been measured."""
@@ -205,15 +207,23 @@ class PartitionedTable:
         return {tuple(values): size for *values, size in sizes.collect()}
 
     def _insert(self, destination: str, rows: DataFrame, clustered: bool = False) -> None:
-        # Rebalancing joins small partitions into few files and splits a hot one over many tasks.
         rows.sparkSession.sql(
             f"INSERT {destination} BY NAME SELECT * FROM {{rows}}",
             args={"table": self.name},
-            rows=rows if clustered else rows.hint("rebalance", *self.partition_by),
+            rows=rows if clustered else self._rebalanced(rows),
         )
         # A stream writes from a copy of the session, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.name)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather small partitions into few files, and keep a crowded one spread over many tasks.
+
+        Rows from different tasks travel in different lanes. Spark merges neighbouring lanes that
+        are small and splits those that are still too large.
+        """
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        return in_lanes.hint("rebalance", *self.partition_by, "_lane").drop("_lane")
+
     def _describe(self) -> dict:
         return json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON").first()[0])
 
