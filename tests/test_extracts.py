@@ -182,6 +182,24 @@ def test_a_stopped_merge_can_be_repeated_and_a_finished_one_writes_nothing(spark
     assert (current.read().inputFiles(), current.withdrawn.read().inputFiles()) == files
 
 
+def test_versions_loaded_together_are_ranked_by_day_sales_quantity_and_region(spark, database):
+    # For each sale the winning version, then one that is ahead only in what ranks lower.
+    contests = [
+        [(DAY, "a", 1.0, 1.0), (day(-1), "z", 9.0, 9.0)],
+        [(DAY, "a", -1.0, 1.0), (DAY, "z", None, 9.0)],
+        [(DAY, "a", 1.0, 2.0), (DAY, "z", 1.0, 1.0)],
+        [(DAY, "a", None, None), (DAY, "Z", None, None)],
+    ]
+    rows = [
+        (sale_id, str(sold), *values, moment(0))
+        for sale_id, versions in enumerate(contests)
+        for sold, *values in versions
+    ]
+    current = CurrentSales(spark, f"{database}.current")
+    current.merge(literal_rows(spark, rows, SALES_SCHEMA), DayRange.lookback(DAY))
+    assert_rows(current.read().drop("sale_id", "loaded_at"), [winner for winner, _ in contests])
+
+
 def test_sales_enter_and_leave_as_the_range_moves(spark, database):
     current = CurrentSales(spark, f"{database}.current")
     current.merge(sales(spark, (1, -2, 0), (2, 1, 0)), DayRange.lookback(DAY, 2))
