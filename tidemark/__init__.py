@@ -1 +1,31 @@
-"""Table-volume monitoring and lookback extracts on Apache Spark."""
+"""Table-volume monitoring and lookback extracts on Apache Spark.
+
+The names here cover the daily jobs. Further reports are in ``operators``, ``models`` and
+``streaming``, and ``plans`` shows each of them at work.
+"""
+
+from tidemark.functions import rules
+from tidemark.functions.dates import DayRange
+from tidemark.jobs.daily_counts import DailyCountMonitor
+from tidemark.jobs.extracts import run_extract
+from tidemark.jobs.incremental import CurrentSales, roll_forward
+from tidemark.jobs.rule_profiles import RuleMonitor
+from tidemark.operators.registry import registry_from_rows
+from tidemark.operators.volume import Baseline, comparison_series, volume_report
+from tidemark.sources.readers import CatalogSources, ParquetFolder
+
+__all__ = [
+    "Baseline",
+    "CatalogSources",
+    "CurrentSales",
+    "DailyCountMonitor",
+    "DayRange",
+    "ParquetFolder",
+    "RuleMonitor",
+    "comparison_series",
+    "registry_from_rows",
+    "roll_forward",
+    "rules",
+    "run_extract",
+    "volume_report",
+]

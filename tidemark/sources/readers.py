@@ -68,7 +68,7 @@ class ParquetFolder:
             raise
 
     def attach(self, table_name: str, database: str) -> str:
-        """Enter the table in the catalog without copying it, and return its name there."""
-        name = f"{database}.{table_name}"
-        self.spark.catalog.createTable(name, path=self.path(table_name), source="parquet")
+        """Give the table a name in the catalog, as a view that neither copies nor can change it."""
+        name, files = f"{database}.{table_name}", quoted(self.path(table_name))
+        self.spark.sql(f"CREATE VIEW IDENTIFIER(?) AS SELECT * FROM parquet.{files}", args=[name])
         return name
