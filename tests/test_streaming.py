@@ -1,9 +1,10 @@
 """Streams that are fed late and repeated rows, stopped, and resumed from their checkpoints."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from tests.support import DAY, SALES_SCHEMA, assert_rows, day, lose_partitions, moment, stopping_at
-from tidemark.functions.dates import DayRange
 from tidemark.operators.registry import Entry
 from tidemark.sources.feeds import file_stream, replay
 from tidemark.sources.literals import literal_rows
@@ -129,8 +130,7 @@ def test_a_batch_that_is_run_again_is_not_appended_twice(spark, tmp_path):
 
     def catch_up(*dates):
         feed.deliver(*((1, text, None, None, None, moment(0)) for text in dates))
-        days = DayRange.lookback(DAY)
-        append_extract(feed.stream(), days, target, feed.checkpoint).awaitTermination()
+        append_extract(feed.stream(), target, feed.checkpoint, run_day=DAY).awaitTermination()
 
     catch_up(str(DAY), str(DAY), "n/a", str(day(1)))
     # As if the process had been lost between writing the batch and noting it in the checkpoint.
@@ -140,6 +140,20 @@ def test_a_batch_that_is_run_again_is_not_appended_twice(spark, tmp_path):
     assert_rows(spark.read.parquet(target).select("event_date"), [(DAY,), (DAY,), (day(-180),)])
 
 
+def test_without_a_run_day_the_streamed_extract_follows_the_clock(spark, tmp_path):
+    feed, target = Feed(spark, tmp_path, SALES_SCHEMA), str(tmp_path / "target")
+    today = datetime.now(UTC).date()
+
+    def saved_after(*ages):
+        sales = ((age, str(today - timedelta(age)), None, None, None, moment(0)) for age in ages)
+        feed.deliver(*sales)
+        append_extract(feed.stream(), target, feed.checkpoint, days_lookback=10).awaitTermination()
+        return spark.read.parquet(target).select("sale_id")
+
+    assert_rows(saved_after(-5, 20), [])
+    assert_rows(saved_after(0, 5), [(0,), (5,)])
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     path, batches = str(tmp_path / "table"), []

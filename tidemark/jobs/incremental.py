@@ -93,11 +93,13 @@ class CurrentSales:
         """
         fits = F.col(DATE_COLUMN).isNotNull() & days.contains(F.col(DATE_COLUMN))
         kept, withdrawn = self.read(), self.withdrawn.read().drop("month")
-        arrived = with_day(batch, DATE_COLUMN, DATE_COLUMN).select(kept.columns)
         # As the range moves, sales dated ahead come into it and the oldest ones leave it.
-        candidates = _newest_versions(arrived.unionByName(withdrawn.where(fits)))
-        expired = kept.where(~fits)
-        changes = materialize(_newer_than(candidates, kept.unionByName(withdrawn.where(~fits))))
+        due, expired = withdrawn.where(fits), kept.where(~fits)
+        arrived = with_day(batch, DATE_COLUMN, DATE_COLUMN).select(kept.columns)
+        # No version loaded before all of these can outdo one. Usually that is every stored version.
+        earliest = batch[["loaded_at"]].union(due[["loaded_at"]]).agg(F.min("loaded_at")).scalar()
+        rivals = kept.unionByName(withdrawn.where(~fits)).where(F.col("loaded_at") >= earliest)
+        changes = materialize(_newer_than(_newest_versions(arrived.unionByName(due)), rivals))
 
         # A repeat finds the batch again but not what has left the target, hence this order.
         self._remember(expired)

@@ -17,19 +17,16 @@ KEYED_SALES_COLUMNS = ("sale_id", *SALES_COLUMNS)
 FATES = ("missing", "unreadable", "too_old", "future", "kept")
 
 
-def recent_rows(
-    source: DataFrame, days: DayRange, processing_time: Column, date_column: str = DATE_COLUMN
+def stamped(
+    rows: DataFrame, processing_time: Column, date_column: str, columns: Sequence[str]
 ) -> DataFrame:
-    """The rows dated within ``days``, unchanged, plus ``processing_time`` and ``month_partition``.
-
-    The date may be a date, a timestamp or ISO text; rows where it is null or unreadable are left
-    out. Nothing is shuffled, and the source may be a stream.
-    """
-    return (
-        with_day(source, date_column, "_day", within=days)
-        .withColumns({"processing_time": processing_time, "month_partition": month_start("_day")})
-        .drop("_day")
-    )
+    """``columns``, followed by ``processing_time`` and each row's ``month_partition``."""
+    stamps = {
+        "processing_time": processing_time,
+        "month_partition": month_start(day_of(rows, date_column)),
+    }
+    kept = (column_named(name) for name in columns if name not in stamps)
+    return rows.withColumns(stamps).select(*kept, *stamps)
 
 
 def extract(
@@ -39,10 +36,21 @@ def extract(
     date_column: str = DATE_COLUMN,
     columns: Sequence[str] = SALES_COLUMNS,
 ) -> DataFrame:
-    """``recent_rows`` cut down to ``columns``, with the date column turned into a calendar day."""
-    dated = with_day(source, date_column, date_column, within=days)
-    recent = recent_rows(dated, days, processing_time, date_column)
-    return recent.select(*map(column_named, columns), "processing_time", "month_partition")
+    """The rows dated within ``days``, stamped, with the date column turned into a calendar day.
+
+    The date may be a date, a timestamp or ISO text; rows where it is null or unreadable are left
+    out. Nothing is shuffled.
+    """
+    recent = with_day(source, date_column, date_column, within=days)
+    return stamped(recent, processing_time, date_column, columns)
+
+
+def recent_rows(
+    source: DataFrame, days: DayRange, processing_time: Column, date_column: str = DATE_COLUMN
+) -> DataFrame:
+    """Like ``extract``, but every source column is kept exactly as it is."""
+    recent = with_day(source, date_column, "_day", within=days)
+    return stamped(recent, processing_time, "_day", source.columns)
 
 
 def date_range_stats(rows: DataFrame, date_column: str = DATE_COLUMN) -> DataFrame:

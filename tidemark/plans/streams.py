@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.registry import Entry
 from tidemark.plans.sql_parts import ACTIVITY, DATED_SALES, IN_LOOKBACK, percent_sql, trend_sql
-from tidemark.plans.warehouse import ACTIVITY_MEASURES, LOOKBACK, open_warehouse, standard_rules
+from tidemark.plans.warehouse import ACTIVITY_MEASURES, RUN_DAY, open_warehouse, standard_rules
 from tidemark.sources.feeds import replay
 from tidemark.sources.workspace import new_database, new_folder
 from tidemark.streaming import daily
@@ -114,8 +114,8 @@ def stream_lookback_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales extract as a stream that appends each row in range exactly once."""
     schema = "sale_id bigint, event_date string, region string, sales double, quantity double"
     sales = _stream(spark, data_dir, "regional_sales", schema)
-    target = new_folder(spark, "extract")
-    append_extract(sales, LOOKBACK, target, new_folder(spark, "checkpoint")).awaitTermination()
+    target, checkpoint = new_folder(spark, "extract"), new_folder(spark, "checkpoint")
+    append_extract(sales, target, checkpoint, run_day=RUN_DAY).awaitTermination()
     return spark.read.parquet(target)
 
 

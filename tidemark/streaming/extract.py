@@ -1,29 +1,37 @@
 """The lookback extract as a stream."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.dates import DayRange, utc_now
-from tidemark.operators.lookback import DATE_COLUMN, KEYED_SALES_COLUMNS, extract
+from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, utc_now, with_day
+from tidemark.functions.names import column_named
+from tidemark.operators.lookback import DATE_COLUMN, KEYED_SALES_COLUMNS, stamped
 from tidemark.streaming.runtime import start
 
 
 def append_extract(
     source: DataFrame,
-    days: DayRange,
     path: str,
     checkpoint: str,
     interval: str | None = None,
     *,
+    run_day: date | None = None,
+    days_lookback: int = DEFAULT_LOOKBACK_DAYS,
     date_column: str = DATE_COLUMN,
     columns: Sequence[str] = KEYED_SALES_COLUMNS,
 ) -> StreamingQuery:
-    """Append every arriving row dated within ``days`` to the Parquet folder ``path``, exactly once.
+    """Append every arriving row within the lookback to the Parquet folder ``path``, exactly once.
 
-    The file sink logs the files of each finished batch, and Spark reads only those.
+    The lookback ends on ``run_day`` or, without one, on the UTC day of each batch. The file sink
+    logs the files of each finished batch, and Spark reads only those.
     """
-    rows = extract(source, days, utc_now(), date_column, columns)
+    today = utc_now().cast("date") if run_day is None else F.lit(run_day)
+    is_recent = column_named(date_column).between(F.date_sub(today, days_lookback), today)
+    recent = with_day(source, date_column, date_column).where(is_recent)
+    rows = stamped(recent, utc_now(), date_column, columns)
     writer = rows.writeStream.format("parquet").option("path", path)
     return start(source.sparkSession, writer, checkpoint, interval)
