@@ -59,6 +59,15 @@ def test_an_upsert_touches_only_changed_partitions(table, rows, monkeypatch, bro
     assert files_of(table, "z") == untouched != set()
 
 
+def test_rows_without_a_partition_value_are_kept_and_changed_like_any_other(table, rows):
+    table.replace(rows((1, "a", None), (2, "b", None)))
+    table.rewrite(table.read(), table.partitions())
+    table.upsert(rows((1, "moved", "x")), ["id"])
+    assert_rows(table.read(), [(1, "moved", "x"), (2, "b", None)])
+    table.upsert(rows((2, "moved", "x")), ["id"])
+    assert table.partitions() == [("x",)]
+
+
 def test_a_rewrite_leaves_no_staging_table(spark, database, table):
     table.rewrite(table.read().distinct(), table.partitions())
     assert [found.name for found in spark.catalog.listTables(database)] == ["t"]

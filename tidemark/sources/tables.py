@@ -17,6 +17,9 @@ from tidemark.functions.names import quoted
 
 logger = logging.getLogger(__name__)
 
+# The values of the partition columns, as text.
+Partition = tuple[str | None, ...]
+
 _PENDING_REWRITE = "tidemark.pending_rewrite"
 
 # Up to this many keys of an upsert are broadcast, so that the stored rows need not be shuffled.
@@ -103,7 +106,7 @@ class PartitionedTable:
         """Replace only the partitions that ``rows`` fall in."""
         self._insert("OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode 'dynamic')", rows)
 
-    def rewrite(self, rows: DataFrame, vacated: Iterable[tuple[str, ...]] = ()) -> None:
+    def rewrite(self, rows: DataFrame, vacated: Iterable[Partition] = ()) -> None:
         """Replace partitions with rows derived from them, losing nothing if stopped partway.
 
         Spark removes a partition before it moves the new files in. The rows are therefore saved
@@ -127,8 +130,9 @@ class PartitionedTable:
         (partition,) = self.partition_by
         stored = self.read()
 
-        def stored_in(partitions: set[tuple[str, ...]]) -> DataFrame:
-            return stored.where(F.col(partition).isin([value for (value,) in partitions]))
+        def stored_in(partitions: set[Partition]) -> DataFrame:
+            column, values = F.col(partition), [value for (value,) in partitions]
+            return stored.where(column.isin(values) | (column.isNull() & (None in values)))
 
         keys = rows[key] if deletions is None else rows[key].union(deletions[key])
         sizes = self._rows_per_partition(rows)
@@ -143,14 +147,14 @@ class PartitionedTable:
         elif receiving:
             self.append(rows)
 
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The values of every partition, as text. This reads the catalog, not the rows."""
+    def partitions(self) -> list[Partition]:
+        """Every partition. This reads the catalog, not the rows."""
         return [
-            tuple(unquote(level.partition("=")[2]) for level in row.partition.split("/"))
+            tuple(map(_partition_value, row.partition.split("/")))
             for row in self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
         ]
 
-    def drop_partitions(self, partitions: Iterable[Sequence[str]]) -> None:
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Remove whole partitions without touching any other row."""
         spec = ", ".join(f"{quoted(name)} = :p{i}" for i, name in enumerate(self.partition_by))
         for values in partitions:
@@ -202,7 +206,7 @@ class PartitionedTable:
         if self.get_property(_PENDING_REWRITE):
             raise RuntimeError(f"A rewrite of {self.name} was stopped; call ensure() to finish it")
 
-    def _rows_per_partition(self, rows: DataFrame) -> dict[tuple[str, ...], int]:
+    def _rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         sizes = rows.groupBy([F.col(name).cast("string") for name in self.partition_by]).count()
         return {tuple(values): size for *values, size in sizes.collect()}
 
@@ -231,6 +235,11 @@ class PartitionedTable:
         return self.spark.sql(statement, args={"table": self.name, **args})
 
 
+def _partition_value(folder: str) -> str | None:
+    value = unquote(folder.partition("=")[2])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def _staging_name(table: str) -> str:
     return f"{table}_staged_{uuid.uuid4().hex[:12]}"
 
