@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows, query, sample_dir
 from tidemark.cli import main
-from tidemark.plans import extracts
+from tidemark.plans import extracts, histories, volume
 from tidemark.plans.index import PLANS
 from tidemark.plans.warehouse import open_warehouse
 
@@ -38,6 +38,20 @@ def test_counting_recounting_compacting_and_reporting(spark, database, folder, t
     assert "|feature_usage|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [("status", volume.VOLUME_STATUS_REPORT_SQL), ("gaps", histories.HISTORY_GAPS_SQL)],
+    ids=["status", "gaps"],
+)
+def test_a_report_is_saved_to_a_new_folder_only(spark, database, folder, tmp_path, kind, statement):
+    history = open_warehouse(spark, folder).attach("count_history", database)
+    arguments = ["report", history, "2024-02-29", "--kind", kind, "--output", str(tmp_path / "out")]
+    main(arguments)
+    assert_rows(spark.read.parquet(arguments[-1]), query(folder, statement))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(arguments)
+
+
 def test_profiling(spark, database, folder, tmp_path):
     rules = settings_file(tmp_path, {"crm.parties": "age >= 18"})
     main(["profile", rules, "--database", database, "--folder", folder, *RUN_TIME])

@@ -16,9 +16,10 @@ from tidemark.jobs.extracts import SUMMARY_SCHEMA, run_extract
 from tidemark.jobs.incremental import CurrentSales, roll_forward
 from tidemark.jobs.rule_profiles import RuleMonitor
 from tidemark.jobs.upkeep import compact
+from tidemark.operators import baselines, capacity, history_checks, volume
 from tidemark.operators.lookback import DATE_COLUMN, SALES_COLUMNS, date_range_stats
 from tidemark.operators.registry import registry_from_rows
-from tidemark.operators.volume import Baseline, volume_report
+from tidemark.operators.volume import Baseline
 from tidemark.plans.index import PLANS
 from tidemark.sources.histories import MetricHistory
 from tidemark.sources.literals import literal_rows
@@ -29,9 +30,21 @@ logger = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, Namespace], DataFrame]
 
+# Reports other than the volume report that need only a history and a day.
+_REPORTS: dict[str, Callable[[DataFrame, date], DataFrame]] = {
+    "status": volume.status_report,
+    "calendar": volume.calendar_report,
+    "pass-rates": volume.ratio_report,
+    "gaps": history_checks.gaps,
+    "problems": history_checks.problems,
+    "growth": capacity.growth_forecast,
+    "normal-volume": baselines.clipped_baseline,
+    "level-shifts": baselines.level_shifts,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session if there is one, and print the head of its result."""
+    """Run one command, in the active session if there is one, and print or save its result."""
     options = _parser().parse_args(arguments)
     if options.command == "plans":
         for name, plan in PLANS.items():
@@ -46,7 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel(options.spark_log_level)
     if options.job is not _plan and spark.conf.get("spark.sql.catalogImplementation") != "hive":
         logger.warning("Without a metastore no later run will know these tables; see --hive")
-    options.job(spark, options).show(options.rows, truncate=False)
+    result = options.job(spark, options)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _count(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -82,9 +99,13 @@ def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show the volume report of any day of either history."""
+    """Report on a stored history as of any day."""
     history = spark.table(options.history)
-    return volume_report(history, options.day, options.baseline).orderBy(TABLE_KEY)
+    if options.kind == "volume":
+        report = volume.volume_report(history, options.day, options.baseline)
+    else:
+        report = _REPORTS[options.kind](history, options.day)
+    return report.orderBy(TABLE_KEY)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -158,6 +179,7 @@ def _parser() -> ArgumentParser:
     def command(name: str, job: Job, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
         sub.add_argument("--rows", type=int, default=100, help="rows to print")
+        sub.add_argument("--output", help="save the whole result as Parquet in this new folder")
         sub.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
         sub.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs")
         sub.set_defaults(job=job)
@@ -174,6 +196,7 @@ def _parser() -> ArgumentParser:
     report = command("report", _report, reporting)
     report.add_argument("history", help="history table")
     report.add_argument("day", type=date.fromisoformat, help="day to report on")
+    report.add_argument("--kind", choices=["volume", *_REPORTS], default="volume")
     extract = command("extract", _extract, lookback)
     extract.add_argument("--path", help="make the target an external table below this folder")
     extract.add_argument("--date-column", default=DATE_COLUMN, help="column that dates a row")

@@ -114,13 +114,12 @@ def report_head(
 ) -> DataFrame:
     """The first ``rows`` rows of the volume report in schema and table order, numbered from 1.
 
-    The tables are chosen first, so only their histories are shuffled and only their rows numbered.
+    The tables are chosen first, so only their histories are shuffled.
     """
     recorded = history.where(F.col("count_date") == day).select(TABLE_KEY).distinct()
     listed = F.broadcast(recorded.orderBy(TABLE_KEY).limit(rows))
     report = volume_report(history.join(listed, TABLE_KEY, "semi"), day, baseline)
-    position = F.row_number().over(Window.orderBy(*TABLE_KEY)).cast("long")
-    return report.orderBy(TABLE_KEY).limit(rows).select(position.alias("position"), "*")
+    return with_position(report, *TABLE_KEY)
 
 
 def worst_first(report: DataFrame) -> DataFrame:

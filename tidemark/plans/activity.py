@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.rules import passes
 from tidemark.operators import activity, sketches
 from tidemark.plans.sql_parts import ACTIVITY
 from tidemark.plans.warehouse import ACTIVITY_MEASURES, open_warehouse, read, standard_rules
@@ -106,9 +105,9 @@ def rule_passing_party_activity(spark: SparkSession, data_dir: str) -> DataFrame
     """How many of each day's parties are of age, verified, hold an active account, or all three."""
     table, rules = open_warehouse(spark, data_dir).read, standard_rules()
     segments = {
-        "in_age_range": table("parties").where(passes(rules["crm.parties"])),
-        "verified": table("identity_checks").where(passes(rules["ops.identity_checks"])),
-        "with_active_account": table("accounts").where(passes(rules["crm.accounts"])),
+        "in_age_range": table("parties").where(rules["crm.parties"].condition),
+        "verified": table("identity_checks").where(rules["ops.identity_checks"].condition),
+        "with_active_account": table("accounts").where(rules["crm.accounts"].condition),
     }
     return activity.segment_activity(table("feature_usage"), "event_ts", segments)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import parse_table_name
-from tidemark.functions.rules import Rule, passes
+from tidemark.functions.rules import Rule
 from tidemark.jobs.rule_profiles import quarantine_failures
 from tidemark.operators import audits, profiles, sketches
 from tidemark.operators.frames import tagged, union_all
@@ -55,8 +55,8 @@ def rule_with_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rates of rules that look a row up in another table."""
     table, rules = open_warehouse(spark, data_dir).read, standard_rules()
     parties = table("parties")
-    active_accounts = table("accounts").where(passes(rules["crm.accounts"]))
-    passed_checks = table("identity_checks").where(passes(rules["ops.identity_checks"]))
+    active_accounts = table("accounts").where(rules["crm.accounts"].condition)
+    passed_checks = table("identity_checks").where(rules["ops.identity_checks"].condition)
     lookups = {
         "payment_account_active": (table("payments"), "account_id", active_accounts),
         "usage_party_known": (table("feature_usage"), "party_id", parties),
