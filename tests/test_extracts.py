@@ -71,6 +71,7 @@ def test_a_failed_run_is_reported_and_leaves_the_earlier_extract(spark, source,
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         extracts.run_extract(spark, f"{source}_broken", target, moment(0), path=path)
     assert spark.table(target).count() == 3
+    assert not external or spark.read.parquet(path).count() == 3
 
 
 def test_undated_rows_are_quarantined_unchanged(spark, database):
@@ -138,6 +139,15 @@ def test_a_later_run_makes_up_for_one_that_never_finished(roll):
     assert_rows(stamps(roll(2, days=4)), [(1, 2), (2, 0), (2, 0), (3, 2), (4, 2), (5, 2)])
 
 
+def test_rows_that_land_after_the_run_they_are_stamped_before_are_added(spark, database):
+    first = [(1, -1, -1), (2, 0, 0)]
+    roll_forward(sales(spark, *first), f"{database}.recent", moment(0))
+    later = sales(spark, *first, (1, -1, -1), (3, -1, -1), (4, -5, -1))
+    for _ in range(2):
+        rolled = roll_forward(later, f"{database}.recent", moment(1))
+        assert_rows(stamps(rolled), [(1, 0), (2, 0), (1, 1), (3, 1), (4, 1)])
+
+
 def test_an_extract_cannot_roll_backward(roll):
     roll(1)
     with pytest.raises(ValueError, match="already been advanced"):
@@ -165,7 +175,8 @@ def test_merging_gives_the_newest_versions_in_whatever_order_they_come(spark, da
     [
         {"method": "replace_partitions", "damage": lose_partitions},
         {"method": "drop_partitions"},
-        {"method": "append", "call": 2},
+        {"method": "append"},
+        {"method": "delete"},
     ],
 )
 def test_a_stopped_merge_can_be_repeated_and_a_finished_one_writes_nothing(spark, database, stop):
@@ -206,3 +217,13 @@ def test_sales_enter_and_leave_as_the_range_moves(spark, database):
     current.merge(sales(spark), DayRange.lookback(day(1), 2))
     current.merge(sales(spark, (1, 0, -5)), DayRange.lookback(day(1), 2))
     assert_rows(current.read()["sale_id", "event_date"], [(2, day(1))])
+
+
+def test_a_withdrawn_sale_is_stored_once_and_can_be_forgotten(spark, database):
+    current, days = CurrentSales(spark, f"{database}.current"), DayRange.lookback(DAY, 2)
+    current.merge(sales(spark, (1, None, -9), (2, -9, -9), (3, 5, -9), (4, None, 0)), days)
+    current.merge(sales(spark, (1, -9, -8), (2, 0, -8)), days)
+    withdrawn = current.withdrawn.read()["sale_id", "event_date"]
+    assert_rows(withdrawn, [(1, day(-9)), (3, day(5)), (4, None)])
+    current.forget(moment(-1), days)
+    assert_rows(current.withdrawn.read().select("sale_id"), [(3,), (4,)])

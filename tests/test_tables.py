@@ -125,13 +125,28 @@ def test_the_catalog_keeps_up_with_each_batch(spark, data_dir):
     assert all(a.size_bytes <= b.size_bytes for a, b in zip(progress[::2], progress[1::2]))
 
 
-def test_replacing_an_external_table_deletes_nothing_below_its_path(spark, database, tmp_path):
-    (tmp_path / "notes.txt").write_text("not part of the table")
-    earlier = replace_table(spark.range(3), f"{database}.t", str(tmp_path)).inputFiles()
-    assert_rows(replace_table(spark.range(1), f"{database}.t", str(tmp_path)), [(0,)])
+def test_an_external_table_is_replaced_in_its_own_folder(spark, database, tmp_path):
+    for rows in (spark.range(9), spark.range(0), spark.range(5), spark.sql("SELECT 'new' shape")):
+        assert_rows(replace_table(rows, f"{database}.t", str(tmp_path)), rows.collect())
+        assert_rows(spark.read.parquet(str(tmp_path)), rows.collect())
     assert spark.catalog.getTable(f"{database}.t").tableType == "EXTERNAL"
-    assert spark.read.parquet(*earlier).count() == 3
-    assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("name", ["notes.txt", ".keep", f"part-00000-{'0' * 36}-c000.parquet"])
+def test_a_folder_with_a_foreign_file_is_refused_untouched(spark, database, tmp_path, name):
+    replace_table(spark.range(3), f"{database}.t", str(tmp_path))
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), f"{database}.other", str(tmp_path))
+    (tmp_path / name).write_text("not part of the table")
+    before = set(tmp_path.iterdir())
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), f"{database}.t", str(tmp_path))
+    assert set(tmp_path.iterdir()) == before
+
+
+def test_a_stored_table_gains_the_columns_that_its_schema_has_gained(spark, table):
+    wider = PartitionedTable(spark, table.name, f"{SCHEMA}, note string", ["part"]).ensure()
+    assert_rows(wider.read()["id", "note"], [(row[0], None) for row in STORED])
 
 
 def test_names_cannot_reach_beyond_the_folder_or_into_sql(spark, database, tmp_path):

@@ -7,12 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, timestamp_literal
+from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, timestamp_literal, with_day
 from tidemark.functions.names import storage_name
 from tidemark.operators import lookback
 from tidemark.operators.frames import stacked
 from tidemark.operators.registry import KEY_SCHEMA, Entry, usable_entries
 from tidemark.parallel import map_concurrently
+from tidemark.sources.files import locations_read_by
 from tidemark.sources.readers import Sources
 from tidemark.sources.tables import replace_table
 from tidemark.sources.workspace import materialize
@@ -43,7 +44,7 @@ def run_extract(
 ) -> ExtractSummary:
     """Replace the table ``target`` with the recent rows of the table ``source``.
 
-    With ``path`` the target is an external table below that folder, and otherwise a managed one.
+    With ``path`` the target is an external table in that folder, and otherwise a managed one.
     The summary describes what was saved. Failures are raised to the caller.
     """
     rows = spark.table(source)
@@ -56,6 +57,29 @@ def run_extract(
     return summary
 
 
+def publish_extract(
+    source: DataFrame,
+    date_column: str,
+    target: str,
+    folder: str,
+    run_day: date,
+    days_lookback: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Publish the recent rows, unchanged, in a folder that outside readers open as plain Parquet.
+
+    Returns what those readers see, after checking that the table ``target`` has as many rows. A
+    source that fails leaves the earlier rows, and a folder with foreign files is refused; see
+    ``replace_table``.
+    """
+    _refuse_source_as_target(source, target)
+    recent = with_day(source, date_column, "_day", DayRange.lookback(run_day, days_lookback))
+    by_name = replace_table(recent.drop("_day"), target, folder)
+    by_path = source.sparkSession.read.parquet(folder)
+    if by_name.count() != by_path.count():
+        raise RuntimeError(f"{target} and {folder} hold different numbers of rows")
+    return by_path
+
+
 def run_audited_extract(
     sales: DataFrame,
     target: str,
@@ -113,6 +137,7 @@ def _refuse_source_as_target(source: DataFrame, target: str) -> None:
     spark = source.sparkSession
     if not spark.catalog.tableExists(target):
         return
-    existing = spark.table(target)
-    if existing.sameSemantics(source) or set(existing.inputFiles()) & set(source.inputFiles()):
+    existing, read = spark.table(target), [f"{root}/" for root in locations_read_by(source)]
+    replaced = tuple(f"{root}/" for root in locations_read_by(existing))
+    if existing.sameSemantics(source) or any(root.startswith(replaced) for root in read):
         raise ValueError(f"The target {target} is the source of the extract")

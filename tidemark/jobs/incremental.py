@@ -1,24 +1,23 @@
 """Lookback extracts that are kept current without being rebuilt."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DEFAULT_LOOKBACK_DAYS, DayRange, timestamp_literal, with_day
 from tidemark.functions.names import column_named
-from tidemark.operators.frames import tagged
+from tidemark.operators.frames import tagged, union_all
 from tidemark.operators.lookback import DATE_COLUMN, KEYED_SALES_COLUMNS, extract
-from tidemark.sources.histories import with_month
-from tidemark.sources.tables import PartitionedTable, schema_of
+from tidemark.sources.tables import PartitionedTable, schema_of, with_bucket
 from tidemark.sources.workspace import materialize
 
 _LAST_RUN = "tidemark.last_run"
 
 _SALE_SCHEMA = """
     sale_id bigint, event_date date, region string, sales double, quantity double,
-    loaded_at timestamp_ntz, month string
+    loaded_at timestamp_ntz, bucket int
 """
 
 # Versions of a sale compare by these columns, in this order and with nulls lowest.
@@ -38,8 +37,11 @@ def roll_forward(
     """Bring ``target`` up to ``run_time`` and return it: drop expired days, add what has arrived.
 
     The target is partitioned by day and by the run that added the rows, so no stored row is ever
-    read or rewritten. A run counts once its number is noted on the table; partitions with a higher
-    number were left by a run that stopped, and are dropped before their rows are added again.
+    rewritten. A run counts once its number is noted on the table; partitions with a higher number
+    were left by a run that stopped, and are dropped before their rows are added again.
+
+    The source must only ever gain rows. Its arrival times are not trusted to say which are new, as
+    a file can land long after it was stamped.
     """
     days = DayRange.lookback(run_time.date(), days_lookback)
     arrival, now = column_named(arrival_column), timestamp_literal(run_time)
@@ -54,15 +56,22 @@ def roll_forward(
     partitions, first_day = set(table.partitions()), days.first.isoformat()
     valid = {(day, run) for day, run in partitions if day >= first_day and int(run) <= last_run}
     table.drop_partitions(sorted(partitions - valid))
-    if valid:
-        stored_days = DayRange(date.fromisoformat(min(valid)[0]), last_time.date())
-        is_new_day = ~stored_days.contains(column_named(date_column))
-        arrived = arrived.where((arrival > timestamp_literal(last_time)) | is_new_day)
-    table.append(tagged(extract(arrived, days, now, date_column, columns), run=last_run + 1))
+    lacking = _lacking(everything, table.read(), date_column) if valid else everything
+    table.append(tagged(lacking.withColumn("processing_time", now), run=last_run + 1))
     table.set_property(_LAST_RUN, {"number": last_run + 1, "time": run_time.isoformat()})
     return table.read().select(*map(column_named, everything.columns))
 
 
+def _lacking(wanted: DataFrame, stored: DataFrame, date_column: str) -> DataFrame:
+    """The wanted rows not yet stored, repeats included. Only days that have grown are compared."""
+    day, wanted = column_named(date_column), wanted.drop("processing_time")
+    stored = stored.select(*map(column_named, wanted.columns))
+    counts, held = (dict(rows.groupBy(day).count().collect()) for rows in (wanted, stored))
+    grown = day.isin([known for known in held if counts.get(known, 0) > held[known]])
+    new_days = wanted.where(day.isin(list(counts.keys() - held.keys())))
+    return new_days.union(wanted.where(grown).exceptAll(stored.where(grown)))
+
+
 def _last_run(table: PartitionedTable) -> tuple[int, datetime]:
     noted = table.get_property(_LAST_RUN)
     return (noted["number"], datetime.fromisoformat(noted["time"])) if noted else (0, datetime.min)
@@ -71,55 +80,65 @@ def _last_run(table: PartitionedTable) -> tuple[int, datetime]:
 class CurrentSales:
     """An extract that holds only the newest version of each sale.
 
-    A version that takes its sale out of the extract is remembered in ``<name>_withdrawn``.
-    Otherwise an older version that arrives in a later batch would bring the sale back.
+    A sale whose newest version is out of range has that one version in ``<name>_withdrawn``.
+    Otherwise an older version that arrives in a later batch would bring the sale back. Both tables
+    are spread over ``buckets`` partitions by sale, so a small batch touches little of either.
     """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        self.target = PartitionedTable(spark, name, _SALE_SCHEMA, ["month"])
-        self.withdrawn = PartitionedTable(spark, f"{name}_withdrawn", _SALE_SCHEMA, ["month"])
-        self.target.ensure()
+    def __init__(self, spark: SparkSession, name: str, buckets: int = 16) -> None:
+        self.target = PartitionedTable(spark, name, _SALE_SCHEMA, ["bucket"])
+        self.withdrawn = PartitionedTable(spark, f"{name}_withdrawn", _SALE_SCHEMA, ["bucket"])
+        self._buckets = self.target.ensure().bucket_count(buckets)
         self.withdrawn.ensure()
 
     def read(self) -> DataFrame:
         """The sales in the extract."""
-        return self.target.read().drop("month")
+        return self.target.read().drop("bucket")
 
     def merge(self, batch: DataFrame, days: DayRange) -> None:
         """Insert, update and delete sales, leaving those whose newest version falls on ``days``.
 
-        Only months that change are rewritten. The outcome does not depend on how rows are split
+        Only buckets that change are rewritten. The outcome does not depend on how rows are split
         into batches, so after a stop the same batch is simply merged again.
         """
         fits = F.col(DATE_COLUMN).isNotNull() & days.contains(F.col(DATE_COLUMN))
-        kept, withdrawn = self.read(), self.withdrawn.read().drop("month")
-        # As the range moves, sales dated ahead come into it and the oldest ones leave it.
-        due, expired = withdrawn.where(fits), kept.where(~fits)
-        arrived = with_day(batch, DATE_COLUMN, DATE_COLUMN).select(kept.columns)
-        # No version loaded before all of these can outdo one. Usually that is every stored version.
-        earliest = batch[["loaded_at"]].union(due[["loaded_at"]]).agg(F.min("loaded_at")).scalar()
-        rivals = kept.unionByName(withdrawn.where(~fits)).where(F.col("loaded_at") >= earliest)
-        changes = materialize(_newer_than(_newest_versions(arrived.unionByName(due)), rivals))
-
-        # A repeat finds the batch again but not what has left the target, hence this order.
-        self._remember(expired)
-        self.target.upsert(
-            with_month(changes.where(fits), DATE_COLUMN),
-            key=["sale_id"],
-            deletions=changes.where(~fits).unionByName(expired),
-        )
-        self._remember(changes.where(~fits))
+        changes = materialize(self._changes(batch, fits))
 
-    def _remember(self, versions: DataFrame) -> None:
-        self.withdrawn.append(with_month(versions, "loaded_at"))
+        def versions(condition: Column) -> DataFrame:
+            return changes.where(condition).select(self.target.read().columns)
 
+        # A sale leaves one table only after it has reached the other, hence this order.
+        key, was_kept = ["sale_id", "bucket"], F.col("kept").isNotNull()
+        self.withdrawn.upsert(versions(~fits & _differs_from("withdrawn")), key)
+        self.target.upsert(versions(fits & _differs_from("kept")), key, versions(~fits & was_kept))
+        self.withdrawn.delete(versions(fits & F.col("withdrawn").isNotNull()), key)
 
-def _newest_versions(sales: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*_VERSION)).alias("newest")
-    return sales.groupBy("sale_id").agg(newest).select("sale_id", "newest.*")
+    def forget(self, loaded_before: datetime, days: DayRange) -> None:
+        """Drop the withdrawn sales loaded before a time, unless they are yet to come into ``days``.
+
+        This bounds the side table, and is safe once no version that old can still arrive.
+        """
+        is_old = F.col("loaded_at") < timestamp_literal(loaded_before)
+        is_over = F.col(DATE_COLUMN).isNull() | (F.col(DATE_COLUMN) < days.first)
+        self.withdrawn.delete(self.withdrawn.read().where(is_old & is_over), ["sale_id", "bucket"])
+
+    def _changes(self, batch: DataFrame, fits: Column) -> DataFrame:
+        """The newest version of each sale in question, beside its two tables' stored ones."""
+        arrived = with_day(batch, DATE_COLUMN, DATE_COLUMN).to(self.read().schema)
+        # As the range moves, sales dated ahead come into it and the oldest ones leave it.
+        due, expired = self.withdrawn.read().where(fits), self.target.read().where(~fits)
+        offered = materialize(
+            union_all([with_bucket(arrived, ["sale_id"], self._buckets), due, expired])
+            .groupBy("sale_id", "bucket")
+            .agg(F.max(F.struct(*_VERSION)).alias("offered"))
+        )
+        compared = offered
+        for name, table in (("kept", self.target), ("withdrawn", self.withdrawn)):
+            stored = table.read_beside(offered).select("sale_id", F.struct(*_VERSION).alias(name))
+            compared = compared.join(stored, "sale_id", "left")
+        newest = compared.withColumn("newest", F.greatest("offered", "kept", "withdrawn"))
+        return newest.select("sale_id", "bucket", "newest.*", "kept", "withdrawn")
 
 
-def _newer_than(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    rivals = known.select(F.col("sale_id").alias("rival_id"), F.struct(*_VERSION).alias("rival"))
-    is_outdone = (F.col("sale_id") == F.col("rival_id")) & (F.struct(*_VERSION) <= F.col("rival"))
-    return candidates.join(rivals, is_outdone, "anti")
+def _differs_from(stored: str) -> Column:
+    return ~F.struct(*_VERSION).eqNullSafe(F.col(stored))

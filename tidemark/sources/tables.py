@@ -5,6 +5,7 @@ Plain Parquet has no transactions, so each table takes one writer at a time.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Self
@@ -12,8 +13,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.names import quoted
+from tidemark.sources.files import Folder
+from tidemark.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -21,12 +25,18 @@ logger = logging.getLogger(__name__)
 Partition = tuple[str | None, ...]
 
 _PENDING_REWRITE = "tidemark.pending_rewrite"
+_BUCKETS = "tidemark.buckets"
 
 # Up to this many keys of an upsert are broadcast, so that the stored rows need not be shuffled.
 _MOST_KEYS_TO_BROADCAST = 200_000
 
 _LANES = 16
 
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
+# The writes that this process has made for each external table and folder.
+_own_writes: dict[tuple[str, str], set[str]] = {}
+
 
 class TableStatistics(NamedTuple):
     """What the catalog knows of a table's size; None where it has not been measured."""
@@ -40,26 +50,52 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
 
 
+def with_bucket(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Add ``bucket``, a partition column that follows from the key and so never changes."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+
+
 def replace_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of an unpartitioned table, and return it as read back.
 
-    The earlier table is dropped only once the new rows are complete, so a failed run leaves it as
-    it was. Without ``path`` the table is managed and the catalog reclaims its old files. With one
-    it is external, in a new folder below ``path``, where nothing is ever deleted or overwritten.
+    The earlier rows go only once the new ones are complete, so a failure leaves them as they were.
+    Without ``path`` the table is managed, and the catalog reclaims its old files. With one it is
+    external, and that very folder then holds the rows as plain Parquet and nothing else.
+
+    Only files that this process wrote there itself are ever removed from the folder. If it holds
+    any others, even an earlier process's, ``FileExistsError`` is raised and nothing changes.
     """
     spark = rows.sparkSession
     _ensure_database_of(spark, name)
-    staged, writer = _staging_name(name), rows.write
-    if path is not None:
-        location = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
-        logger.info("Writing %s to %s", name, location)
-        writer = writer.option("path", location)
-    writer.saveAsTable(staged, format="parquet")
+    staged = _staging_name(name)
+    if path is None:
+        rows.write.saveAsTable(staged, format="parquet")
+    else:
+        folder = Folder(spark, path)
+        _replace_own_files(rows, folder, name)
+        spark.catalog.createTable(staged, folder.uri, "parquet", rows.schema)
     _drop_table(spark, name)
     spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", args=[staged, name])
     return spark.table(name)
 
 
+def _replace_own_files(rows: DataFrame, folder: Folder, table: str) -> None:
+    earlier = _own_writes.get((table, folder.uri), set())
+    if any(_write_of(file) not in earlier for file in folder.names()):
+        raise FileExistsError(f"{folder.uri} holds files that this run did not write for {table}")
+    rows.write.parquet(folder.uri, mode="append")
+    written = (file for file in folder.names() if _PART_FILE.match(file))
+    _own_writes[table, folder.uri] = {"_SUCCESS", *map(_write_of, written)}
+    for file in folder.names():
+        if _PART_FILE.match(file) and _write_of(file) in earlier:
+            folder.remove_file(file)
+
+
+def _write_of(file: str) -> str:
+    """The id that all data files of one write share; for any other file, its name."""
+    return found[1] if (found := _PART_FILE.match(file)) else file
+
+
 class PartitionedTable:
     """A managed, partitioned Parquet table with a declared schema."""
 
@@ -75,6 +111,7 @@ class PartitionedTable:
         """Create the database and the table if missing, and finish what a stopped run left."""
         if self.spark.catalog.tableExists(self.name):
             self._require_own_layout()
+            self._add_missing_columns()
             self.spark.catalog.recoverPartitions(self.name)
             if staged := self._apply_pending_rewrite():
                 logger.warning("Finished a rewrite of %s; %s can be dropped", self.name, staged)
@@ -90,6 +127,16 @@ class PartitionedTable:
         """The stored rows."""
         return self.spark.table(self.name)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those partitions that ``rows`` fall in."""
+        return self._read_partitions(self._rows_per_partition(rows))
+
+    def bucket_count(self, default: int) -> int:
+        """The number for ``with_bucket``, which is fixed when it is first asked for."""
+        if self.get_property(_BUCKETS) is None:
+            self.set_property(_BUCKETS, default)
+        return self.get_property(_BUCKETS)
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows, matching columns by name.
 
@@ -125,27 +172,13 @@ class PartitionedTable:
 
         Only partitions that change are rewritten, and if the key includes the partition column no
         others are even read. Keys must not be null, and the table must have one partition column.
-        ``rows`` is read several times, so it should be materialized.
         """
-        (partition,) = self.partition_by
-        stored = self.read()
-
-        def stored_in(partitions: set[Partition]) -> DataFrame:
-            column, values = F.col(partition), [value for (value,) in partitions]
-            return stored.where(column.isin(values) | (column.isNull() & (None in values)))
+        with cached(rows):
+            self._upsert(rows, key, deletions)
 
-        keys = rows[key] if deletions is None else rows[key].union(deletions[key])
-        sizes = self._rows_per_partition(rows)
-        deleted = 0 if deletions is None else deletions.count()
-        if sum(sizes.values()) + deleted <= _MOST_KEYS_TO_BROADCAST:
-            keys = F.broadcast(keys)
-        receiving = set(sizes)
-        searched = stored_in(receiving) if partition in key and deletions is None else stored
-        if matched := set(self._rows_per_partition(searched.join(keys, key, "semi"))):
-            kept = stored_in(matched | receiving).join(keys, key, "anti")
-            self.rewrite(kept.unionByName(rows), vacated=matched - receiving)
-        elif receiving:
-            self.append(rows)
+    def delete(self, keys: DataFrame, key: list[str]) -> None:
+        """Remove the rows with these keys, rewriting only the partitions that hold any."""
+        self._upsert(self.read().limit(0), key, keys)
 
     def partitions(self) -> list[Partition]:
         """Every partition. This reads the catalog, not the rows."""
@@ -164,8 +197,12 @@ class PartitionedTable:
             )
 
     def analyze(self) -> None:
-        """Refresh the row count and size that the catalog gives the optimizer."""
-        self._sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS")
+        """Refresh the row count and size that the catalog gives the optimizer, if they are stale.
+
+        Spark discards the row count whenever it changes a table, so one that is there is current.
+        """
+        if self.statistics().row_count is None:
+            self._sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS")
 
     def statistics(self) -> TableStatistics:
         """The row count and size according to the catalog."""
@@ -184,6 +221,25 @@ class PartitionedTable:
             value=json.dumps(value),
         )
 
+    def _upsert(self, rows: DataFrame, key: list[str], deletions: DataFrame | None) -> None:
+        (partition,) = self.partition_by
+        sizes = self._rows_per_partition(rows)
+        receiving, keys, searched = set(sizes), rows[key], self.read()
+        if deletions is not None:
+            keys = keys.union(deletions[key])
+            sizes = self._rows_per_partition(keys) if partition in key else {(): keys.count()}
+        if not sizes:
+            return
+        if partition in key:
+            searched = self._read_partitions(sizes)
+        if sum(sizes.values()) <= _MOST_KEYS_TO_BROADCAST:
+            keys = F.broadcast(keys)
+        if matched := set(self._rows_per_partition(searched.join(keys, key, "semi"))):
+            kept = self._read_partitions(matched | receiving).join(keys, key, "anti")
+            self.rewrite(kept.unionByName(rows), vacated=matched - receiving)
+        elif receiving:
+            self.append(rows)
+
     def _apply_pending_rewrite(self) -> str | None:
         pending = self.get_property(_PENDING_REWRITE)
         if pending is None:
@@ -202,10 +258,21 @@ class PartitionedTable:
         if layout != ("parquet", self.partition_by):
             raise ValueError(f"{self.name} is no Parquet table partitioned by {self.partition_by}")
 
+    def _add_missing_columns(self) -> None:
+        stored = {name.lower() for name in self.read().columns}
+        declared = StructType.fromDDL(self.schema)
+        if missing := StructType([field for field in declared if field.name.lower() not in stored]):
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({missing.toDDL()})")
+
     def _require_no_pending_rewrite(self) -> None:
         if self.get_property(_PENDING_REWRITE):
             raise RuntimeError(f"A rewrite of {self.name} was stopped; call ensure() to finish it")
 
+    def _read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        (name,) = self.partition_by
+        column, values = F.col(name).cast("string"), [value for (value,) in partitions]
+        return self.read().where(column.isin(values) | (column.isNull() & (None in values)))
+
     def _rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         sizes = rows.groupBy([F.col(name).cast("string") for name in self.partition_by]).count()
         return {tuple(values): size for *values, size in sizes.collect()}

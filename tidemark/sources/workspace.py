@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
-    name = f"tidemark_{uuid.uuid4().hex}"
+    return database_at(spark, new_folder(spark, "tables"))
+
+
+def database_at(spark: SparkSession, folder: str) -> str:
+    """The name of the database kept in ``folder``, which is created if missing."""
+    name = f"tidemark_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     spark.sql(
-        "CREATE DATABASE IDENTIFIER(:name) LOCATION :location",
-        args={"name": name, "location": new_folder(spark, "tables")},
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+        args={"name": name, "location": folder},
     )
     return name
 
@@ -46,6 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. Unlike a checkpoint this leaves no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)
