@@ -1,11 +1,28 @@
 """Streams that are fed late and repeated rows, stopped, and resumed from their checkpoints."""
 
+import time
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-
-from tests.support import DAY, SALES_SCHEMA, assert_rows, day, lose_partitions, moment, stopping_at
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tests.support import (
+    DAY,
+    SALES_SCHEMA,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    lose_partitions,
+    moment,
+    sample_dir,
+    stopping_at,
+)
 from tidemark.operators.registry import Entry
+from tidemark.plans import streams
+from tidemark.plans.index import PLANS
+from tidemark.plans.warehouse import read
 from tidemark.sources.feeds import file_stream, replay
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.tables import PartitionedTable
@@ -106,7 +123,7 @@ def test_the_live_report_takes_days_twice_and_out_of_order(spark, database, tmp_
         catch_up()
     catch_up()
     assert_rows(
-        spark.table(target).drop("recent_days", "month"),
+        spark.table(target).drop("recent_days", "bucket"),
         [("s", "t", DAY, 5, 20.0, 25.0), ("s", "stopped", day(-15), 4, None, None)],
     )
 
@@ -156,10 +173,66 @@ def test_without_a_run_day_the_streamed_extract_follows_the_clock(spark, tmp_pat
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
-    path, batches = str(tmp_path / "table"), []
+    path, staging, batches = str(tmp_path / "table"), tmp_path / "staging", []
     spark.range(100, numPartitions=files).write.parquet(path)
-    writer = replay(spark, path, "id bigint").writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, _: batches.append(rows.collect()))
-    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    # What a copy that was stopped partway leaves behind.
+    (staging / "copy-0" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        writer = replay(spark, path, "id bigint", staging).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 3
     assert_rows(sum(batches, []), zip(range(100)))
+
+
+@pytest.fixture(scope="module", params=[1, 6])
+def split_warehouse(request, spark, tmp_path_factory):
+    """The streamed sample tables, each in one file or in six."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("feature_usage", "payments", "count_history", "regional_sales"):
+        rows = read(spark, sample_dir("sf0.001"), name)
+        rows.repartition(request.param).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name.startswith("stream_")])
+def test_a_stopped_plan_resumes_in_its_work_folder(spark, split_warehouse, tmp_path, name):
+    trigger = DataStreamWriter.trigger
+
+    def once_a_year(writer, **_):
+        return trigger(writer, processingTime="365 days")
+
+    def stop_after_a_batch(query):
+        while query.isActive and not query.recentProgress:
+            time.sleep(0.05)
+        query.stop()
+
+    with (
+        patch.object(DataStreamWriter, "trigger", once_a_year),
+        stopping_at(StreamingQuery, "awaitTermination", damage=stop_after_a_batch),
+    ):
+        PLANS[name](spark, split_warehouse, str(tmp_path))
+    assert [note.name for note in (tmp_path / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
+    result = PLANS[name](spark, split_warehouse, str(tmp_path)).drop("processing_time")
+    statement = getattr(streams, f"{name.upper()}_SQL", streams.STREAMED_SALES_SQL)
+    assert_matches_sql(result, split_warehouse, statement)
+
+
+def test_a_small_batch_leaves_most_of_the_report_alone_and_no_files_behind(
+    spark, database, tmp_path
+):
+    schema = "schema_name string, table_name string, count_date date, record_count bigint"
+    feed, target = Feed(spark, tmp_path, schema), f"{database}.report"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(shared.glob("*/rdd-*"))
+
+    def files_after(*rows):
+        feed.deliver(*rows)
+        track_report(feed.stream(), target, feed.checkpoint).awaitTermination()
+        return set(spark.table(target).inputFiles())
+
+    first = files_after(*(("s", f"t{number}", DAY, 1) for number in range(200)))
+    second = files_after(("s", "t7", day(1), 2))
+    assert len(first) >= 16 and len(first - second) == 1
+    assert files_after(("s", "t7", day(1), 2)) == second
+    assert set(shared.glob("*/rdd-*")) <= checkpoints

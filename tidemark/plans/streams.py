@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a stored table in several batches until it has caught up."""
+"""The streaming jobs, each run over a stored table in several batches until it has caught up.
+
+A plan keeps its staged input, its checkpoint and its result in one folder, ``work``, by default a
+new one. Run again with the same folder, it resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,27 +10,42 @@ from tidemark.operators.registry import Entry
 from tidemark.plans.sql_parts import ACTIVITY, DATED_SALES, IN_LOOKBACK, percent_sql, trend_sql
 from tidemark.plans.warehouse import ACTIVITY_MEASURES, RUN_DAY, open_warehouse, standard_rules
 from tidemark.sources.feeds import replay
-from tidemark.sources.workspace import new_database, new_folder
+from tidemark.sources.files import Folder
+from tidemark.sources.workspace import database_at, new_folder
 from tidemark.streaming import daily
 from tidemark.streaming.extract import append_extract
 from tidemark.streaming.report import track_report
 from tidemark.streaming.silences import SilenceTracker
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return replay(spark, open_warehouse(spark, data_dir).path(table), schema)
+class _Run:
+    """The places that one stream, and every restart of it, works in."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, work: str | None) -> None:
+        self._spark = spark
+        self._warehouse = open_warehouse(spark, data_dir)
+        self.folder = Folder(spark, work or new_folder(spark, "stream")).uri
+        self.checkpoint = f"{self.folder}/checkpoint"
+
+    def stream(self, table: str, schema: str) -> DataFrame:
+        staging = f"{self.folder}/input/{table}"
+        return replay(self._spark, self._warehouse.path(table), schema, staging)
+
+    def table(self, name: str) -> str:
+        return f"{database_at(self._spark, f'{self.folder}/tables')}.{name}"
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Daily row counts of the usage and payment feeds, corrected as late rows come in."""
-    usage = _stream(spark, data_dir, "feature_usage", "event_ts timestamp_ntz")
-    payments = _stream(spark, data_dir, "payments", "paid_at timestamp_ntz")
+    run = _Run(spark, data_dir, work)
+    usage = run.stream("feature_usage", "event_ts timestamp_ntz")
+    payments = run.stream("payments", "paid_at timestamp_ntz")
     feeds = [
         Entry("ops", "feature_usage", "event_ts", usage),
         Entry("finance", "payments", "paid_at", payments),
     ]
-    history = f"{new_database(spark)}.count_history"
-    daily.track_counts(feeds, history, new_folder(spark, "checkpoint")).awaitTermination()
+    history = run.table("count_history")
+    daily.track_counts(feeds, history, run.checkpoint).awaitTermination()
     return spark.table(history).drop("condition_date")
 
 
@@ -41,11 +60,12 @@ FROM arrived WHERE day IS NOT NULL GROUP BY schema_name, table_name, day
 """
 
 
-def stream_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_distinct(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Exact daily distinct parties and features, kept current as usage arrives."""
+    run = _Run(spark, data_dir, work)
     schema = "party_id bigint, feature string, event_ts timestamp_ntz"
-    usage = _stream(spark, data_dir, "feature_usage", schema)
-    target, checkpoint = f"{new_database(spark)}.activity", new_folder(spark, "checkpoint")
+    usage = run.stream("feature_usage", schema)
+    target, checkpoint = run.table("activity"), run.checkpoint
     query = daily.track_distinct(usage, "event_ts", ACTIVITY_MEASURES, target, checkpoint)
     query.awaitTermination()
     return spark.table(target).drop("month")
@@ -54,12 +74,13 @@ def stream_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DAILY_DISTINCT_SQL = f"WITH {ACTIVITY} SELECT * FROM activity"
 
 
-def stream_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_profile(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Daily volume and pass rate of the usage feed, counting a redelivered event once."""
+    run = _Run(spark, data_dir, work)
     schema = "usage_id bigint, category string, event_ts timestamp_ntz"
-    usage = _stream(spark, data_dir, "feature_usage", schema)
+    usage = run.stream("feature_usage", schema)
     rule = standard_rules()["ops.feature_usage"]
-    target, checkpoint = f"{new_database(spark)}.pass_rates", new_folder(spark, "checkpoint")
+    target, checkpoint = run.table("pass_rates"), run.checkpoint
     query = daily.track_pass_rate(usage, "event_ts", usage.columns, rule, target, checkpoint)
     query.awaitTermination()
     return spark.table(target).drop("month")
@@ -74,13 +95,14 @@ GROUP BY count_date
 """
 
 
-def stream_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_report(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """A live report of each table's latest count, whatever order the counts arrive in."""
+    run = _Run(spark, data_dir, work)
     schema = "schema_name string, table_name string, record_count bigint, count_date date"
-    counts = _stream(spark, data_dir, "count_history", schema)
-    target = f"{new_database(spark)}.live_report"
-    track_report(counts, target, new_folder(spark, "checkpoint")).awaitTermination()
-    return spark.table(target).drop("recent_days", "month")
+    counts = run.stream("count_history", schema)
+    target = run.table("live_report")
+    track_report(counts, target, run.checkpoint).awaitTermination()
+    return spark.table(target).drop("recent_days", "bucket")
 
 
 STREAM_VOLUME_REPORT_SQL = f"""
@@ -91,11 +113,12 @@ FROM trend QUALIFY count_date = max(count_date) OVER (PARTITION BY schema_name,
 """
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per feature, every stretch of more than six hours between two events."""
-    usage = _stream(spark, data_dir, "feature_usage", "feature string, event_ts timestamp_ntz")
-    tracker = SilenceTracker(spark, f"{new_database(spark)}.feature_slots", "feature")
-    tracker.track(usage, "event_ts", new_folder(spark, "checkpoint")).awaitTermination()
+    run = _Run(spark, data_dir, work)
+    usage = run.stream("feature_usage", "feature string, event_ts timestamp_ntz")
+    tracker = SilenceTracker(spark, run.table("feature_slots"), "feature")
+    tracker.track(usage, "event_ts", run.checkpoint).awaitTermination()
     return tracker.silences()
 
 
@@ -110,11 +133,12 @@ FROM pauses WHERE silent_until > silent_from + INTERVAL 6 HOUR
 """
 
 
-def stream_lookback_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookback_etl(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The sales extract as a stream that appends each row in range exactly once."""
+    run = _Run(spark, data_dir, work)
     schema = "sale_id bigint, event_date string, region string, sales double, quantity double"
-    sales = _stream(spark, data_dir, "regional_sales", schema)
-    target, checkpoint = new_folder(spark, "extract"), new_folder(spark, "checkpoint")
+    sales = run.stream("regional_sales", schema)
+    target, checkpoint = f"{run.folder}/extract", run.checkpoint
     append_extract(sales, target, checkpoint, run_day=RUN_DAY).awaitTermination()
     return spark.read.parquet(target)
 

@@ -1,14 +1,17 @@
 """Parquet files as streams."""
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.workspace import new_folder
+from tidemark.sources.files import Folder
 
 # Keeps a large batch spread over many files, and so over many tasks.
 _MOST_ROWS_PER_FILE = 250_000
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -20,16 +23,23 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of ``batches`` or a few more, to work off a backlog.
 
-    A table with enough files is streamed where it lies. Otherwise the declared columns are first
-    copied into smaller files, because a batch cannot hold less than one.
+    A batch cannot hold less than a file, so the declared columns are first copied into small files
+    below ``staging``. Keep that folder with the stream's checkpoint: a restart streams the same
+    copy again. A copy that was stopped partway is passed over and made anew beside it.
     """
-    rows = spark.read.schema(schema).parquet(path)
-    if len(rows.inputFiles()) < max(batches, 2):
-        path = new_folder(spark, "replay")
-        rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        rows = spark.read.schema(schema).parquet(path)
-    return file_stream(spark, path, schema, max(len(rows.inputFiles()) // batches, 1))
+    for attempt in itertools.count():
+        copy = Folder(spark, f"{staging}/copy-{attempt}")
+        if not copy.count():
+            rows = spark.read.schema(schema).parquet(path)
+            rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.option(_MARK_SUCCESS, True).parquet(copy.uri, mode="append")
+            break
+        if copy.holds("_SUCCESS"):
+            break
+    return file_stream(spark, copy.uri, schema, max(copy.count("part-*") // batches, 1))

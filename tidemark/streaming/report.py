@@ -7,35 +7,41 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.names import TABLE_KEY
 from tidemark.functions.numbers import array_mean, percent_of, rounded
 from tidemark.operators.series import BASELINE_DAYS, daily_series
-from tidemark.sources.histories import with_month
-from tidemark.sources.tables import PartitionedTable
-from tidemark.sources.workspace import materialize
+from tidemark.sources.tables import PartitionedTable, with_bucket
 from tidemark.streaming.runtime import start
 
 _REPORT_SCHEMA = """
     schema_name string, table_name string, count_date date, record_count bigint,
     latest_7_day_avg double, percent_of_average double,
-    recent_days array<struct<count_date: date, record_count: bigint>>, month string
+    recent_days array<struct<count_date: date, record_count: bigint>>, bucket int
 """
 
 
 def track_report(
-    history_rows: DataFrame, target: str, checkpoint: str, interval: str | None = None
+    history_rows: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each table's latest count and its trailing average in the table ``target``.
 
     A report row carries its table's last eight days in ``recent_days``, as no older day can come to
     matter again. Merging a count into them twice or out of order changes nothing, so the report is
-    its own state. It is partitioned by the latest day's month, which leaves stopped tables at rest.
+    its own state. It is spread over ``buckets`` partitions by table. A batch reads only the buckets
+    of its tables, and rewrites only those in which a row changes.
     """
     spark = history_rows.sparkSession
-    report = PartitionedTable(spark, target, _REPORT_SCHEMA, ["month"]).ensure()
+    report = PartitionedTable(spark, target, _REPORT_SCHEMA, ["bucket"]).ensure()
+    buckets = report.bucket_count(buckets)
 
     def merge(batch: DataFrame, _: int) -> None:
-        affected = report.read().join(batch.select(TABLE_KEY).distinct(), TABLE_KEY, "semi")
+        tables = with_bucket(batch.select(TABLE_KEY).distinct(), TABLE_KEY, buckets)
+        affected = report.read_beside(tables).join(tables, TABLE_KEY, "semi")
         known = affected.select(*TABLE_KEY, F.inline("recent_days"))
-        changed = _latest_rows(known.unionByName(batch.select(known.columns)))
-        report.upsert(materialize(changed), TABLE_KEY)
+        merged = _latest_rows(known.unionByName(batch.select(known.columns)))
+        changed = merged.join(affected, [*TABLE_KEY, "recent_days"], "anti")
+        report.upsert(with_bucket(changed, TABLE_KEY, buckets), [*TABLE_KEY, "bucket"])
 
     return start(spark, history_rows.writeStream.foreachBatch(merge), checkpoint, interval)
 
@@ -43,7 +49,7 @@ def track_report(
 def _latest_rows(history: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("count_date", "record_count")), asc=False)
     earlier = F.slice("recent_days.record_count", 2, BASELINE_DAYS)
-    return with_month(
+    return (
         daily_series(history)
         .groupBy(TABLE_KEY)
         .agg(F.slice(newest_first, 1, BASELINE_DAYS + 1).alias("recent_days"))
