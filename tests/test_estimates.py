@@ -150,3 +150,16 @@ def test_equal_rows_are_drawn_independently_and_however_the_file_is_split(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         assert sampled_profile(rows, "true").first() == whole
     assert sampled_profile(rows, "true", seed=1).first() != whole
+
+
+def test_equal_files_in_different_partitions_are_drawn_independently(spark, tmp_path):
+    days = spark.range(3650, numPartitions=1).selectExpr("'same' AS text", "id % 365 AS day")
+    days.write.parquet(str(tmp_path / "t"), partitionBy="day")
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    counts = {sampled_profile(rows, "true", seed=seed).first().sample_count for seed in range(4)}
+    assert len(counts) > 1 and all(abs(count - 365) <= 92 for count in counts)
+
+
+def test_a_view_cannot_be_sampled(spark):
+    with pytest.raises(ValueError, match="not a view"):
+        sampled_profile(spark.range(3), "true")

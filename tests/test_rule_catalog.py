@@ -16,6 +16,9 @@ BAD_RULES = [
     *("1 / n > 0", "cast(text as int) > 0", "text rlike '('", "raise_error('no') is null"),
     *("format_string('%d', text) = ''", "size(sequence(5, n, 1)) > 0"),
     "timestamp_seconds(n * 9000000000000000) > now()",
+    *("length(unbase64(text)) > 0", "xpath_boolean(text, 'a')"),
+    "size(sequence(1L, n * 10000000000)) > 0",
+    "reflect('java.lang.Integer', 'parseInt', text) = '1'",
 ]
 
 
@@ -70,3 +73,9 @@ def test_a_damaged_file_fails_the_job_and_is_not_blamed_on_a_rule(spark, tmp_pat
     next((tmp_path / "t").glob("*.parquet")).write_bytes(b"")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         profile_rules(rule_list(spark, ["id > 0"]), sources, DAY)
+
+
+def test_a_view_that_cannot_be_read_is_not_blamed_on_a_rule(spark):
+    sources = Tables(spark, t=spark.range(3).selectExpr("1 / id AS n"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        profile_rules(rule_list(spark, ["n > 0"]), sources, DAY)

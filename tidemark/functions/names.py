@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ def column_named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores before it as make it differ from all ``taken`` ones."""
+    taken = set(map(str.lower, taken))
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def qualified_name(
     schema: Column | str = "schema_name", table: Column | str = "table_name"
 ) -> Column:

@@ -1,6 +1,7 @@
 """Row rules: the conditions whose pass rates the rule monitor records.
 
 A rule never filters a table. Rows that fail it, or for which it is null, still count in the total.
+Every builder takes a ``default`` that is tested in place of a null; without one, a null fails.
 """
 
 import re
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import column_named
 
 _LEADING_WHERE = re.compile(r"^\s*where\b", re.IGNORECASE)
+_RUN_DATE = re.compile(r"\brun_date\b", re.IGNORECASE)
+_QUOTED_TEXT = re.compile(r"'(?:\\.|[^'\\])*'")
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,36 +49,54 @@ def with_run_date(rows: DataFrame, run_day: date) -> DataFrame:
     return rows.withColumn("run_date", F.lit(run_day))
 
 
-def equals(column: str, value: object) -> Rule:
+def prepared_for(condition: Condition, rows: DataFrame, run_day: date) -> DataFrame:
+    """``with_run_date``, unless that would hide a column of the table's own.
+
+    A rule or a column then means the table's ``run_date``. A text that names it could mean either,
+    and is refused.
+    """
+    if "run_date" not in map(str.lower, rows.columns):
+        return with_run_date(rows, run_day)
+    if isinstance(condition, str) and _RUN_DATE.search(_QUOTED_TEXT.sub("", condition)):
+        raise ValueError(f"run_date is both a column and the run day in {condition!r}")
+    return rows
+
+
+def equals(column: str, value: object, default: object = None) -> Rule:
     """The column holds exactly this value; case and white space matter."""
-    return Rule(column, column_named(column) == F.lit(value))
+    return Rule(column, _value(column, default) == F.lit(value))
 
 
-def one_of(column: str, values: Iterable[object]) -> Rule:
+def one_of(column: str, values: Iterable[object], default: object = None) -> Rule:
     """The column holds one of these values."""
-    return Rule(column, column_named(column).isin(list(values)))
+    return Rule(column, _value(column, default).isin(list(values)))
 
 
-def greater_than(column: str, bound: float) -> Rule:
+def greater_than(column: str, bound: float, default: float | None = None) -> Rule:
     """The column is strictly above the bound."""
-    return Rule(column, column_named(column) > bound)
+    return Rule(column, _value(column, default) > bound)
 
 
-def between(column: str, lowest: float, highest: float) -> Rule:
+def between(column: str, lowest: float, highest: float, default: float | None = None) -> Rule:
     """The column lies between the bounds, both included."""
-    return Rule(column, column_named(column).between(lowest, highest))
+    return Rule(column, _value(column, default).between(lowest, highest))
 
 
-def is_true(column: str) -> Rule:
+def is_true(column: str, default: bool | None = None) -> Rule:
     """The flag is set."""
-    return Rule(column, column_named(column))
+    return Rule(column, _value(column, default))
 
 
-def on_day(column: str, day: date) -> Rule:
+def on_day(column: str, day: date, default: date | None = None) -> Rule:
     """The date or timestamp falls on this day."""
-    return Rule(column, column_named(column).cast("date") == day)
+    return Rule(column, _value(column, default).cast("date") == day)
 
 
-def recent(column: str, run_day: date, days: int = 30) -> Rule:
+def recent(column: str, run_day: date, days: int = 30, default: date | None = None) -> Rule:
     """The date or timestamp is at most ``days`` days old; future dates pass."""
-    return Rule(column, column_named(column).cast("date") >= run_day - timedelta(days=days))
+    return Rule(column, _value(column, default).cast("date") >= run_day - timedelta(days=days))
+
+
+def _value(column: str, default: object) -> Column:
+    value = column_named(column)
+    return value if default is None else F.coalesce(value, F.lit(default))

@@ -1,15 +1,18 @@
 """The rule monitor: each table's total size and the share of its rows that meet its rule."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tidemark.errors import first_line, is_cancellation
 from tidemark.functions.dates import DayRange
 from tidemark.functions.names import TABLE_KEY, parse_table_name, qualified_name, storage_name
-from tidemark.functions.rules import Condition, Rule, with_run_date
+from tidemark.functions.rules import Condition, Rule, prepared_for
 from tidemark.operators.frames import tagged, union_all
 from tidemark.operators.profiles import failing_rows, profile
 from tidemark.operators.registry import unrecorded
@@ -47,13 +50,20 @@ class RuleMonitor:
         return self.report(run_day)
 
     def record(self, run_day: date) -> None:
-        """Profile the tables that have no row for the run day; the others are not read."""
+        """Profile the tables that have no row for the run day; the others are not read.
+
+        A day's size cannot be measured later, so a table that is missing or whose rule fails does
+        not hold up the others. The first such failure is raised once they are recorded.
+        """
         today = DayRange.ending(run_day)
         pending = sorted(unrecorded(self.history.on_days(today), self.rules, today).collect())
         logger.info("Profiling %d of %d tables", len(pending), len(self.rules))
+        failures = []
         for keys in batched(pending, self.tables_per_write):
-            self.history.record(union_all(self._profile(*key) for key in keys))
+            failures += self._record_healthy(keys)
         self.history.analyze()
+        if failures:
+            raise failures[0]
 
     def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:
         """The volume report for every table in the history, with its full name."""
@@ -61,14 +71,28 @@ class RuleMonitor:
         figures = report.drop(*TABLE_KEY).columns
         return report.select(*TABLE_KEY, qualified_name().alias("table_full_name"), *figures)
 
+    def _record_healthy(self, keys: Sequence[tuple[str, str, date]]) -> list[Exception]:
+        """Record the tables in one write or, if that fails, one by one. Returns what went wrong."""
+        try:
+            self.history.record(union_all(self._profile(*key) for key in keys))
+        except (LookupError, ValueError, PySparkException, Py4JJavaError) as error:
+            if is_cancellation(error):
+                raise
+            if len(keys) > 1:
+                return [failure for key in keys for failure in self._record_healthy([key])]
+            logger.error("Cannot profile %s.%s: %s", *keys[0][:2], first_line(error))
+            return [error]
+        return []
+
     def _profile(self, schema: str, table: str, run_day: date) -> DataFrame:
-        rows = with_run_date(_require(self.sources, schema, table), run_day)
-        metrics = profile(rows, self.rules[schema, table]).drop("passed_count")
+        rule = self.rules[schema, table]
+        rows = prepared_for(rule, _require(self.sources, schema, table), run_day)
+        metrics = profile(rows, rule).drop("passed_count")
         return tagged(metrics, schema_name=schema, table_name=table, count_date=run_day)
 
 
 def quarantine_failures(
-    sources: Sources, rules: Mapping[str, Rule], database: str
+    sources: Sources, rules: Mapping[str, Rule], database: str, reason_column: str = "reason"
 ) -> dict[str, DataFrame]:
     """Copy each table's failing rows to ``<database>.<schema>__<table>_failures``, replacing it.
 
@@ -77,7 +101,7 @@ def quarantine_failures(
     keys = {name: parse_table_name(name) for name in rules}
 
     def quarantine(name: str) -> DataFrame:
-        failures = failing_rows(_require(sources, *keys[name]), rules[name])
+        failures = failing_rows(_require(sources, *keys[name]), rules[name], reason_column)
         return replace_table(failures, f"{database}.{storage_name(*keys[name])}_failures")
 
     return dict(zip(rules, map_concurrently(sources.spark, quarantine, rules)))

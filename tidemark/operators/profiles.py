@@ -1,10 +1,13 @@
 """Rule pass rates: over a whole table, day by day, from a sample and across tables."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of
-from tidemark.functions.names import column_named
+from tidemark.functions.names import column_named, unused_name
 from tidemark.functions.numbers import share
 from tidemark.functions.rules import Condition, Rule, passes
 
@@ -13,6 +16,9 @@ _MARGIN_FACTOR = 2.5
 
 _DRAWS = 2**32
 
+# Any partition folders, and then the name of the file.
+_BELOW_TABLE_ROOT = r"(/[^/=]++=[^/]*+)*/[^/]++$"
+
 
 def profile(rows: DataFrame, rule: Condition) -> DataFrame:
     """The table's size, its passing rows and their share, from one scan."""
@@ -48,11 +54,16 @@ def sampled_profile(
 ) -> DataFrame:
     """The pass rate of a random sample of a file-based table, with its margin of error.
 
-    A row is drawn by a hash of its place in its file. Repeated rows get independent chances, and
-    the sample stays the same however the files are split into tasks and whichever are retried.
+    A row is drawn by a hash of its partition folders, its file and its place there. Repeated rows
+    get independent chances, and the sample stays the same wherever the table lies, however it is
+    split into tasks and whichever are retried. A view hides its files, and is refused.
     """
-    place = rows.metadataColumn("_metadata")
-    draw = F.xxhash64(F.lit(seed), place["file_name"], place["file_size"], place["row_index"])
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException as error:
+        raise ValueError("Only a table of files can be sampled, not a view or a query") from error
+    file = F.regexp_extract(place["file_path"], _BELOW_TABLE_ROOT, 0)
+    draw = F.xxhash64(F.lit(seed), file, place["file_size"], place["row_index"])
     is_drawn = F.pmod(draw, F.lit(_DRAWS)) < round(fraction * _DRAWS)
     drawn = F.count_if(is_drawn)
     return rows.agg(
@@ -63,10 +74,34 @@ def sampled_profile(
     )
 
 
-def failing_rows(rows: DataFrame, rule: Rule) -> DataFrame:
-    """The rows that fail, with the ``reason``: ``missing`` for a null, and otherwise ``value``."""
+def default_impact(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """For each named rule, its pass rate and how much of that rests on nulls, from one scan.
+
+    ``known_ratio`` is the pass rate of the rows that have a value, and null if none has.
+    """
+
+    def tally(name: str) -> Column:
+        is_null, passed = column_named(rules[name].column).isNull(), passes(rules[name])
+        return F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count("*").alias("record_count"),
+            F.count_if(is_null).alias("null_count"),
+            F.count_if(passed).alias("passed_count"),
+            F.count_if(passed & is_null).alias("passed_by_default"),
+            share(F.count_if(passed), F.count("*")).alias("condition_ratio"),
+            F.try_divide(F.count_if(passed & ~is_null), F.count_if(~is_null)).alias("known_ratio"),
+        )
+
+    return rows.agg(F.array(*map(tally, rules)).alias("rules")).select(F.inline("rules"))
+
+
+def failing_rows(rows: DataFrame, rule: Rule, reason_column: str = "reason") -> DataFrame:
+    """The rows that fail, with the reason: ``missing`` for a null, and otherwise ``value``.
+
+    If the table has a column named like ``reason_column``, underscores are put before that name.
+    """
     reason = F.when(column_named(rule.column).isNull(), "missing").otherwise("value")
-    return rows.where(~passes(rule)).select("*", reason.alias("reason"))
+    return rows.where(~passes(rule)).withColumn(unused_name(reason_column, rows.columns), reason)
 
 
 def daily_passes(rows: DataFrame, date_column: str, rule: Condition) -> DataFrame:

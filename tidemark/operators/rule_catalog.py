@@ -5,17 +5,17 @@ job's code is. It may still hold mistakes, and a mistake must cost only its own
 """
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, IllegalArgumentException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidemark.errors import first_line, is_cluster_fault
 from tidemark.functions.names import name_parts
 from tidemark.functions.rules import with_run_date
 from tidemark.parallel import map_concurrently
@@ -29,14 +29,6 @@ _RESULT_SCHEMA = """
     passed_count bigint, failed_count bigint, unknown_count bigint, condition_ratio double
 """
 
-# Errors that blame an expression and not the cluster. The SQLSTATE classes are: unsupported
-# feature, cardinality violation, data exception, syntax error, and an error raised on purpose.
-# Malformed patterns and formats, and some overflows, come without a SQLSTATE.
-_EXPRESSION_ERROR = re.compile(
-    r"SQLSTATE: (0A|21|22|42|P0)"
-    r"|java\.(lang\.Arithmetic|util\.regex\.PatternSyntax|util\.\w*Format\w*)Exception"
-)
-
 
 class _Result(NamedTuple):
     outcome: str
@@ -66,7 +58,11 @@ def profile_rules(rules: DataFrame, sources: Sources, run_day: date) -> DataFram
             results = dict.fromkeys(texts, _Result("unknown_table"))
         else:
             rows = with_run_date(rows, run_day).alias(table.table_name)
-            results = _measure(rows, [text for text in texts if _is_condition(rows, text)])
+            conditions = [text for text in texts if _is_condition(rows, text)]
+            results = _measure(rows, conditions)
+            if len(results) < len(conditions):
+                # A rule that fails alone is to blame only if the table itself can be read.
+                rows.write.save(format="noop", mode="overwrite")
         names = table or (None, None)
         return [
             (rule.rule_id, *names, *results.get(rule.rule_text, _Result("bad_rule")))
@@ -113,9 +109,7 @@ def _count_verdicts(rows: DataFrame, texts: Sequence[str]) -> list[_Result]:
 
 
 def _excuse(error: PySparkException | Py4JJavaError, texts: Sequence[str]) -> None:
-    """Log an error that the rules are to blame for, and raise any other, such as a lost file."""
-    message = str(error).strip()
-    is_refusal = isinstance(error, AnalysisException | IllegalArgumentException)
-    if "FAILED_READ_FILE" in message or not (is_refusal or _EXPRESSION_ERROR.search(message)):
+    """Log an error that the rules may be to blame for, and raise any other, such as a lost file."""
+    if is_cluster_fault(error):
         raise error
-    logger.warning("Cannot evaluate %s: %s", list(texts), message.partition("\n")[0])
+    logger.warning("Cannot evaluate %s: %s", list(texts), first_line(error))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import parse_table_name
-from tidemark.functions.rules import Rule
+from tidemark.functions.rules import Rule, between, equals, greater_than, is_true, on_day, one_of
 from tidemark.jobs.rule_profiles import quarantine_failures
 from tidemark.operators import audits, profiles, sketches
 from tidemark.operators.frames import tagged, union_all
@@ -28,6 +28,8 @@ _ROW_DATES = {
     "parties": "signed_up_at",
 }
 
+_ALLOWED = ("A", "B", "C", "unknown")
+
 # When a row happened and when it arrived.
 _FEEDS = {"feature_usage": ("event_ts", "received_ts"), "payments": ("paid_at", "loaded_at")}
 
@@ -131,6 +133,45 @@ RULE_RATIO_BACKFILL_SQL = " UNION ALL ".join(
 )
 
 
+def rule_default_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass rates of rules that read a null as a default, and how much of each rests on that."""
+    by_table = {
+        "accounts": {"status_unknown": equals("status", "unknown", default="unknown")},
+        "payments": {"no_large_refund": greater_than("amount", -1000, default=0)},
+        "identity_checks": {"verified": is_true("is_verified", default=False)},
+        "feature_usage": {"category_allowed": one_of("category", _ALLOWED, default="unknown")},
+        "report_runs": {"updated_today": on_day("updated_date", RUN_DAY, default=RUN_DAY)},
+        "parties": {
+            "age_18_to_65": between("age", 18, 65, default=0),
+            "age_0_to_65": between("age", 0, 65, default=0),
+        },
+    }
+    return per_table(
+        spark, data_dir, by_table, lambda name, rows: profiles.default_impact(rows, by_table[name])
+    ).drop("table_name")
+
+
+RULE_DEFAULT_IMPACT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS rule_name, count(*) AS record_count, count(*) - count(known) AS null_count,
+           count(*) FILTER (value {test}) AS passed_count,
+           count(*) FILTER (value {test} AND known IS NULL) AS passed_by_default,
+           passed_count / greatest(record_count, 1) AS condition_ratio,
+           avg((known {test})::INT) AS known_ratio
+    FROM (SELECT {column} AS known, coalesce({column}, {default}) AS value FROM {table})
+    """
+    for name, table, column, default, test in [
+        ("status_unknown", "accounts", "status", "'unknown'", "= 'unknown'"),
+        ("no_large_refund", "payments", "amount", "0", "> -1000"),
+        ("verified", "identity_checks", "is_verified", "false", "= true"),
+        ("category_allowed", "feature_usage", "category", "'unknown'", f"IN {_ALLOWED}"),
+        ("updated_today", "report_runs", "updated_date", f"'{RUN_DAY}'", f"= '{RUN_DAY}'"),
+        ("age_18_to_65", "parties", "age", "0", "BETWEEN 18 AND 65"),
+        ("age_0_to_65", "parties", "age", "0", "BETWEEN 0 AND 65"),
+    ]
+)
+
+
 def sampled_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's pass rate estimated from a random tenth of its rows, with a margin of error."""
     rules = _rules_by_table()
