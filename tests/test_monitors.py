@@ -1,6 +1,9 @@
 """The two monitors across reruns, stops and late rows."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +26,8 @@ from tidemark.functions.dates import DayRange
 from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.jobs.rule_profiles import RuleMonitor, quarantine_failures
 from tidemark.jobs.upkeep import compact
-from tidemark.operators.registry import registry_from_rows
+from tidemark.operators import drift
+from tidemark.operators.registry import registry_from_rows, usable_entries
 from tidemark.plans import monitors
 from tidemark.plans.sql_parts import REGISTERED
 from tidemark.plans.warehouse import YESTERDAY
@@ -90,7 +94,7 @@ def test_the_registry_is_replaced_and_counts_go_to_their_own_month(open_monitor,
     monitor = open_monitor()
     monitor.register(entries, DAY)
     monitor.run(entries.where("table_name = 'idle'"), date(2024, 2, 1))
-    assert_rows(monitor.registry.read(), [("s", "idle", "at", date(2024, 2, 1))])
+    assert_rows(monitor.registry.read(), [("s", "idle", "at", None, None, date(2024, 2, 1))])
     assert monitor.registry.partitions() == [("2024-02-01",)]
     assert monitor.history.partitions() == [("2024-01",)]
 
@@ -125,6 +129,70 @@ def test_a_recount_survives_a_stop_and_touches_no_other_month(spark, open_monito
     assert monitor.history.statistics().row_count == 6
 
 
+def test_a_recount_of_many_tables_rewrites_once_and_a_repeat_not_at_all(spark, sources, database):
+    sources.tables = {f"t{number}": sources.tables["busy"] for number in range(40)}
+    monitor = DailyCountMonitor(sources, f"{database}.r", f"{database}.h")
+    monitor.history.load(count_history(spark, dict.fromkeys(sources.tables, [(-1, 9)])))
+    entries = [("s", name, "at") for name in sources.tables]
+    monitor.register(registry_from_rows(spark, entries, DAY), DAY)
+    with patch.object(monitor.history, "rewrite", wraps=monitor.history.rewrite) as rewrite:
+        monitor.recount(DayRange.ending(day(-1)))
+        files = monitor.history.read().inputFiles()
+        monitor.recount(DayRange.ending(day(-1)))
+    assert rewrite.call_count == 1
+    assert monitor.history.read().inputFiles() == files
+
+
+def spoil(files):
+    """Corrupt files on purpose, so that any read of them fails the test."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"no longer Parquet")
+
+
+@pytest.mark.parametrize(
+    ("partition", "expression", "wanted"),
+    [
+        (("p", None), "date(at)", "2024-01-09"),
+        (("p", None), "string(date(at))", "2024-01-09"),
+        (("p", None), "int(date_format(at, 'yyyyMMdd'))", "20240109"),
+        ((None, "p"), "date_format(at, 'yyyy-MM')", "2024-01"),
+        ((None, "p"), "trunc(at, 'month')", "2024-01-01"),
+    ],
+)
+def test_a_day_of_a_partitioned_source_opens_no_other_partition(
+    spark, database, tmp_path, partition, expression, wanted
+):
+    rows = literal_rows(spark, zip(map(moment, [-40, -9, -1, -1, 0, 30])), "at timestamp_ntz")
+    rows = rows.withColumn("p", F.expr(expression))
+    rows.write.saveAsTable(f"{database}.t", partitionBy="p", path=str(tmp_path))
+    spoil(file for file in tmp_path.glob("*/*.parquet") if file.parent.name != f"p={wanted}")
+    monitor = DailyCountMonitor(CatalogSources(spark), f"{database}.r", f"{database}.h")
+    monitor.run(registry_from_rows(spark, [(database, "t", "at", *partition)], DAY), DAY)
+    assert_rows(counts(monitor), [("t", day(-1), 2)])
+    entries = usable_entries(monitor.registry.read(), monitor.sources)
+    assert drift.count_drift(entries, monitor.history.read()).collect() == []
+    assert len(drift.null_drift(spark, entries, day(-1), days=3).collect()) == 2
+
+
+def test_an_idle_rerun_does_not_read_the_old_months_of_the_history(spark, open_monitor, entries):
+    monitor = open_monitor()
+    monitor.history.load(count_history(spark, {"busy": [(-30, 5)]}))
+    monitor.run(entries, DAY)
+    files = (Path(urlsplit(file).path) for file in monitor.history.read().inputFiles())
+    spoil(file for file in files if file.parent.name == "month=2023-12")
+    assert open_monitor().record(DayRange.ending(day(-1))).isEmpty()
+    assert monitor.history.statistics().row_count == 3
+
+
+def test_the_report_can_carry_the_columns_that_the_history_stored(spark, open_monitor):
+    monitor, history = open_monitor(), count_history(spark, {"t": [(0, 5)]})
+    monitor.history.load(history.withColumn("condition_date", F.lit(day(-3))))
+    assert monitor.report(DAY).first().condition_date == DAY
+    assert monitor.report(DAY, stored_columns=True).first().condition_date == day(-3)
+
+
 def test_an_open_monitor_sees_files_that_arrive_later(spark, sources, database, tmp_path):
     monitor = DailyCountMonitor(ParquetFolder(spark, tmp_path), f"{database}.r", f"{database}.h")
     delivery = sources.tables["busy"].write.mode("append")
@@ -183,6 +251,35 @@ def test_malformed_names_and_missing_tables_fail_the_rule_monitor(sources, datab
         RuleMonitor(sources, {"s.gone": "true"}, f"{database}.h").run(DAY)
 
 
+def test_healthy_tables_are_recorded_beside_those_that_fail(spark, sources, database):
+    sources.tables["broken"] = unreadable(spark)
+    conditions = dict.fromkeys(["s.absent", "s.broken", "s.busy"], "n > 0") | {"s.idle": "typo > 0"}
+    monitor = RuleMonitor(sources, conditions, f"{database}.h")
+    with pytest.raises(LookupError, match="s.absent"):
+        monitor.record(DAY)
+    assert_rows(counts(monitor), [("busy", DAY, 5)])
+
+
+def test_a_table_keeps_its_own_run_date_and_reason_columns(spark, database):
+    values = [(day(-age), "mine") for age in (0, 40, 50, 60)]
+    sources = Tables(spark, t=literal_rows(spark, values, "run_date date, reason string"))
+    recent = {"s.t": rules.recent("run_date", DAY)}
+    with pytest.raises(ValueError, match="both a column and the run day"):
+        RuleMonitor(sources, {"s.t": "run_date > '2024-01-01'"}, f"{database}.h").record(DAY)
+    RuleMonitor(sources, recent, f"{database}.h").record(DAY)
+    assert spark.table(f"{database}.h").first().condition_ratio == 0.25
+    for options, name in (({}, "_reason"), ({"reason_column": "why"}, "why")):
+        saved = quarantine_failures(sources, recent, database, **options)["s.t"]
+        assert_rows(saved["reason", name], [("mine", "value")] * 3)
+
+
+def test_a_default_stands_in_for_a_missing_value(sources, database):
+    conditions = {"a.busy": rules.between("n", 0, 1), "b.busy": rules.between("n", 0, 1, default=0)}
+    monitor = RuleMonitor(sources, conditions, f"{database}.h")
+    monitor.record(DAY)
+    assert_rows(monitor.history.read()["schema_name", "condition_ratio"], [("a", 0.2), ("b", 0.4)])
+
+
 def test_a_rerun_replaces_the_quarantine(sources, database):
     quarantine_failures(sources, {"s.busy": rules.greater_than("n", 5)}, database)
     saved = quarantine_failures(sources, {"s.busy": rules.greater_than("n", 0)}, database)

@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from itertools import starmap
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _count(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count yesterday's rows of the registered tables, and report on them."""
-    columns = json.loads(options.registry.read_text())
-    entries = [(*parse_table_name(name), column) for name, column in columns.items()]
+    entries = starmap(_registry_row, json.loads(options.registry.read_text()).items())
     monitor, run_day = _count_monitor(spark, options), options.run_time.date()
     monitor.register(registry_from_rows(spark, entries, run_day), run_day)
     monitor.record(DayRange.ending(_yesterday(options), options.days))
@@ -141,6 +141,12 @@ def _plan(spark: SparkSession, options: Namespace) -> DataFrame:
     return PLANS[options.name](spark, options.data_dir)
 
 
+def _registry_row(name: str, setting: str | dict[str, str]) -> tuple[str | None, ...]:
+    named = {"column": setting} if isinstance(setting, str) else setting
+    partitions = named.get("day_partition"), named.get("month_partition")
+    return *parse_table_name(name), named["column"], *partitions
+
+
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
     return ParquetFolder(spark, options.folder) if options.folder else CatalogSources(spark)
 
@@ -198,7 +204,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("day", type=date.fromisoformat, help="day to report on")
     report.add_argument("--kind", choices=["volume", *_REPORTS], default="volume")
     extract = command("extract", _extract, lookback)
-    extract.add_argument("--path", help="make the target an external table below this folder")
+    extract.add_argument("--path", help="make the target an external table in this new folder")
     extract.add_argument("--date-column", default=DATE_COLUMN, help="column that dates a row")
     extract.add_argument("--columns", nargs="+", default=SALES_COLUMNS, help="columns to keep")
     command("roll-forward", _roll_forward, lookback)

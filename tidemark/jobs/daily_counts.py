@@ -1,6 +1,7 @@
 """The daily count monitor: how many rows each registered table received on each day."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
 
@@ -8,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DayRange
-from tidemark.functions.names import DAY_KEY, TABLE_KEY
+from tidemark.functions.names import DAY_KEY
+from tidemark.operators.frames import union_all
 from tidemark.operators.registry import (
     REGISTRY_SCHEMA,
     Entry,
     count_days,
+    day_spans,
     newest_entries,
     rows_about,
     table_days,
     unrecorded,
     usable_entries,
 )
-from tidemark.operators.volume import Baseline, volume_report
-from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, MetricHistory
+from tidemark.operators.volume import Baseline, volume_report, with_stored_columns
+from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, MetricHistory, with_month
 from tidemark.sources.readers import Sources
 from tidemark.sources.tables import PartitionedTable
 from tidemark.sources.workspace import materialize
@@ -70,8 +73,7 @@ class DailyCountMonitor:
         """
         usable = self._open_tables()
         missing = materialize(unrecorded(self.history.on_days(days), usable, days))
-        bounds = missing.groupBy(TABLE_KEY).agg(F.min("count_date"), F.max("count_date"))
-        spans = {(schema, table): DayRange(*span) for schema, table, *span in bounds.collect()}
+        spans = day_spans(missing)
         logger.info("Counting %d of %d usable tables", len(spans), len(usable))
         for keys in batched(sorted(spans), self.tables_per_write):
             row_days = (usable[key].row_days(spans[key]) for key in keys)
@@ -81,20 +83,31 @@ class DailyCountMonitor:
         return stored.join(missing, DAY_KEY, "semi").select(stored.columns)
 
     def recount(self, days: DayRange) -> DataFrame:
-        """Count ``days`` afresh to take in late rows, and return each day's old and new count."""
+        """Count ``days`` afresh to take in late rows, and return each day's old and new count.
+
+        All corrections are stored together, so a month is rewritten at most once, and not at all
+        if its rows are right already.
+        """
         spark, usable = self.sources.spark, self._open_tables()
-        before = materialize(
-            self.recorded(days).groupBy(DAY_KEY).agg(F.max("record_count").alias("previous_count"))
-        )
-        for keys in batched(usable, self.tables_per_write):
+
+        def counted(keys: Sequence[tuple[str, str]]) -> DataFrame:
             row_days = (usable[key].row_days(days) for key in keys)
-            self.history.correct(count_days(row_days, table_days(spark, keys, days)))
+            return materialize(count_days(row_days, table_days(spark, keys, days)))
+
+        counts = union_all(map(counted, list(batched(usable, self.tables_per_write)) or [()]))
+        values = F.struct("record_count", "condition_date", "month")
+        before = self.recorded(days).groupBy(DAY_KEY)
+        before = before.agg(F.max(values).alias("stored"), F.count("*").alias("stored_rows"))
+        compared = materialize(with_month(counts).join(before, DAY_KEY, "left"))
+        stale = compared.where(~values.eqNullSafe(F.col("stored")) | (F.col("stored_rows") > 1))
+        if not stale.isEmpty():
+            self.history.correct(stale.select(counts.columns))
         self.history.analyze()
         previous, current = F.col("previous_count"), F.col("record_count")
         change = F.when(previous.isNull(), "inserted").when(previous == current, "unchanged")
         return (
             self.recorded(days)
-            .join(before, DAY_KEY, "left")
+            .join(compared.selectExpr(*DAY_KEY, "stored.record_count AS previous_count"), DAY_KEY)
             .select(*DAY_KEY, previous, current, change.otherwise("updated").alias("change_kind"))
         )
 
@@ -102,9 +115,16 @@ class DailyCountMonitor:
         """The history's rows for the usable tables on ``days``."""
         return rows_about(self.history.on_days(days), self._usable_keys or self._open_tables())
 
-    def report(self, day: date, baseline: Baseline = Baseline.PEAK) -> DataFrame:
-        """The volume report for every table in the history, registered or not."""
+    def report(
+        self, day: date, baseline: Baseline = Baseline.PEAK, stored_columns: bool = False
+    ) -> DataFrame:
+        """The volume report for every table in the history, registered or not.
+
+        ``condition_date`` is the report day or, with ``stored_columns``, what the history holds.
+        """
         report = volume_report(self.history.read(), day, baseline)
+        if stored_columns:
+            return with_stored_columns(report, self.history.read(), day)
         return report.withColumn("condition_date", F.lit(day))
 
     def _open_tables(self) -> dict[tuple[str, str], Entry]:

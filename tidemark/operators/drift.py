@@ -2,26 +2,40 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
-from tidemark.functions.dates import DayRange, with_day
-from tidemark.functions.names import DAY_KEY, TABLE_KEY, quoted
+from tidemark.functions.dates import DayRange, day_of
+from tidemark.functions.names import DAY_KEY, TABLE_KEY, column_named, quoted
 from tidemark.operators.frames import stacked
-from tidemark.operators.registry import KEY_SCHEMA, Entry, count_days, rows_about
+from tidemark.operators.registry import KEY_SCHEMA, Entry, count_days, day_spans, rows_about
 from tidemark.operators.series import BASELINE_DAYS, daily_series
+from tidemark.sources.literals import literal_rows
+from tidemark.sources.workspace import materialize
 
 _NULL_TALLY_SCHEMA = f"{KEY_SCHEMA}, is_day boolean, rows bigint, column_name string, nulls bigint"
+_VALUE_SCHEMA = "is_recent boolean, column int, number double, digits decimal(38,0), text string"
 
 
 def count_drift(entries: Sequence[Entry], history: DataFrame) -> DataFrame:
     """The recorded days whose count differs from what the table holds now.
 
-    Rows gained point at a backfill beyond the reach of the recount, and rows lost at a purge.
+    Rows gained point at a backfill beyond the reach of the recount, and rows lost at a purge. A
+    table is read only from its first recorded day to its last.
     """
-    recorded = daily_series(rows_about(history, (entry.key for entry in entries)))
-    row_days = (entry.row_days() for entry in entries)
+    by_key = {entry.key: entry for entry in entries}
+    recorded = materialize(daily_series(rows_about(history, by_key)))
+    row_days = (by_key[key].row_days(span) for key, span in day_spans(recorded).items())
     return (
         count_days(row_days, recorded.withColumnRenamed("record_count", "recorded_count"))
         .select(*DAY_KEY, "recorded_count", F.col("record_count").alias("current_count"))
@@ -43,8 +57,8 @@ def null_drift(
         names = entry.rows.columns
         nulls = F.array(*(F.expr(f"count_if({quoted(name)} IS NULL)") for name in names))
         return entry.label(
-            with_day(entry.rows, entry.condition_column, "_day", DayRange.lookback(day, days))
-            .groupBy((F.col("_day") == day).alias("is_day"))
+            entry.rows_on(DayRange.lookback(day, days))
+            .groupBy((day_of(entry.rows, entry.condition_column) == day).alias("is_day"))
             .agg(F.count("*").alias("rows"), F.map_from_arrays(F.lit(names), nulls).alias("nulls"))
             .select("is_day", "rows", F.explode("nulls").alias("column_name", "nulls"))
         )
@@ -59,3 +73,90 @@ def null_drift(
         )
         .withColumn("share_change", F.col("null_share") - F.col("baseline_share"))
     )
+
+
+def value_drift(
+    spark: SparkSession, entries: Sequence[Entry], recent: DayRange, baseline_from: date
+) -> DataFrame:
+    """How far each column's values on the ``recent`` days lie from those since ``baseline_from``.
+
+    Numbers are compared by the Kolmogorov-Smirnov distance, texts and flags by total variation.
+    Both are exact, run from 0 to 1, and are null if a period has no values. Columns whose names end
+    in ``_id`` are left out.
+    """
+    profiled = [(entry, fields) for entry in entries if (fields := _drifting_fields(entry.rows))]
+    columns = [(*entry.key, field.name) for entry, fields in profiled for field in fields]
+    days = DayRange(baseline_from, recent.last)
+
+    def values_of(entry: Entry, fields: list[StructField]) -> DataFrame:
+        values = (_comparable(field, columns.index((*entry.key, field.name))) for field in fields)
+        is_recent = recent.contains(column_named(entry.condition_column))
+        return entry.rows_on(days).select(is_recent.alias("is_recent"), F.inline(F.array(*values)))
+
+    frequencies = (
+        stacked(spark, starmap(values_of, profiled), _VALUE_SCHEMA)
+        .where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("column", "number", "digits", "text")
+        .agg(F.expr("count_if(is_recent) AS recent"), F.expr("count_if(NOT is_recent) AS baseline"))
+    )
+    names = ((number, *column) for number, column in enumerate(columns))
+    return (
+        literal_rows(spark, names, f"column int, {KEY_SCHEMA}, column_name string")
+        .join(_distances(frequencies), "column", "left")
+        .fillna(0, ["recent_count", "baseline_count", "new_values"])
+        .drop("column")
+    )
+
+
+def _drifting_fields(rows: DataFrame) -> list[StructField]:
+    kinds = StringType | BooleanType | NumericType
+    return [f for f in rows.schema if isinstance(f.dataType, kinds) and not f.name.endswith("_id")]
+
+
+def _comparable(field: StructField, number: int) -> Column:
+    """A value in a form common to all columns. Exact digits tell apart what a double cannot."""
+    value, kind, none = column_named(field.name), field.dataType, F.lit(None)
+    is_number = isinstance(kind, NumericType)
+    is_exact = isinstance(kind, IntegralType | DecimalType)
+    digits = F.translate(value.cast("string"), ".", "") if is_exact else none
+    return F.struct(
+        F.lit(number).alias("column"),
+        (value if is_number else none).cast("double").alias("number"),
+        digits.cast("decimal(38,0)").alias("digits"),
+        (none if is_number else value).cast("string").alias("text"),
+    )
+
+
+def _distances(frequencies: DataFrame) -> DataFrame:
+    """Each column's totals and distance, from how often each of its values occurs in each period.
+
+    A column may have as many values as rows. So the values are sorted in slices, each of which sums
+    up its own, and one row per slice says how many came before it.
+    """
+    sliced = materialize(
+        frequencies.repartitionByRange("column", "number", "digits", F.xxhash64("text"))
+        .drop("text")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    slices = sliced.groupBy("column", "slice").sum("recent", "baseline")
+    whole = Window.partitionBy("column")
+    in_slice = Window.partitionBy("column", "slice").orderBy("number", "digits")
+    shares, running = {}, {}
+    for period in ("recent", "baseline"):
+        own, total = F.col(f"sum({period})"), f"{period}_count"
+        before = F.sum(own).over(whole.orderBy("slice")) - own
+        slices = slices.withColumns({total: F.sum(own).over(whole), f"{period}_before": before})
+        shares[period] = F.try_divide(period, total)
+        so_far = F.col(f"{period}_before") + F.sum(period).over(in_slice)
+        running[period] = F.try_divide(so_far, total)
+    is_number = F.col("number").isNotNull()
+    gap = F.when(is_number, running["recent"] - running["baseline"])
+    return (
+        sliced.join(F.broadcast(slices), ["column", "slice"])
+        .withColumn("gap", F.abs(gap.otherwise(shares["recent"] - shares["baseline"])))
+        .groupBy("column", "recent_count", "baseline_count")
+        .agg(
+            F.count_if(F.col("baseline") == 0).alias("new_values"),
+            F.when(F.some(is_number), F.max("gap")).otherwise(F.sum("gap") / 2).alias("distance"),
+        )
+    )

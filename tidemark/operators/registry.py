@@ -5,14 +5,21 @@ collected to build the plans; the rows of the tables they name never are.
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tidemark.functions.dates import DayRange, days_between
 from tidemark.functions.names import DAY_KEY, TABLE_KEY, column_named, quoted
@@ -25,7 +32,9 @@ logger = logging.getLogger(__name__)
 
 KEY_SCHEMA = "schema_name string, table_name string"
 ENTRY_SCHEMA = f"{KEY_SCHEMA}, condition_column string"
-REGISTRY_SCHEMA = f"{ENTRY_SCHEMA}, last_updated date"
+_PARTITIONS = ("day_partition", "month_partition")
+_FULL_ENTRY_SCHEMA = f"{ENTRY_SCHEMA}, day_partition string, month_partition string"
+REGISTRY_SCHEMA = f"{_FULL_ENTRY_SCHEMA}, last_updated date"
 
 _ROW_DAYS_SCHEMA = f"{KEY_SCHEMA}, count_date date"
 
@@ -45,12 +54,19 @@ class Outcome(StrEnum):
 
 @dataclass(frozen=True, eq=False)
 class Entry:
-    """A registry entry together with the rows it names, if the table exists."""
+    """A registry entry together with the rows it names, if the table exists.
+
+    If the table is partitioned by the day or the month of its condition column, naming that
+    partition column lets a count of some days open only those partitions. It may hold ISO text
+    (``2024-02-29``, ``2024-02``), a number (20240229, 202402) or a date, for a month its first.
+    """
 
     schema_name: str
     table_name: str
     condition_column: str
     rows: DataFrame | None
+    day_partition: str | None = None
+    month_partition: str | None = None
 
     @property
     def key(self) -> tuple[str, str]:
@@ -69,10 +85,20 @@ class Entry:
             return Outcome.NOT_TEMPORAL
         return Outcome.OK
 
+    def rows_on(self, days: DayRange) -> DataFrame:
+        """The table's rows on ``days``."""
+        rows = self.rows.where(days.contains(column_named(self.condition_column)))
+        for name, pattern in ((self.day_partition, "%Y-%m-%d"), (self.month_partition, "%Y-%m")):
+            if name in rows.columns:
+                rows = rows.where(_partition_holds(rows.schema[name], pattern, days))
+            elif name is not None:
+                logger.warning("%r.%r has no column %r, so all of it is read", *self.key, name)
+        return rows
+
     def row_days(self, within: DayRange | None = None) -> DataFrame:
         """The table's name and the day, as ``count_date``, of all its rows or those in a range."""
         day = column_named(self.condition_column).cast("date")
-        rows = self.rows if within is None else self.rows.where(within.contains(day))
+        rows = self.rows if within is None else self.rows_on(within)
         return self.label(rows.select(day.alias("count_date")))
 
     def label(self, metrics: DataFrame) -> DataFrame:
@@ -80,11 +106,26 @@ class Entry:
         return tagged(metrics, schema_name=self.schema_name, table_name=self.table_name)
 
 
+def _partition_holds(partition: StructField, pattern: str, days: DayRange) -> Column:
+    column, bounds = column_named(partition.name), (days.first, days.last)
+    first, last = (day.strftime(pattern) for day in bounds)
+    if isinstance(partition.dataType, StringType):
+        return column.between(first, last)
+    if isinstance(partition.dataType, IntegralType):
+        return column.between(*(int(text.replace("-", "")) for text in (first, last)))
+    starts = (datetime.strptime(text, pattern).date() for text in (first, last))
+    return DayRange(*starts).contains(column)
+
+
 def registry_from_rows(
-    spark: SparkSession, entries: Iterable[tuple[str, str, str]], day: date
+    spark: SparkSession, entries: Iterable[Sequence[str | None]], day: date
 ) -> DataFrame:
-    """A registry from (schema, table, date column) triples, last updated on ``day``."""
-    return literal_rows(spark, entries, ENTRY_SCHEMA).withColumn("last_updated", F.lit(day))
+    """A registry last updated on ``day``, from rows of schema, table and date column.
+
+    A row may go on to name the table's ``day_partition`` and ``month_partition``; see ``Entry``.
+    """
+    rows = ((*entry, None, None)[:5] for entry in entries)
+    return literal_rows(spark, rows, _FULL_ENTRY_SCHEMA).withColumn("last_updated", F.lit(day))
 
 
 def table_keys(spark: SparkSession, keys: Iterable[tuple[str, str]]) -> DataFrame:
@@ -102,6 +143,12 @@ def table_days(spark: SparkSession, keys: Iterable[tuple[str, str]], days: DayRa
     return table_keys(spark, keys).withColumn("count_date", days.each_day())
 
 
+def day_spans(rows: DataFrame) -> dict[tuple[str, str], DayRange]:
+    """From the first ``count_date`` to the last, for each of some configured tables."""
+    bounds = rows.groupBy(TABLE_KEY).agg(F.min("count_date"), F.max("count_date"))
+    return {(schema, table): DayRange(*span) for schema, table, *span in bounds.collect()}
+
+
 def unrecorded(history: DataFrame, keys: Collection[tuple[str, str]], days: DayRange) -> DataFrame:
     """The ``table_days`` for which the history has no row yet."""
     recorded = rows_about(history, keys).select(DAY_KEY).distinct()
@@ -110,20 +157,27 @@ def unrecorded(history: DataFrame, keys: Collection[tuple[str, str]], days: DayR
 
 def newest_entries(registry: DataFrame) -> DataFrame:
     """The most recently updated entry of each table; of several, the first by column name."""
-    recency = F.struct(-F.unix_date("last_updated"), "condition_column")
-    return registry.groupBy(TABLE_KEY).agg(
-        F.min_by("condition_column", recency).alias("condition_column")
-    )
+    newest = F.min(F.struct(-F.unix_date("last_updated"), "condition_column", *_PARTITIONS))
+    settings = (newest[name].alias(name) for name in ("condition_column", *_PARTITIONS))
+    return _with_partitions(registry).groupBy(TABLE_KEY).agg(*settings)
 
 
 def resolve(registry: DataFrame, sources: Sources) -> list[Entry]:
     """Look up the table of every distinct entry, usable or not."""
-    entries = sorted(set(registry.select(*TABLE_KEY, "condition_column").collect()))
+    rows = _with_partitions(registry).select(*TABLE_KEY, "condition_column", *_PARTITIONS).collect()
+    partitions = {row[:3]: row[3:] for row in sorted(rows, key=repr)}
     return map_concurrently(
-        sources.spark, lambda entry: Entry(*entry, sources.find(*entry[:2])), entries
+        sources.spark,
+        lambda entry: Entry(*entry, sources.find(*entry[:2]), *partitions[entry]),
+        sorted(partitions),
     )
 
 
+def _with_partitions(registry: DataFrame) -> DataFrame:
+    absent = [name for name in _PARTITIONS if name not in registry.columns]
+    return registry.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
 def usable_entries(registry: DataFrame, sources: Sources) -> list[Entry]:
     """The newest entry of each table, if it can be used. The others are logged and skipped."""
     usable = []
@@ -142,7 +196,7 @@ def count_day(entry: Entry, day: date) -> DataFrame:
     return entry.rows.sparkSession.sql(
         _DAY_COUNT_QUERY,
         args={"column": quoted(entry.condition_column), "day": day},
-        table=entry.rows,
+        table=entry.rows_on(DayRange.ending(day)),
     )
 
 

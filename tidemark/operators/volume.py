@@ -1,5 +1,6 @@
 """Reports that compare a day's volume with the days before it."""
 
+from collections.abc import Mapping
 from datetime import date
 from enum import StrEnum
 
@@ -84,6 +85,30 @@ def volume_report(
     )
 
 
+def with_stored_columns(report: DataFrame, history: DataFrame, day: date) -> DataFrame:
+    """Add to a day's report whatever further columns its history has, from the rows it used."""
+    used = fullest_rows(history.where(F.col("count_date") == day))
+    return report.join(used.drop("count_date", "record_count"), TABLE_KEY)
+
+
+def combined_report(histories: Mapping[str, tuple[DataFrame, date]]) -> DataFrame:
+    """The reports of several histories side by side, each for its own day and under its own prefix.
+
+    A history gives ``<prefix>_count``, ``_avg`` and ``_percent``, then its further columns, which
+    get the prefix only if their name is taken. They are null for a table that it lacks on its day.
+    """
+    combined = None
+    for prefix, (history, day) in histories.items():
+        report = volume_report(history, day).drop("days_since_last_count")
+        report = report.toDF(*TABLE_KEY, f"{prefix}_count", f"{prefix}_avg", f"{prefix}_percent")
+        report = with_stored_columns(report, history, day)
+        if combined is not None:
+            taken = {name: f"{prefix}_{name}" for name in combined.drop(*TABLE_KEY).columns}
+            report = combined.join(report.withColumnsRenamed(taken), TABLE_KEY, "full")
+        combined = report
+    return combined
+
+
 def two_baseline_report(history: DataFrame, day: date, days: int = BASELINE_DAYS) -> DataFrame:
     """The volume report with the peak and the latest baseline side by side."""
     return _recorded(table_baselines(history, day, days)).select(

@@ -14,6 +14,7 @@ from tidemark.parallel import map_concurrently
 from tidemark.plans.sql_parts import REGISTERED, RULES, report_sql
 from tidemark.plans.warehouse import (
     LAST_MONTH,
+    LOOKBACK,
     RUN_DAY,
     SOURCE_TABLES,
     YESTERDAY,
@@ -265,3 +266,10 @@ def column_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir)
     entries = registry.usable_entries(warehouse.read("table_registry"), warehouse)
     return drift.null_drift(spark, entries, YESTERDAY)
+
+
+def column_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values of last week lie from those of the rest of the lookback."""
+    warehouse = open_warehouse(spark, data_dir)
+    entries = registry.usable_entries(warehouse.read("table_registry"), warehouse)
+    return drift.value_drift(spark, entries, DayRange.ending(YESTERDAY, 7), LOOKBACK.first)

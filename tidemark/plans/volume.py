@@ -238,6 +238,30 @@ FROM compared
 """
 
 
+def combined_monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's count and today's size of every table, each against its baseline."""
+    counts, sizes = (read(spark, data_dir, name) for name in ("count_history", "profile_history"))
+    return volume.combined_report({"day": (counts, YESTERDAY), "total": (sizes, RUN_DAY)})
+
+
+def _prefixed_report_sql(prefix: str, history: str, day: date, stored: str) -> str:
+    return f"""
+    WITH {report_sql(history, day)}
+    SELECT schema_name, table_name, record_count AS {prefix}_count,
+           latest_7_day_avg AS {prefix}_avg, percent_of_average AS {prefix}_percent,
+           max({stored}) AS {stored}
+    FROM report JOIN {history} USING (schema_name, table_name, record_count)
+    WHERE count_date = DATE '{day}' GROUP BY ALL
+    """
+
+
+COMBINED_MONITOR_REPORT_SQL = f"""
+SELECT * FROM ({_prefixed_report_sql("day", "count_history", YESTERDAY, "condition_date")})
+FULL JOIN ({_prefixed_report_sql("total", "profile_history", RUN_DAY, "condition_ratio")})
+USING (schema_name, table_name)
+"""
+
+
 def move_column_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report runs with their status as the last column and everything else as it was."""
     return move_last(read(spark, data_dir, "report_runs"), "report_status")
