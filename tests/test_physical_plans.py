@@ -1,16 +1,17 @@
 """What keeps the jobs fast on large data: pruned scans, few shuffles and no crowded task."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, count_history, sample_dir
+from tests.support import DAY, count_history, profile_history, sample_dir, settings
 from tidemark.functions.dates import DayRange, timestamp_literal
 from tidemark.operators import lookback
 from tidemark.operators.series import daily_series
 from tidemark.plans.index import PLANS
-from tidemark.plans.warehouse import LOOKBACK, RUN_TIME, read
+from tidemark.plans.warehouse import LOOKBACK, RUN_DAY, RUN_TIME, read
 from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, MetricHistory
 
 # The most scans and shuffles that each plan may take.
@@ -87,3 +88,13 @@ def test_copies_of_a_history_row_are_combined_before_any_shuffle(spark, capsys):
     history = spark.range(10_000).withColumns(key | {"record_count": F.col("id")})
     below_the_first_shuffle = executed_plan(daily_series(history), capsys).rsplit("Exchange", 1)[1]
     assert "partial_max" in below_the_first_shuffle
+
+
+def test_a_much_repeated_profile_row_is_joined_in_many_tasks(spark, tmp_path):
+    history = profile_history(spark, {"t": [((RUN_DAY - DAY).days, 5, 0.5)] * 4000})
+    history.write.parquet(f"{tmp_path}/profile_history.parquet")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = PLANS["join_baseline"](spark, str(tmp_path))
+        tasks = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 1000

@@ -8,6 +8,7 @@ from tidemark.functions.labels import caption, percent_label
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import indicator, percent_of, rounded
 from tidemark.operators.frames import tagged
+from tidemark.operators.registry import rows_about
 from tidemark.operators.volume import trend_table
 from tidemark.plans.sql_parts import DATED_SALES, percent_sql, rounded_sql, trend_sql
 from tidemark.plans.warehouse import RUN_DAY, RUN_TIME, read
@@ -138,12 +139,10 @@ SELECT run_id, schema_name || '.' || table_name AS table_full_name FROM report_r
 def split_qualified_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed rule's schema and table, and when that table was last profiled."""
     rules = read(spark, data_dir, "table_rules")
-    profiled = read(spark, data_dir, "profile_history").groupBy(TABLE_KEY)
-    return (
-        rules.withColumn("parts", names.name_parts("table_full_name"))
-        .select("rule_id", "parts.*")
-        .join(profiled.agg(F.max("count_date").alias("last_profiled")), TABLE_KEY, "left")
-    )
+    named = rules.select("rule_id", F.inline(F.array(names.name_parts("table_full_name"))))
+    listed = named.select(TABLE_KEY).dropna().distinct().collect()
+    profiled = rows_about(read(spark, data_dir, "profile_history"), listed).groupBy(TABLE_KEY)
+    return named.join(profiled.agg(F.max("count_date").alias("last_profiled")), TABLE_KEY, "left")
 
 
 SPLIT_QUALIFIED_NAME_SQL = r"""

@@ -99,7 +99,10 @@ FROM trend GROUP BY schema_name, table_name
 def join_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's profile rows as they are stored, repeats included, each with its table's baseline."""
     today = read(spark, data_dir, "profile_history").where(F.col("count_date") == RUN_DAY)
-    return today.join(baseline_by_table(spark, data_dir), TABLE_KEY)
+    # Repeated rows are alike in all but their place, so that is what spreads them over tasks.
+    placed = today.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    baselines = baseline_by_table(spark, data_dir)
+    return frames.salted_lookup(placed, baselines, TABLE_KEY, "_place").drop("_place")
 
 
 JOIN_BASELINE_SQL = f"""

@@ -1,8 +1,12 @@
 """Reading, creating, appending to and replacing tables. Each plan returns what it reads back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.names import TABLE_KEY
+from tidemark.jobs.daily_counts import DailyCountMonitor
 from tidemark.operators import registry
+from tidemark.plans.sql_parts import REGISTERED
 from tidemark.plans.warehouse import RUN_DAY, YESTERDAY, open_warehouse, read
 from tidemark.sources.histories import COUNT_HISTORY_SCHEMA, PROFILE_HISTORY_SCHEMA, MetricHistory
 from tidemark.sources.literals import literal_rows
@@ -55,13 +59,23 @@ ENSURE_TABLE_SQL = "SELECT * FROM profile_history"
 
 
 def overwrite_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored history after all its partitions were replaced from the warehouse's copy."""
-    history = _stored_profiles(spark, data_dir)
-    history.replace(read(spark, data_dir, "profile_history"))
-    return history.read()
-
-
-OVERWRITE_PARTITIONED_SQL = "SELECT * FROM profile_history"
+    """The stored registry after today's entries replaced it, with each table's recorded rows."""
+    warehouse, database = open_warehouse(spark, data_dir), new_database(spark)
+    monitor = DailyCountMonitor(warehouse, f"{database}.registry", f"{database}.counts")
+    entries = warehouse.read("table_registry")
+    monitor.register(entries, YESTERDAY)
+    monitor.register(entries, RUN_DAY)
+    sizes = warehouse.read("count_history").groupBy(TABLE_KEY)
+    stored = monitor.registry.read().select(entries.columns)
+    return stored.join(sizes.agg(F.count("*").alias("history_rows")), TABLE_KEY, "left").fillna(0)
+
+
+OVERWRITE_PARTITIONED_SQL = f"""
+WITH {REGISTERED}
+SELECT schema_name, table_name, condition_column, DATE '{RUN_DAY}' AS last_updated,
+       count(count_date) AS history_rows
+FROM newest LEFT JOIN count_history USING (schema_name, table_name) GROUP BY ALL
+"""
 
 
 def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +91,12 @@ SELECT * REPLACE (strftime(count_date, '%Y-%m') AS month) FROM count_history
 
 
 def replace_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report runs saved twice as the same external table, which then holds them once."""
+    """The folder of an external table of report runs, after all runs replaced the failed ones."""
     runs = read(spark, data_dir, "report_runs")
     name, path = f"{new_database(spark)}.report_runs", new_folder(spark, "external")
+    replace_table(runs.where("report_status = 'failed'"), name, path)
     replace_table(runs, name, path)
-    return replace_table(runs, name, path)
+    return spark.read.parquet(path)
 
 
 REPLACE_EXTERNAL_TABLE_SQL = "SELECT * FROM report_runs"
