@@ -1,12 +1,15 @@
-"""From reports to alerts: a headline per schema, and evidence for where to set the threshold."""
+"""From reports to alerts: headlines, notices, and evidence for where to set the threshold."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import DAY_KEY, TABLE_KEY
 from tidemark.functions.numbers import share
+from tidemark.operators.frames import salted_lookup
+from tidemark.operators.series import BASELINE_DAYS, by_day, daily_series, value_on
 from tidemark.operators.volume import Baseline
 
 # Percentages of the baseline below which a day could raise an alert.
@@ -31,6 +34,46 @@ def schema_statuses(status_report: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(history: DataFrame, day: date) -> DataFrame:
+    """The tables that got into trouble on ``day`` or out of it, with that ``notice``.
+
+    A table that has been counted before is in trouble on a day without a count, or with less than
+    half its trailing average.
+    """
+    earlier = by_day().rowsBetween(-BASELINE_DAYS, -1)
+    count = F.col("record_count").cast("decimal(20,0)")
+    is_low = 2 * count * F.count("*").over(earlier).cast("int") < F.sum(count).over(earlier)
+
+    def in_trouble(on: date) -> Column:
+        return (F.min("count_date") < on) & F.coalesce(value_on(on, "is_low"), F.lit(True))
+
+    today, before = in_trouble(day), in_trouble(day - timedelta(days=1))
+    notice = F.when(today & ~before, "alert").when(before & ~today, "recovered")
+    return (
+        daily_series(history, until=day)
+        .withColumn("is_low", is_low)
+        .groupBy(TABLE_KEY)
+        .agg(notice.alias("notice"), value_on(day, "record_count").alias("record_count"))
+        .dropna(subset="notice")
+    )
+
+
+def addressed(notices: DataFrame, report_runs: DataFrame, day: date) -> DataFrame:
+    """Each table's notice once per ``recipient`` of its reports so far, with ``report_names``.
+
+    A notice that nobody would get is kept, without a recipient.
+    """
+    audience = (
+        report_runs.where(F.col("report_date") <= day)
+        .withColumn("recipient", F.explode(F.array_compact("recipients")))
+        .groupBy(*TABLE_KEY, "recipient")
+        .agg(F.sort_array(F.collect_set("report_name")).alias("report_names"))
+    )
+    told = salted_lookup(audience, notices, TABLE_KEY, "recipient").dropna(subset="notice")
+    untold = notices.join(audience.select(TABLE_KEY).distinct(), TABLE_KEY, "anti")
+    return told.unionByName(untold.withColumn("report_names", F.array()), allowMissingColumns=True)
+
+
 def threshold_sweep(
     replayed: DataFrame, report_runs: DataFrame, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:

@@ -5,12 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import activity, extracts, histories, models, monitors, quality, streams, volume
+from tidemark.plans import (
+    activity,
+    extracts,
+    histories,
+    loads,
+    models,
+    monitors,
+    quality,
+    streams,
+    volume,
+)
 from tidemark.plans.steps import columns, conditions, measures, storage
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_JOB_MODULES = (volume, monitors, histories, extracts, quality, activity, streams, models)
+_JOB_MODULES = (volume, monitors, histories, extracts, loads, quality, activity, streams, models)
 _STEP_MODULES = (storage, conditions, measures, columns)
 
 PLANS: dict[str, Plan] = {
