@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts, and update ``n_chars``. No row goes."""
+    """Take each source's boilerplate out of its texts, and update ``n_chars``. No row goes."""
     return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
     folder, docs = new_folder(spark, "corpus"), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
