@@ -75,7 +75,8 @@ def test_unknown_ids_are_skipped_and_broken_characters_replaced(spark):
     _, library = codec_and_library(PACKING_TOKENIZER)
     half_a_smile = library.encode("🙂").ids[:1]
     lists = [[None], [[64, None, -5, 10**9, 65]], [half_a_smile]]
-    rows = decode_ids(literal_rows(spark, lists, "ids array<long>"), tokenizer_path(PACKING_TOKENIZER))
+    table = literal_rows(spark, lists, "ids array<long>")
+    rows = decode_ids(table, tokenizer_path(PACKING_TOKENIZER))
     assert [row.text for row in rows.collect()] == ["", "ab", library.decode(half_a_smile)]
 
 

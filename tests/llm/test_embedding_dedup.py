@@ -35,7 +35,7 @@ def test_pairs_close_to_the_threshold_are_found_and_none_below_it(spark):
 def test_a_clump_and_crowded_cells_give_exact_counts(spark):
     chance = np.random.default_rng(1)
     vectors = directions(chance.normal(size=(600, 16)))
-    vectors[100:400] = vectors[0] + chance.normal(size=(300, 16)) * np.linspace(0, 0.1, 300)[:, None]
+    vectors[100:400] = vectors[0] + chance.normal(size=(300, 16)) * np.linspace([0], [0.1], 300)
     vectors[400:450] = vectors[1]
     search = GridSearch(target_recall=1, cell_rows=150, shard_rows=40, lane_rows=70)
     found = sorted(embedding_duplicates(vectors_table(spark, vectors), search=search).collect())

@@ -36,11 +36,13 @@ def test_the_curve_visits_every_cell_in_single_steps(dimension, bits):
 def test_windows_are_just_wide_enough_for_the_recall(spark, caplog, spread, most_blocks):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(100, 32))[chance.integers(100, size=4000)]
-    vectors = (centres + spread * chance.normal(size=centres.shape)) * chance.uniform(1, 1.3, (4000, 1))
+    vectors = centres + spread * chance.normal(size=centres.shape)
+    vectors *= chance.uniform(1, 1.3, (4000, 1))
     table = vectors_table(spark, vectors)
     search = CurveSearch(curves=8, block_rows=32, calibration_queries=80)
     with caplog.at_level("INFO", "tidemark.llm.neighbours"):
-        found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, search=search).collect()
+        queries = table.where("vec_id % 20 = 0")
+        found = nearest_neighbours(table, queries, 10, search=search).collect()
     lists = by_query(found)
     hits = [len(set(lists[q]) & set(brute_force(vectors, q, 10))) for q in range(0, 4000, 20)]
     assert np.mean(hits) >= 9

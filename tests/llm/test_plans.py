@@ -29,7 +29,7 @@ def test_neighbours_reach_the_recall(spark):
     np.fill_diagonal(scores, -np.inf)
     nearest = ids[np.argsort(-scores[ids % 20 == 0], axis=1)[:, :20]]
     expected = {(asker, other) for asker, own in zip(ids[ids % 20 == 0], nearest) for other in own}
-    found = {(row.query_id, row.vec_id) for row in plans.embedding_neighbours(spark, LARGE).collect()}
+    found = set(plans.embedding_neighbours(spark, LARGE).select("query_id", "vec_id").collect())
     assert len(found) == len(expected)
     assert len(found & expected) >= 0.9 * len(expected)
 

@@ -65,7 +65,8 @@ def test_sentences_are_sets_of_bare_words():
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
-    disguised = ["BLORGWIT!!", "s.n.i.v.q.u.a.t", "z u m j e x y", "blorxgwit", "snivvquat", "zum1jexy"]
+    disguised = ["BLORGWIT!!", "s.n.i.v.q.u.a.t", "z u m j e x y"]
+    disguised += ["blorxgwit", "snivvquat", "zum1jexy"]
     toxic = [f"{prose(5, 1000)} {insult} {prose(5, 1001)}" for insult in disguised]
     clean = [prose(20, seed) for seed in range(2000, 2030)]
     found = model.predict(texts_table(spark, toxic + clean)).collect()

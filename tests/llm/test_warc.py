@@ -18,8 +18,9 @@ NOON = datetime(2024, 3, 1, 12)
 # Records made up for the test, written by hand as another crawler might.
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.example/\r\nX-Note: one\r\n two\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 24\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.example/\r\n"
+    b"X-Note: one\r\n two\r\nContent-Type: application/http\r\nContent-Length: 24\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n",
 ]
 
 
@@ -29,7 +30,8 @@ def digest(payload: bytes) -> str:
 
 def read_directly(path, *filters, **options) -> list[dict]:
     reader = WarcReader({"path": str(path), "pushFilters": "true", **options}, SCHEMA)
-    assert list(reader.pushFilters([*filters, IsNotNull(("payload",))])) == [IsNotNull(("payload",))]
+    about_the_block = IsNotNull(("payload",))
+    assert list(reader.pushFilters([*filters, about_the_block])) == [about_the_block]
     batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
     return [row for batch in batches for row in batch.to_pylist()]
 
@@ -48,9 +50,11 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compressed):
     assert [row.refers_to for row in rows] == [None, None, 3, None, 6, 6, 6, None]
     for row in rows:
         html = htmls[row.page_id] or ""
-        assert (row.payload_bytes, row.payload_digest) == (len(html.encode()), digest(html.encode()))
+        assert row.payload_bytes == len(html.encode())
+        assert row.payload_digest == digest(html.encode())
         is_response = row.refers_to is None
-        assert (row.record_type, row.html) == (("response", html) if is_response else ("revisit", None))
+        assert row.record_type == ("response" if is_response else "revisit")
+        assert row.html == (html if is_response else None)
     links = records.select("record_id", "refers_to").collect()
     assert {row.refers_to for row in links} - {None} < {row.record_id for row in links}
     unpack = gzip.decompress if compressed else bytes

@@ -167,7 +167,8 @@ class _WordEncoder:
     def __call__(self, words: list[str]) -> Iterator[bytes]:
         for word in words:
             symbols = word[:-1] + _as_last(word[-1]) if self._suffix else word
-            yield array("i", [self._ids[token] for token in self._encoder.encode(symbols)]).tobytes()
+            tokens = self._encoder.encode(symbols)
+            yield array("i", [self._ids[token] for token in tokens]).tobytes()
 
 
 class _ChunkEncoder:
@@ -202,7 +203,7 @@ class _ChunkEncoder:
 class _Decoder:
     """Looks ids up in one buffer of all tokens, through a table of their offsets in it.
 
-    A byte-level decoder joins the tokens' bytes. Without a decoder, their names are joined by spaces.
+    A byte-level decoder joins the tokens' bytes. Without one, their names are joined by spaces.
     """
 
     def __init__(self, vocabulary: dict[str, int], added: dict[str, int], as_bytes: bool) -> None:

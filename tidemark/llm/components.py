@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.groups import look_up, with_group_totals
@@ -14,7 +14,7 @@ from tidemark.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
-    """Give each ``node`` of the links ``(hub, node)`` the smallest node it can reach, ``component``.
+    """Give each ``node`` of the links ``(hub, node)`` the smallest it can reach, as ``component``.
 
     Every task contracts a range of the links to one root per piece that it sees. A node seen by
     several tasks ties their roots together, which gives a much smaller graph for the next level.

@@ -14,7 +14,7 @@ _GAP = 1e-3
 
 
 class Plan(NamedTuple):
-    """Patterns as rows of pieces per size class, how many bins follow each, and what is left over."""
+    """Patterns as rows of pieces per size class, the bins that follow each, and the rest."""
 
     patterns: np.ndarray
     bins: np.ndarray
@@ -75,7 +75,9 @@ def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int, min_fill: fl
     return Plan(patterns[bins > 0], bins[bins > 0], left_over)
 
 
-def _exchange(patterns: np.ndarray, bins: np.ndarray, offers: np.ndarray, edges: np.ndarray) -> None:
+def _exchange(
+    patterns: np.ndarray, bins: np.ndarray, offers: np.ndarray, edges: np.ndarray
+) -> None:
     """Pivot offers into the basis, steepest edge first, until they have little more to give.
 
     A row of ``edges`` says how many bins of each pattern one bin of that offer would replace.

@@ -22,6 +22,7 @@ MIN_SCORE = 0.05
 
 _CHARACTERS_AT_ONCE = 1 << 19
 _COUNTS_BEFORE_SHUFFLE = 1 << 20
+_COUNTS_SCHEMA = "language string, gram long, n long"
 
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio, as a signed number.
 _MIXER = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
@@ -128,7 +129,7 @@ class LanguageProfiles:
         ).dropna()
         by_frequency = Window.partitionBy("language").orderBy(F.desc("count"), "gram")
         ranked = (
-            examples.mapInArrow(partial(_gram_counts, counter), "language string, gram long, n long")
+            examples.mapInArrow(partial(_gram_counts, counter), _COUNTS_SCHEMA)
             .groupBy("language", "gram")
             .agg(F.sum("n").alias("count"))
             .select("language", F.row_number().over(by_frequency).alias("rank"), "gram")

@@ -1,4 +1,4 @@
-"""The labelled paragraphs that the licence classifier learns from and checks its findings against."""
+"""The labelled paragraphs that the licence classifier learns from and compares findings with."""
 
 UNKNOWN = "unknown"
 NO_LICENSE = "none"

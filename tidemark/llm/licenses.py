@@ -42,7 +42,7 @@ class _Weights:
     by_gram: dict[str, list[float]]
 
     def margins(self, occurrences: DataFrame, *key: str) -> DataFrame:
-        """For each key with any known ``gram``: its distinct known ``grams`` and class ``margins``."""
+        """Each key with a known ``gram``, its distinct known ``grams`` and its ``margins``."""
         rows = [{"gram": gram, "weights": weights} for gram, weights in self.by_gram.items()]
         table = _constant_rows(occurrences.sparkSession, rows, "gram string, weights array<double>")
         sums = [bias + F.sum(F.col("weights")[at]) for at, bias in enumerate(self.intercepts)]
@@ -79,7 +79,7 @@ class LicenseClassifier:
         labelled = _constant_rows(spark, _labelled_notices(), "label string, text string")
         known = _grams(labelled, "label", "text").distinct()
         vocabulary = sorted({row.gram for row in known.select("gram").collect()})
-        variants = known.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
+        variants = known.withColumn("variant", F.explode(F.lit(list(range(_VARIANTS)))))
         is_dropped = (F.col("variant") > 0) & (_draw("text", "variant", "gram") < _DROPPED_SHARE)
         ordinary = _grams(_ordinary_paragraphs(corpus, text_column, sample_docs), "text").select(
             F.lit(NO_LICENSE).alias("label"),

@@ -58,7 +58,7 @@ def pack_documents(
     """Tokenise every whole text, end it with ``end_id``, and place each of its ids exactly once.
 
     There is one row per piece: the document's id and its ``doc_tokens``; ``start``, ``length`` and
-    ``ids``; and its ``sequence_id`` and ``offset`` there, which leaves no gaps. A null or empty text
+    ``ids``; and its ``sequence_id`` and ``offset`` there, without gaps. A null or empty text
     is the end id alone. Every row is a document, even with a null or repeated id. Equally long
     pieces are placed in order of id. Other columns are ignored, and an empty table gives no rows.
     """

@@ -16,6 +16,7 @@ _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
+_CONTENT_LENGTH = r"(?im)^Content-Length: *(\d+)"
 
 
 def page_records(
@@ -81,7 +82,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     ``refers_to`` is the ``page_id`` of its response.
     """
     is_revisit = F.col("record_type") == "revisit"
-    stated_bytes = F.regexp_extract("http_head", r"(?im)^Content-Length: *(\d+)", 1).try_cast("long")
+    stated_bytes = F.regexp_extract("http_head", _CONTENT_LENGTH, 1).try_cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
     return records.select(
         F.col("headers")["page-id"].try_cast("long").alias("page_id"),

@@ -30,7 +30,7 @@ class Sentences(NamedTuple):
         """Split at line breaks and after ``.``, ``!`` and ``?``.
 
         A word is the lower-cased letters between two spaces, so ``f.o-o*l`` is ``fool``, and so is
-        ``f o o l``. Nothing is cut off: a very long word becomes overlapping pieces, and a very long
+        ``f o o l``. Nothing is cut off: a very long word becomes overlapping pieces, and a long
         sentence several.
         """
         lines = pc.split_pattern(texts.fill_null(""), "\n")
@@ -88,7 +88,7 @@ def _join_spelled_out(words: list[str], tokens: np.ndarray, is_letter: np.ndarra
 
 
 def _cut_long_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Swap long words for pieces at the end of the list; say where each word's are, and how many."""
+    """Swap long words for pieces at the list's end; say where each word's are, and how many."""
     lengths = np.fromiter(map(len, words), int, len(words))
     first, counts = np.arange(len(words)), np.minimum(lengths, 1)
     step = _LONGEST_WORD // 2

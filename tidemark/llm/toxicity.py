@@ -224,7 +224,7 @@ def _suspects(sample: DataFrame, toxic_share: float) -> dict[str, float]:
 
 
 def _suspicion(suspects: dict[str, float], words: list[str]) -> Iterable[float]:
-    """Values that exceed 1 for significant words, and rise so steeply that the worst one decides."""
+    """Values above 1 for significant words, which rise so steeply that the worst word decides."""
     for word in words:
         yield (max(suspects.get(key, 0) for key in _keys(word)) / _SIGNIFICANT) ** 4
 

@@ -1,7 +1,7 @@
 """Web archives as a Spark data source, named ``warc``.
 
 A row is a record. The common header fields are columns, and ``headers`` maps the lower-cased names
-of all others to their values. ``http_head`` and ``payload`` are the two parts of the record's block.
+of all others to their values. ``http_head`` and ``payload`` are the two parts of its block.
 Files are reached through PyArrow, so a path may be local or the URI of any store that it knows.
 """
 
@@ -84,7 +84,7 @@ def read_warc(
     """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     Conditions in ``where`` on a header column are decided before a record's block is read. If
-    ``columns`` has neither ``http_head`` nor ``payload``, no block is read at all. A task reads whole
+    ``columns`` has neither ``http_head`` nor ``payload``, no block is read. A task reads whole
     files, about ``partition_bytes`` of them. A missing field is null and an empty folder gives no
     rows, while a damaged archive, or with ``verify_digests`` a wrong digest, fails the query.
     """
