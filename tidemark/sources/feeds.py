@@ -26,7 +26,7 @@ def file_stream(
 def replay(
     spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of ``batches`` or a few more, to work off a backlog.
+    """A stored table as a stream of so many ``batches``, to work off a backlog.
 
     A batch cannot hold less than a file, so the declared columns are first copied into small files
     below ``staging``. Keep that folder with the stream's checkpoint: a restart streams the same
@@ -36,10 +36,11 @@ def replay(
         copy = Folder(spark, f"{staging}/copy-{attempt}")
         if not copy.count():
             rows = spark.read.schema(schema).parquet(path)
-            rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+            # With this many files, rounding up the files per batch still leaves enough batches.
+            rows_per_file = min(math.ceil(rows.count() / batches**2), _MOST_ROWS_PER_FILE)
             writer = rows.write.option("maxRecordsPerFile", rows_per_file)
             writer.option(_MARK_SUCCESS, True).parquet(copy.uri, mode="append")
             break
         if copy.holds("_SUCCESS"):
             break
-    return file_stream(spark, copy.uri, schema, max(copy.count("part-*") // batches, 1))
+    return file_stream(spark, copy.uri, schema, math.ceil(copy.count("part-*") / batches))
