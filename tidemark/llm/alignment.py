@@ -19,8 +19,12 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     spare = limit - (len(long) - len(short))
     if spare < 0:
         return False
-    if np.count_nonzero(short != long[: len(short)]) <= spare:
-        return True
+    for _ in ("start", "end"):
+        differs = short != long[: len(short)]
+        if np.count_nonzero(differs) <= spare:
+            return True
+        # What the two have in common at either end costs nothing, and neither does reversing both.
+        short, long = short[differs.argmax() :][::-1], long[differs.argmax() :][::-1]
     widest, detour = spare // 2, _FIRST_DETOUR
     while detour < widest:
         if _aligns(short, long, detour, spare):
