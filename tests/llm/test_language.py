@@ -47,3 +47,9 @@ def test_ties_go_to_the_first_language_and_no_profile_to_none(spark):
     labelled = literal_rows(spark, [("nn", ENGLISH), ("nb", ENGLISH)], LABELLED)
     for rows, expected in ((labelled, "nb"), (labelled.limit(0), "und")):
         assert LanguageProfiles.fit(rows).predict(labelled).first().lang_pred == expected
+
+
+def test_a_column_with_too_many_values_to_be_languages_is_refused(spark):
+    labelled = spark.range(300).selectExpr("string(id) AS lang", "'word' AS text")
+    with pytest.raises(ValueError, match="different values"):
+        LanguageProfiles.fit(labelled)

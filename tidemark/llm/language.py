@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 # Text in a script or a language that no profile knows scores below this.
 MIN_SCORE = 0.05
 
+# This bounds the model that is broadcast. A column with more values is refused, not cut short.
+_MOST_LANGUAGES = 256
+
 _CHARACTERS_AT_ONCE = 1 << 19
 _COUNTS_BEFORE_SHUFFLE = 1 << 20
 _COUNTS_SCHEMA = "language string, gram long, n long"
@@ -135,9 +138,11 @@ class LanguageProfiles:
             .select("language", F.row_number().over(by_frequency).alias("rank"), "gram")
             .where(F.col("rank") <= size)
         )
-        profiles = defaultdict(list)
-        for language, _, gram in sorted(ranked.collect()):
+        profiles, most_rows = defaultdict(list), _MOST_LANGUAGES * size + 1
+        for language, _, gram in ranked.orderBy("language", "rank").limit(most_rows).collect():
             profiles[language].append(gram)
+        if len(profiles) > _MOST_LANGUAGES:
+            raise ValueError(f"{language_column} has more than {_MOST_LANGUAGES} different values")
         return cls(_NearestProfile(profiles, counter, size, text_grams))
 
     def column(self, spark: SparkSession, text: Column) -> Column:
