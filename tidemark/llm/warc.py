@@ -8,10 +8,11 @@ Files are reached through PyArrow, so a path may be local or the URI of any stor
 import io
 import operator
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote, urlsplit
@@ -245,7 +246,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def abort(self, messages: list[_WrittenFiles | None]) -> None:
         store, folder = _open_store(self._folder)
         for name in (name for message in messages if message for name in message.names):
-            store.delete_file(f"{folder}/_{name}")
+            with suppress(FileNotFoundError):
+                store.delete_file(f"{folder}/_{name}")
 
     def _encode(self, row: dict) -> bytes:
         defaults = {
@@ -277,7 +279,8 @@ def _python_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
     if not urlsplit(path).scheme:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(quote(path.rstrip("/"), safe="/:@?=&%"))
+    uri = re.sub(r"^s3[an]:", "s3:", path.rstrip("/"))
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@?=&%"))
 
 
 def _list_archives(path: str) -> list[fs.FileInfo]:
