@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_matches_sql, query, sample_dir
 from tidemark.llm import plans
+from tidemark.llm.__main__ import main
 from tidemark.llm.chunks import load_tokenizer, tokenizer_path
 
 SMALL, LARGE = sample_dir("sf0.01"), sample_dir("sf0.1")
@@ -123,3 +124,9 @@ def test_held_out_toxic_documents_are_found(spark, data_dir, least_f1):
     rows = plans.toxicity_scores(spark, data_dir).where("held_out").collect()
     pairs = np.array([(row.predicted, labels[row.doc_id]) for row in rows if row.doc_id in labels])
     assert 2 * pairs.all(axis=1).sum() / pairs.sum() >= least_f1
+
+
+def test_a_plan_can_be_saved_from_the_command_line(spark, tmp_path):
+    main(["boilerplate_removal", SMALL, "--output", str(tmp_path / "out")])
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(saved, SMALL, plans.BOILERPLATE_REMOVAL_SQL)
