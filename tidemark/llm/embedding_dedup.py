@@ -7,12 +7,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
 from tidemark.llm.components import connected_components, smallest_reachable
-from tidemark.llm.groups import look_up
+from tidemark.llm.groups import look_up, own_or_every_part
 from tidemark.llm.multi_index import MultiIndex
 from tidemark.llm.tasks import batch_udf, offsets_of, runs
 from tidemark.llm.vectors import as_matrix, directions, usable_vectors, usual_dimension
@@ -146,16 +146,11 @@ def _tiles(routed: DataFrame, search: GridSearch) -> DataFrame:
         )
         .where(F.greatest("shards", "lanes") > 1)
     )
-
-    def parts(count_column: str, goes_to_all: Column) -> Column:
-        count = F.greatest(count_column, F.lit(1))
-        own = F.array(F.pmod(F.xxhash64("id"), count))
-        return F.explode(F.when(goes_to_all, F.sequence(F.lit(0), count - 1)).otherwise(own))
-
+    shards, lanes = (F.greatest(name, F.lit(1)) for name in ("shards", "lanes"))
     return (
         look_up(stays, materialize(crowded), "cell", "id")
-        .withColumn("shard", parts("shards", is_visitor))
-        .withColumn("lane", parts("lanes", ~is_visitor))
+        .withColumn("shard", own_or_every_part(shards, "id", is_visitor))
+        .withColumn("lane", own_or_every_part(lanes, "id", ~is_visitor))
         .select("cell", "shard", "lane", is_visitor.alias("is_visitor"), "home", "id", "vector")
         .repartition("cell", "shard", "lane")
         .sortWithinPartitions("cell", "shard", "lane", "is_visitor")

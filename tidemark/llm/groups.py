@@ -40,6 +40,16 @@ def with_group_totals(
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def own_or_every_part(parts: Column, row_id: str, goes_to_all: Column) -> Column:
+    """A generator of one of ``parts`` numbers, chosen by the row's id, or else of all of them.
+
+    Using it twice, with the two sides of a comparison in turn going to all, cuts a group into tiles
+    in which every pair meets exactly once.
+    """
+    own = F.array(F.pmod(F.xxhash64(row_id), parts))
+    return F.explode(F.when(goes_to_all, F.sequence(F.lit(0), parts - 1)).otherwise(own))
+
+
 def fits_broadcast(row_count: int) -> bool:
     """Whether a table of so many narrow rows may be sent to every executor."""
     return row_count <= MOST_ROWS_TO_BROADCAST

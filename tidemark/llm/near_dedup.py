@@ -6,21 +6,31 @@ bucket would give, but nearly all of those alignments are spared:
 1. Exact copies are linked to their first, which alone goes into the buckets.
 2. Each member of a bucket is aligned with one pivot, its most typical member.
 3. What is left are pairs in a bucket that these links have not yet connected. Of those, documents
-   with too many shingles all their own are ruled out, and the rest are aligned.
+   with too many shingles all their own are ruled out, and the rest are searched tile by tile.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
 from tidemark.llm.components import connected_components
-from tidemark.llm.groups import broadcast_if_small, fingerprint, look_up, with_group_totals
+from tidemark.llm.groups import (
+    broadcast_if_small,
+    fingerprint,
+    look_up,
+    own_or_every_part,
+    with_group_totals,
+)
 from tidemark.llm.order_minhash import OrderMinHash
 from tidemark.llm.tasks import batch_udf
 from tidemark.operators.frames import salted_lookup
 from tidemark.sources.workspace import materialize
 
-_MEMBERS_PER_TILE = 64
+# Each side of a tile holds about so many shingles, a short text counting as ``_LEAST_WEIGHT``.
+_SHINGLES_PER_TILE_SIDE = 250_000
+_LEAST_WEIGHT = 1000
 
 
 def duplicate_classes(
@@ -96,21 +106,19 @@ def _classes(rows: DataFrame, method: OrderMinHash) -> DataFrame:
         )
     )
     members = _bucket_members(sketched.where(F.col("node") == F.col("hub")))
-    texts = materialize(
-        _only(rows, members).groupBy("node").agg(F.max("text").alias("text"))
-    )
+    texts = materialize(_only(rows, members).groupBy("node").agg(F.max("text").alias("text")))
 
     typical = F.max(F.struct("typicality", "node", "length"))
     followers = with_group_totals(members, "bucket", "node", pivot=typical)
     followers = materialize(followers.where(F.col("node") != F.col("pivot.node")))
-    with_pivots = followers.where(_lengths_allow("length", "pivot.length", method)).select(
-        F.col("pivot.node").alias("hub"), "node"
-    )
+    difference = F.abs(F.col("length") - F.col("pivot.length"))
+    lengths_allow = difference <= F.greatest("length", "pivot.length") * method.edit_share
+    with_pivots = followers.where(lengths_allow).selectExpr("pivot.node AS hub", "node")
     links = sketched.select("hub", "node").unionByName(_aligned(with_pivots, texts, method))
     classes = connected_components(links)
 
-    unconnected = _unconnected_pairs(followers.drop("pivot"), classes, texts, method)
-    further_links = materialize(_aligned(unconnected, texts, method))
+    undecided = _undecided(followers.drop("pivot"), classes, texts, method)
+    further_links = materialize(_bridges(_tiles(undecided), texts, method))
     if further_links.isEmpty():
         return classes
     known_links = classes.withColumnRenamed("component", "hub")
@@ -125,44 +133,66 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return materialize(shared.select("bucket", "node", "length", typicality.alias("typicality")))
 
 
-def _unconnected_pairs(
+def _undecided(
     members: DataFrame, classes: DataFrame, texts: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """The pairs that share a bucket, lie in different classes and might still be near copies."""
+    """The members of buckets in which documents of different classes might still be near copies."""
     classed = look_up(members, classes, "node", "bucket").withColumn(
         "component", F.coalesce("component", "node")
     )
-    undecided = materialize(_in_mixed_buckets(classed).select(*classed.columns))
-    hopeful = _only(undecided, _sharing_enough(_only(texts, undecided), method))
-    mixed = materialize(_in_mixed_buckets(hopeful))
-
-    # Members of a bucket's leading class need no pairs among themselves, so the others go to them.
-    tiles = F.ceil(F.col("size") / _MEMBERS_PER_TILE)
-    is_leading = F.col("component") == F.col("leader.component")
-    seekers = mixed.where(~is_leading).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.struct("node", "length", "component").alias("seeker"),
+    mixed = materialize(_in_mixed_buckets(classed).select(*classed.columns))
+    return _in_mixed_buckets(_only(mixed, _sharing_enough(_only(texts, mixed), method)))
+
+
+def _tiles(undecided: DataFrame) -> DataFrame:
+    """Deal the undecided documents into tiles of bounded size, as members and as seekers.
+
+    Buckets with the same leader hold largely the same documents, and are searched as one. Members
+    of the leader's class need no comparing among themselves, so only the others are seekers.
+    """
+    is_outsider = F.col("component") != F.col("leader.component")
+    roles = F.when(is_outsider, F.lit([False, True])).otherwise(F.lit([False]))
+    places = undecided.select(
+        F.col("leader.node").alias("leader"),
+        "node",
+        "component",
+        (F.greatest("length", F.lit(_LEAST_WEIGHT)) / _SHINGLES_PER_TILE_SIDE).alias("weight"),
+        F.explode(roles).alias("is_seeker"),
     )
+    is_seeker = F.col("is_seeker")
+    sides = {"shards": ~is_seeker, "lanes": is_seeker}
+    parts = {name: F.ceil(F.sum(F.when(side, F.col("weight")))) for name, side in sides.items()}
     return (
-        mixed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .join(seekers, ["bucket", "tile"])
-        .where(is_leading | (F.col("seeker.component") < F.col("component")))
-        .where(_lengths_allow("length", "seeker.length", method))
-        .select(F.col("seeker.node").alias("hub"), "node")
+        with_group_totals(materialize(places.distinct()), "leader", "node", **parts)
+        .withColumn("shard", own_or_every_part(F.col("shards"), "node", is_seeker))
+        .withColumn("lane", own_or_every_part(F.col("lanes"), "node", ~is_seeker))
+        .select("leader", "shard", "lane", "is_seeker", "node", "component")
     )
 
 
+def _bridges(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links ``(hub, node)`` between classes. Pairs are compared within tasks, and never listed."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("is_seeker", "descending")])
+        seekers = np.count_nonzero(tile["is_seeker"].to_numpy())
+        found = method.bridges(tile["text"].combine_chunks(), tile["component"].to_numpy(), seekers)
+        nodes, hubs = tile["node"].to_numpy()[np.array(found, int).reshape(-1, 2).T]
+        return pa.table({"hub": hubs, "node": nodes})
+
+    grouped = tiles.join(texts, "node").groupBy("leader", "shard", "lane")
+    return grouped.applyInArrow(search, "hub long, node long")
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's ``size`` and ``leader``."""
+    """The members of buckets with several classes, with the most typical one as ``leader``."""
     return with_group_totals(
         members,
         "bucket",
         "node",
         F.col("is_mixed"),
         is_mixed=F.min("component") < F.max("component"),
-        size=F.count("*"),
-        leader=F.max(F.struct("typicality", "component")),
+        leader=F.max(F.struct("typicality", "node", "component")),
     )
 
 
@@ -205,7 +235,3 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``node`` occurs in ``wanted``."""
     nodes = materialize(wanted.select("node").distinct())
     return rows.join(broadcast_if_small(nodes), "node", "left_semi")
-
-
-def _lengths_allow(one: str, other: str, method: OrderMinHash) -> Column:
-    return F.abs(F.col(one) - F.col(other)) <= F.greatest(one, other) * method.edit_share

@@ -65,7 +65,7 @@ class OrderMinHash:
         positions = np.arange(len(labelled), dtype=np.uint64)
         position_bits = np.uint64((1 << len(labelled).bit_length()) - 1)
         labelled_or_none = np.append(labelled, np.uint64(0))
-        factors = np.random.default_rng(self.seed).integers(_LARGEST, size=self.sketches, dtype="u8")
+        factors = np.random.SeedSequence(self.seed).generate_state(self.sketches, np.uint64)
         buckets = []
         for factor in factors | 1:
             ranks = labelled * factor
@@ -104,6 +104,29 @@ class OrderMinHash:
             verdicts.append(longest - shared <= limit and within_edits(one, other, limit))
         return pa.array(verdicts, pa.bool_())
 
+    def bridges(self, texts: pa.Array, classes: np.ndarray, seekers: int) -> list[tuple[int, int]]:
+        """Near copies that join every class that the first ``seekers`` texts reach among the rest.
+
+        A seeker's shingles are counted in all the other texts at once. It is aligned only with
+        those that share enough, and only until their class is its own.
+        """
+        shingles, classes, found = self._shingles(texts), classes.copy(), []
+        distinct, codes = np.unique(shingles.labelled(), return_inverse=True)
+        spans = [slice(*bounds) for bounds in pairwise(shingles.offsets)]
+        lengths = np.diff(shingles.offsets)
+        for seeker in range(seekers):
+            is_own = np.zeros(len(distinct), np.int32)
+            is_own[codes[spans[seeker]]] = 1
+            longest = np.maximum(lengths, lengths[seeker])
+            limits = (longest * self.edit_share).astype(int)
+            is_close = longest - np.add.reduceat(is_own[codes], shingles.offsets[:-1]) <= limits
+            for other in seekers + np.flatnonzero(is_close[seekers:]):
+                pair = shingles.hashes[spans[seeker]], shingles.hashes[spans[other]]
+                if classes[other] != classes[seeker] and within_edits(*pair, int(limits[other])):
+                    classes[classes == classes[other]] = classes[seeker]
+                    found.append((seeker, other))
+        return found
+
     def _shingles(self, texts: pa.Array) -> _Shingles:
         split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
         words = split.flatten().dictionary_encode()
