@@ -16,6 +16,54 @@ _WORDS_AT_ONCE = 1024
 _GAP_BITS = 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
+_SIEVE_SHIFT = 64 - _GAP_BITS - _SIEVE_BITS
+
+_DENSE_FEATURES = 768
+
+
+class _LandmarkIndex:
+    """The landmarks' sparse vectors, given as flat arrays of owners, features and values.
+
+    The features that most landmarks share are multiplied as a dense matrix, and the many rare ones
+    through lists of the landmarks that have them.
+    """
+
+    def __init__(
+        self, owners: np.ndarray, features: np.ndarray, values: np.ndarray, count: int
+    ) -> None:
+        self._known, numbers, uses = np.unique(features, return_inverse=True, return_counts=True)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._known >> _SIEVE_SHIFT] = True
+        self._ranks = np.argsort(np.argsort(-uses, stable=True))
+        ranks = self._ranks[numbers]
+        is_common = ranks < _DENSE_FEATURES
+        self._dense = np.zeros((_DENSE_FEATURES, count), np.float32)
+        self._dense[ranks[is_common], owners[is_common]] = values[is_common]
+        order = np.argsort(ranks, stable=True)
+        self._owners, self._values = owners[order], values[order]
+        self._starts = run_bounds(ranks[order])
+
+    def inner_products(
+        self, owners: np.ndarray, features: np.ndarray, values: np.ndarray, count: int
+    ) -> np.ndarray:
+        """The products of ``count`` other sparse vectors with every landmark's."""
+        likely = np.flatnonzero(self._sieve[features >> _SIEVE_SHIFT])
+        at = np.searchsorted(self._known[:-1], features[likely])
+        is_shared = self._known[at] == features[likely]
+        shared, ranks = likely[is_shared], self._ranks[at[is_shared]]
+        owners, values = owners[shared], values[shared]
+        dense = np.zeros((count, _DENSE_FEATURES + 1), np.float32)
+        dense[owners, np.minimum(ranks, _DENSE_FEATURES)] = values
+        products = dense[:, :-1] @ self._dense
+
+        rare = np.flatnonzero(ranks >= _DENSE_FEATURES)
+        starts = self._starts[ranks[rare]]
+        uses = self._starts[ranks[rare] + 1] - starts
+        listed = np.repeat(starts, uses) + places_within(uses)
+        cells = np.repeat(owners[rare] * products.shape[1], uses) + self._owners[listed]
+        terms = np.repeat(values[rare], uses) * self._values[listed]
+        np.add.at(products.reshape(-1), cells, terms.astype(np.float32))
+        return products
 
 
 class SubsequenceKernel:
@@ -32,32 +80,17 @@ class SubsequenceKernel:
         self._decays = decay ** np.arange(1 << _GAP_BITS, dtype=np.float32)
         self._degree = degree
         found = [(rows[words], *rest) for rows, words, *rest in self._features(landmarks)]
-        owners, features, weights = map(np.concatenate, zip(*found))
-        order = np.argsort(features)
-        self._owners, self._weights = owners[order], weights[order]
-        self._starts = run_bounds(features[order])
-        self._known = features[order][self._starts[:-1]]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[self._known >> (64 - _GAP_BITS - _SIEVE_BITS)] = True
+        self._index = _LandmarkIndex(*map(np.concatenate, zip(*found)), len(landmarks))
 
     def project(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """The matrix of the words' similarities to the landmarks, times ``weights``."""
         result = np.zeros((len(words), *weights.shape[1:]))
-        width = len(self.landmarks)
-        for rows, owners, features, values in self._features(words):
-            likely = np.flatnonzero(self._sieve[features >> (64 - _GAP_BITS - _SIEVE_BITS)])
-            at = np.searchsorted(self._known[:-1], features[likely])
-            is_shared = self._known[at] == features[likely]
-            shared, at = likely[is_shared], at[is_shared]
-            counts = self._starts[at + 1] - self._starts[at]
-            postings = np.repeat(self._starts[at], counts) + places_within(counts)
-            cells = np.repeat(owners[shared] * width, counts) + self._owners[postings]
-            products = np.repeat(values[shared], counts) * self._weights[postings]
-            cosines = np.bincount(cells, products, len(rows) * width).astype(np.float32)
+        for rows, *vectors in self._features(words):
+            cosines = self._index.inner_products(*vectors, len(rows))
             powers = cosines.copy()
             for _ in range(self._degree - 1):
                 powers *= cosines
-            result[rows] = powers.reshape(-1, width) @ weights
+            result[rows] = powers @ weights
         return result
 
     def whitening(self) -> np.ndarray:
@@ -122,7 +155,7 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[n
 
 
 def fit_sigmoid(points: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Platt scaling: logistic weights, bias last, for rows that stand for ``counts`` examples each."""
+    """Platt scaling: logistic weights, bias last, for rows that stand for ``counts`` examples."""
     points = np.column_stack([points, np.ones(len(points))])
     ridge = np.append(np.full(points.shape[1] - 1, 0.5), 1e-3)
     weights = np.zeros(points.shape[1])
