@@ -65,7 +65,7 @@ def test_sketches_notice_order_and_repetition():
 @pytest.mark.parametrize("most_rows", [0, groups.MOST_ROWS_TO_BROADCAST])
 def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch, most_rows):
     monkeypatch.setattr(groups, "MOST_ROWS_TO_BROADCAST", most_rows)
-    monkeypatch.setattr(near_dedup, "_SHINGLES_PER_TILE_SIDE", 3000)
+    monkeypatch.setattr(near_dedup, "_TEXTS_PER_SIDE", 3)
     chance, texts = random.Random(most_rows), []
     for seed in range(12):
         family = [words(chance.choice([3, 30, 70]), seed)]
@@ -80,19 +80,14 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch, most_rows
 
 
 def test_large_groups_cost_few_alignments(spark, monkeypatch):
-    aligned, align, search = [], near_dedup._aligned, near_dedup._bridges
+    aligned, search = [], near_dedup._links
 
-    def counting(pairs, *rest):
-        aligned.append(pairs.distinct().count())
-        return align(pairs, *rest)
+    def counting(searches, *rest):
+        sides = searches.distinct().groupBy("search").pivot("is_seeker", [False, True]).count()
+        aligned.extend(sought * seekers for _, sought, seekers in sides.collect())
+        return search(searches, *rest)
 
-    def counting_tiles(tiles, *rest):
-        sides = tiles.groupBy("leader", "shard", "lane").pivot("is_seeker", [False, True]).count()
-        aligned.extend((row[3] or 0) * (row[4] or 0) for row in sides.collect())
-        return search(tiles, *rest)
-
-    monkeypatch.setattr(near_dedup, "_aligned", counting)
-    monkeypatch.setattr(near_dedup, "_bridges", counting_tiles)
+    monkeypatch.setattr(near_dedup, "_links", counting)
     chance = random.Random(0)
     copies = [words(100, 0)] * 500 + [edited(words(100, 0), 2, chance) for _ in range(500)]
     sharers = [words(70, 1) + words(30, seed) for seed in range(2, 502)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.groups import look_up, with_group_totals
 from tidemark.sources.workspace import materialize
 
+_PIECES = "node long, root long"
+
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Give each ``node`` of the links ``(hub, node)`` the smallest it can reach, as ``component``.
@@ -20,30 +22,28 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     several tasks ties their roots together, which gives a much smaller graph for the next level.
     Roots are drawn at random, so even a long chain shrinks by a constant factor per level. Links
     have no direction, but naming the busier end as ``hub`` saves levels; a hub with very many
-    links is spread over as many ranges as it needs. Each level is checkpointed.
+    links is spread over as many ranges as it needs. Each level is checkpointed, and the last is
+    the one whose links fit into a single range.
     """
     levels = []
     links = materialize(links.where(F.col("hub") != F.col("node")).select("hub", "node"))
-    while count := links.count():
-        ranges = links.repartitionByRange(math.ceil(count / links_per_task), "hub", "node")
-        pieces = ranges.mapInArrow(partial(_contract, seed=len(levels)), "node long, root long")
+    while (tasks := math.ceil(links.count() / links_per_task)) > 1:
+        ranges = links.repartitionByRange(tasks, "hub", "node")
+        pieces = ranges.mapInArrow(partial(_contract, seed=len(levels)), _PIECES)
         # A node gets at most one root from each task, so these lists stay short.
         roots = F.sort_array(F.collect_set("root")).alias("roots")
         level = materialize(pieces.groupBy("node").agg(roots))
-        levels.append(level.selectExpr("node", "roots[0] AS parent"))
+        levels.append(level.selectExpr("node", "roots[0] AS root"))
         ties = level.selectExpr("roots[0] AS hub", "explode(roots) AS node")
         links = materialize(ties.where("hub != node").distinct())
+    labels = materialize(links.coalesce(1).mapInArrow(partial(_contract, seed=None), _PIECES))
     if not levels:
-        return links.selectExpr("node", "hub AS component")
-    labels = levels.pop()
+        return labels.withColumnRenamed("root", "component")
     for level in reversed(levels):
-        above = labels.selectExpr("node AS parent", "parent AS top")
-        labels = materialize(
-            look_up(level, above, "parent", "node").select(
-                "node", F.coalesce("top", "parent").alias("parent")
-            )
-        )
-    named = with_group_totals(labels, "parent", "node", component=F.min("node"))
+        above = labels.selectExpr("node AS root", "root AS top")
+        lifted = look_up(level, above, "root", "node")
+        labels = materialize(lifted.select("node", F.coalesce("top", "root").alias("root")))
+    named = with_group_totals(labels, "root", "node", component=F.min("node"))
     return materialize(named.select("node", "component"))
 
 
@@ -59,13 +59,14 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.nda
     return parent
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], seed: int | None) -> Iterator[pa.RecordBatch]:
+    """Each node with the root of its piece: a random node, or without a seed the smallest."""
     links = [np.column_stack([batch["hub"], batch["node"]]) for batch in batches]
     if not links:
         return
     ends = np.concatenate(links).ravel()
     # Multiplying by an odd number shuffles the order of the ids and keeps them distinct.
-    shuffle = np.random.default_rng(seed).integers(1 << 63) | 1
+    shuffle = 1 if seed is None else np.random.default_rng(seed).integers(1 << 63) | 1
     _, first, numbers = np.unique(ends * shuffle, return_index=True, return_inverse=True)
     nodes = ends[first]
     roots = smallest_reachable(numbers[0::2], numbers[1::2], len(nodes))

@@ -11,7 +11,7 @@ bucket would give, but nearly all of those alignments are spared:
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
@@ -25,12 +25,11 @@ from tidemark.llm.groups import (
 )
 from tidemark.llm.order_minhash import OrderMinHash
 from tidemark.llm.tasks import batch_udf
-from tidemark.operators.frames import salted_lookup
 from tidemark.sources.workspace import materialize
 
-# Each side of a tile holds about so many shingles, a short text counting as ``_LEAST_WEIGHT``.
-_SHINGLES_PER_TILE_SIDE = 250_000
-_LEAST_WEIGHT = 1000
+# The seekers of a tile, and likewise those sought among, come to about so much at most.
+_SHINGLES_PER_SIDE = 250_000
+_TEXTS_PER_SIDE = 100
 
 
 def duplicate_classes(
@@ -106,19 +105,16 @@ def _classes(rows: DataFrame, method: OrderMinHash) -> DataFrame:
         )
     )
     members = _bucket_members(sketched.where(F.col("node") == F.col("hub")))
-    texts = materialize(_only(rows, members).groupBy("node").agg(F.max("text").alias("text")))
+    texts = _texts_of(members, rows)
 
     typical = F.max(F.struct("typicality", "node", "length"))
     followers = with_group_totals(members, "bucket", "node", pivot=typical)
     followers = materialize(followers.where(F.col("node") != F.col("pivot.node")))
-    difference = F.abs(F.col("length") - F.col("pivot.length"))
-    lengths_allow = difference <= F.greatest("length", "pivot.length") * method.edit_share
-    with_pivots = followers.where(lengths_allow).selectExpr("pivot.node AS hub", "node")
-    links = sketched.select("hub", "node").unionByName(_aligned(with_pivots, texts, method))
-    classes = connected_components(links)
+    links = _links(_around_pivots(followers, method), texts, method)
+    classes = connected_components(links.unionByName(sketched.select("hub", "node")))
 
     undecided = _undecided(followers.drop("pivot"), classes, texts, method)
-    further_links = materialize(_bridges(_tiles(undecided), texts, method))
+    further_links = materialize(_links(_across_classes(undecided), texts, method))
     if further_links.isEmpty():
         return classes
     known_links = classes.withColumnRenamed("component", "hub")
@@ -133,6 +129,29 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return materialize(shared.select("bucket", "node", "length", typicality.alias("typicality")))
 
 
+def _texts_of(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of the candidates, fetched from the corpus once for all comparisons."""
+    nodes = broadcast_if_small(materialize(members.select("node").distinct()))
+    wanted = rows.join(nodes, "node", "left_semi")
+    return materialize(wanted.groupBy("node").agg(F.max("text").alias("text")))
+
+
+def _around_pivots(followers: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Searches in which each pivot seeks among its followers of about its own length."""
+
+    def party(prefix: str, is_seeker: bool) -> Column:
+        columns = (F.col(prefix + name).alias(name) for name in ("node", "length"))
+        return F.struct(*columns, F.lit(is_seeker).alias("is_seeker"))
+
+    difference = F.abs(F.col("length") - F.col("pivot.length"))
+    both = F.inline(F.array(party("pivot.", True), party("", False)))
+    return (
+        followers.where(difference <= F.greatest("length", "pivot.length") * method.edit_share)
+        .select(F.col("pivot.node").alias("search"), both)
+        .withColumn("component", F.col("node"))
+    )
+
+
 def _undecided(
     members: DataFrame, classes: DataFrame, texts: DataFrame, method: OrderMinHash
 ) -> DataFrame:
@@ -141,47 +160,8 @@ def _undecided(
         "component", F.coalesce("component", "node")
     )
     mixed = materialize(_in_mixed_buckets(classed).select(*classed.columns))
-    return _in_mixed_buckets(_only(mixed, _sharing_enough(_only(texts, mixed), method)))
-
-
-def _tiles(undecided: DataFrame) -> DataFrame:
-    """Deal the undecided documents into tiles of bounded size, as members and as seekers.
-
-    Buckets with the same leader hold largely the same documents, and are searched as one. Members
-    of the leader's class need no comparing among themselves, so only the others are seekers.
-    """
-    is_outsider = F.col("component") != F.col("leader.component")
-    roles = F.when(is_outsider, F.lit([False, True])).otherwise(F.lit([False]))
-    places = undecided.select(
-        F.col("leader.node").alias("leader"),
-        "node",
-        "component",
-        (F.greatest("length", F.lit(_LEAST_WEIGHT)) / _SHINGLES_PER_TILE_SIDE).alias("weight"),
-        F.explode(roles).alias("is_seeker"),
-    )
-    is_seeker = F.col("is_seeker")
-    sides = {"shards": ~is_seeker, "lanes": is_seeker}
-    parts = {name: F.ceil(F.sum(F.when(side, F.col("weight")))) for name, side in sides.items()}
-    return (
-        with_group_totals(materialize(places.distinct()), "leader", "node", **parts)
-        .withColumn("shard", own_or_every_part(F.col("shards"), "node", is_seeker))
-        .withColumn("lane", own_or_every_part(F.col("lanes"), "node", ~is_seeker))
-        .select("leader", "shard", "lane", "is_seeker", "node", "component")
-    )
-
-
-def _bridges(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Links ``(hub, node)`` between classes. Pairs are compared within tasks, and never listed."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_seeker", "descending")])
-        seekers = np.count_nonzero(tile["is_seeker"].to_numpy())
-        found = method.bridges(tile["text"].combine_chunks(), tile["component"].to_numpy(), seekers)
-        nodes, hubs = tile["node"].to_numpy()[np.array(found, int).reshape(-1, 2).T]
-        return pa.table({"hub": hubs, "node": nodes})
-
-    grouped = tiles.join(texts, "node").groupBy("leader", "shard", "lane")
-    return grouped.applyInArrow(search, "hub long, node long")
+    loners = _too_different(texts.join(mixed, "node", "left_semi"), method)
+    return _in_mixed_buckets(materialize(mixed.join(loners, "node", "left_anti")))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -196,8 +176,8 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_enough(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that could be a near copy of another of these texts at all.
+def _too_different(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes that cannot be a near copy of any other of these texts.
 
     A shingle that no other text has costs an edit against any of them. Counting those rules out,
     in one pass, the pages that share a long passage and crowd a bucket without being copies.
@@ -206,7 +186,7 @@ def _sharing_enough(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     shingles = texts.select("node", shingles_of("text").alias("shingles")).select(
         "node", F.size("shingles").alias("length"), F.explode_outer("shingles").alias("shingle")
     )
-    too_different = (
+    return (
         shingles.groupBy("shingle")
         .agg(
             F.count("*").alias("texts"),
@@ -217,21 +197,46 @@ def _sharing_enough(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         .groupBy("node", "length")
         .count()
         .where(F.col("count") > F.col("length") * method.edit_share)
+        .select("node")
     )
-    return texts.select("node").join(too_different, "node", "left_anti")
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The distinct pairs ``(hub, node)`` whose texts are near copies. Busy hubs are salted."""
-    are_similar = batch_udf(pairs.sparkSession, method.are_similar, "boolean")
-    hub_texts = texts.selectExpr("node AS hub", "text AS hub_text")
-    both = salted_lookup(
-        materialize(pairs.distinct()).join(texts, "node"), hub_texts, ["hub"], "node"
-    )
-    return both.where(are_similar(F.struct("hub_text", "text"))).select("hub", "node")
+def _across_classes(undecided: DataFrame) -> DataFrame:
+    """Searches among the undecided, in which all but the leader's own class are seekers as well.
+
+    Buckets with the same leader hold largely the same documents, and are searched as one.
+    """
+    is_outsider = F.col("component") != F.col("leader.component")
+    roles = F.when(is_outsider, F.lit([False, True])).otherwise(F.lit([False]))
+    search, is_seeker = F.col("leader.node").alias("search"), F.explode(roles).alias("is_seeker")
+    return undecided.select(search, "node", "length", "component", is_seeker)
+
 
+def _links(searches: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links ``(hub, node)`` that join each search's seekers to every class they have a copy in.
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``node`` occurs in ``wanted``."""
-    nodes = materialize(wanted.select("node").distinct())
-    return rows.join(broadcast_if_small(nodes), "node", "left_semi")
+    A search is cut into tiles of bounded size. Pairs are compared within those, and never listed.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("is_seeker", "descending")])
+        seekers = np.count_nonzero(tile["is_seeker"].to_numpy())
+        found = method.links(tile["text"].combine_chunks(), tile["component"].to_numpy(), seekers)
+        hubs, nodes = tile["node"].to_numpy()[np.array(found, int).reshape(-1, 2).T]
+        return pa.table({"hub": hubs, "node": nodes})
+
+    is_seeker = F.col("is_seeker")
+    weight = F.greatest("length", F.lit(_SHINGLES_PER_SIDE // _TEXTS_PER_SIDE))
+    parts = {
+        name: F.ceil(F.sum(F.when(side, weight)) / _SHINGLES_PER_SIDE)
+        for name, side in (("shards", ~is_seeker), ("lanes", is_seeker))
+    }
+    return (
+        with_group_totals(materialize(searches.distinct()), "search", "node", **parts)
+        .withColumn("shard", own_or_every_part(F.col("shards"), "node", is_seeker))
+        .withColumn("lane", own_or_every_part(F.col("lanes"), "node", ~is_seeker))
+        .select("search", "shard", "lane", "is_seeker", "node", "component")
+        .join(texts, "node")
+        .groupBy("search", "shard", "lane")
+        .applyInArrow(search, "hub long, node long")
+    )

@@ -89,26 +89,11 @@ class OrderMinHash:
         shingles = self._shingles(texts)
         return pa.ListArray.from_arrays(shingles.offsets, shingles.labelled().view(np.int64))
 
-    def are_similar(self, pairs: pa.StructArray) -> pa.Array:
-        """Whether each pair of texts reaches the threshold. This is exact, not an estimate."""
-        sides = []
-        for texts in pairs.flatten():
-            shingles = self._shingles(texts)
-            both = np.stack([shingles.hashes, shingles.labelled()])
-            sides.append([both[:, start:end] for start, end in pairwise(shingles.offsets)])
-        verdicts = []
-        for (one, one_labelled), (other, other_labelled) in zip(*sides):
-            longest = max(len(one), len(other))
-            limit = int(longest * self.edit_share)
-            shared = len(np.intersect1d(one_labelled, other_labelled, assume_unique=True))
-            verdicts.append(longest - shared <= limit and within_edits(one, other, limit))
-        return pa.array(verdicts, pa.bool_())
-
-    def bridges(self, texts: pa.Array, classes: np.ndarray, seekers: int) -> list[tuple[int, int]]:
-        """Near copies that join every class that the first ``seekers`` texts reach among the rest.
+    def links(self, texts: pa.Array, classes: np.ndarray, seekers: int) -> list[tuple[int, int]]:
+        """Pairs of near copies that join the first ``seekers`` texts to the classes of the rest.
 
         A seeker's shingles are counted in all the other texts at once. It is aligned only with
-        those that share enough, and only until their class is its own.
+        those that share enough, and only until their class is its own. This is exact.
         """
         shingles, classes, found = self._shingles(texts), classes.copy(), []
         distinct, codes = np.unique(shingles.labelled(), return_inverse=True)
