@@ -5,10 +5,11 @@ words as Nyström landmarks, a sentence's margin is then a sum of one value per
 computes that value once for each distinct word. A text is as toxic as its worst sentences.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -27,9 +28,12 @@ from tidemark.sources.workspace import materialize
 THRESHOLD = 0.3
 
 # The worst sentences of a text that stand for it in training, and those that its score rests on.
-_WITNESSES = 4
+_WITNESSES = 8
 _EVIDENCE = 2
+
 _DOUBTFUL_MARGIN = -0.5
+_SENTENCES_PER_INSULT = 24
+_MISSPELT_WEIGHT = 0.3
 
 # The first guess at which sentences are toxic: the words and stems that go with toxic texts, and
 # the log-likelihood ratio from which that is not taken for chance.
@@ -171,7 +175,11 @@ def _scores(margins: _Margins, calibration: np.ndarray, texts: pa.Array) -> pa.A
 def _sample(
     texts: DataFrame, marks: DataFrame, training: Training
 ) -> tuple[DataFrame, dict[bool, int]]:
-    """Distinct sampled texts with their labels, and how many labels of each class there are."""
+    """Sampled texts with their labels, and how many labels of each class there are.
+
+    Every word of a much-copied toxic text would look like an insult. So of texts whose shingles
+    have the same smallest and largest hash, which most near copies do, only one is used.
+    """
     marks = materialize(
         marks.groupBy("id").agg(F.max("toxic").alias("toxic")).join(texts, "id", "left_semi")
     )
@@ -181,11 +189,14 @@ def _sample(
         .limit(training.sample_rows)
         for toxic in (False, True)
     )
+    shingles = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, 3)))
     sample = (
         texts.join(broadcast_if_small(materialize(drawn)), "id")
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .withColumn("words", F.split("text", r"\s+"))
+        .withColumn("family", F.xxhash64(F.array_min(shingles), F.array_max(shingles)))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "family")
+        .groupBy("family", "toxic")
+        .agg(F.max("text").alias("text"))
     )
     return materialize(sample), dict(marks.groupBy("toxic").count().collect())
 
@@ -247,28 +258,31 @@ def _witnesses(sample: DataFrame, margins: _Margins) -> tuple[set[_Sentence], se
 def _fit_margins(
     toxic: list[_Sentence], clean: list[_Sentence], earlier: _Margins, training: Training
 ) -> _Margins:
-    """Fit the SVM. The landmarks are the words that most often were the worst in a sentence."""
-    words = sorted({word for sentence in toxic + clean for word in sentence})
-    value_of = dict(zip(words, earlier.word_values(words)))
-    insults, look_alikes = ([max(s, key=value_of.get) for s in some] for some in (toxic, clean))
-    landmarks = dict(Counter(insults).most_common(max(1, training.landmarks * 2 // 3)))
-    landmarks |= dict.fromkeys(sorted(look_alikes, key=value_of.get, reverse=True))
-    kernel = SubsequenceKernel(
-        list(landmarks)[: training.landmarks], training.decay, training.degree
-    )
+    """Fit the SVM. The landmarks are the words that most often were the worst in a sentence.
 
+    Each such word brings only a few toxic sentences, or the commonest insults would drown the rest.
+    """
     random = np.random.default_rng(training.seed)
-    misspelt = [(_with_inserted_letter(word, random),) for word in insults]
-    sentences, whitening = toxic + misspelt + clean, kernel.whitening()
-    points = np.concatenate(
-        [
-            _coordinates(sentences[start : start + 1000], kernel, whitening)
-            for start in range(0, len(sentences), 1000)
-        ]
-    )
-    signs = np.repeat([1, 1, -1], [len(toxic), len(misspelt), len(clean)])
-    costs = np.repeat([1, 0.3, 1], [len(toxic), len(misspelt), len(clean)]) * training.cost
-    weights, bias = fit_svm(points, signs, costs)
+    words = sorted({word for sentence in toxic + clean for word in sentence})
+    value_of = dict(zip(words, earlier.word_values(words))).get
+    by_insult = defaultdict(list)
+    for index in random.permutation(len(toxic)):
+        by_insult[max(toxic[index], key=value_of)].append(toxic[index])
+    insults = sorted(by_insult, key=lambda word: -len(by_insult[word]))
+    insults = insults[: max(1, training.landmarks * 2 // 3)]
+    look_alikes = sorted((max(own, key=value_of) for own in clean), key=value_of, reverse=True)
+    landmarks = list(dict.fromkeys(insults + look_alikes))[: training.landmarks]
+    kernel = SubsequenceKernel(landmarks, training.decay, training.degree)
+
+    examples = [(sentence, -1, 1.0) for sentence in clean]
+    for insult in insults:
+        for sentence in by_insult[insult][:_SENTENCES_PER_INSULT]:
+            misspelt = (_with_inserted_letter(insult, random),)
+            examples += [(sentence, 1, 1.0), (misspelt, 1, _MISSPELT_WEIGHT)]
+    sentences, signs, importance = zip(*examples)
+    whitening = kernel.whitening()
+    points = np.vstack([_coordinates(some, kernel, whitening) for some in batched(sentences, 500)])
+    weights, bias = fit_svm(points, np.array(signs), training.cost * np.array(importance))
     return _Margins(partial(_word_values, kernel, whitening @ weights), bias)
 
 
@@ -277,7 +291,7 @@ def _word_values(kernel: SubsequenceKernel, weights: np.ndarray, words: list[str
 
 
 def _coordinates(
-    sentences: list[_Sentence], kernel: SubsequenceKernel, whitening: np.ndarray
+    sentences: Sequence[_Sentence], kernel: SubsequenceKernel, whitening: np.ndarray
 ) -> np.ndarray:
     words, tokens = np.unique([word for words in sentences for word in words], return_inverse=True)
     by_word = kernel.project(words.tolist(), whitening)
