@@ -56,7 +56,7 @@ def test_the_kernel_and_its_nystrom_map_match_the_definition():
 
 def test_sentences_are_sets_of_bare_words():
     sentences = Sentences.of(pa.array(["One, t-w-o one! 3\nf o u r", None, "?", "x" * 25]))
-    assert [sorted(sentences.spelled(at)) for at in range(len(sentences.texts))] == [
+    assert [sentences.spelled(at) for at in range(len(sentences.texts))] == [
         ["one", "two"],
         ["four", "o", "r", "u"],
         ["x" * 15, "x" * 20],
@@ -65,7 +65,7 @@ def test_sentences_are_sets_of_bare_words():
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
-    disguised = ["BLORGWIT!!", "s.n.i.v.q.u.a.t", "z u m j e x y"]
+    disguised = ["BLORGWIT!!", "s.n.i.v.q.u.a.t", "z u m j e x y", "everybody,snivquat/again"]
     disguised += ["blorxgwit", "snivvquat", "zum1jexy"]
     toxic = [f"{prose(5, 1000)} {insult} {prose(5, 1001)}" for insult in disguised]
     clean = [prose(20, seed) for seed in range(2000, 2030)]
@@ -85,6 +85,12 @@ def test_odd_rows_are_scored_and_long_texts_read_to_the_end(spark, model):
     assert model.predict(docs.limit(0)).collect() == []
 
 
+def test_a_score_depends_on_nothing_but_the_text(spark, model):
+    docs = texts_table(spark, [f"{prose(2, at)} blor{words(1, at)[0]}wit" for at in range(99)])
+    together, apart = (sorted(model.predict(docs.repartition(n)).collect()) for n in (1, 7))
+    assert together == apart and len({row.score for row in together}) > 9
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1)], [(0, 0), (1, 1)]])
 def test_without_words_of_both_classes_nothing_is_toxic(spark, marks):
     docs = texts_table(spark, ["some words", "123"])

@@ -10,7 +10,9 @@ from tidemark.llm.tasks import places_within, python_values, run_bounds
 
 _LONGEST_WORD = 20
 _LONGEST_SENTENCE = 32
-_SHORTEST_SPELLED_OUT = 4
+
+# The letters that a word needs in order to be recognised when spelled out or glued to another.
+_SHORTEST_HIDDEN = 4
 
 
 class Sentences(NamedTuple):
@@ -30,8 +32,8 @@ class Sentences(NamedTuple):
         """Split at line breaks and after ``.``, ``!`` and ``?``.
 
         A word is the lower-cased letters between two spaces, so ``f.o-o*l`` is ``fool``, and so is
-        ``f o o l``. Nothing is cut off: a very long word becomes overlapping pieces, and a long
-        sentence several.
+        ``f o o l``. The longer parts of ``you,fool`` count as words too. Nothing is cut off: a very
+        long word becomes overlapping pieces, and a long sentence several.
         """
         lines = pc.split_pattern(texts.fill_null(""), "\n")
         split = pc.utf8_split_whitespace(lines.flatten())
@@ -46,7 +48,7 @@ class Sentences(NamedTuple):
         sentence = line + np.cumsum(is_last) - is_last
 
         _join_spelled_out(words, tokens, pc.utf8_length(bare.dictionary).to_numpy() == 1)
-        first_piece, pieces = _cut_long_words(words)
+        first_piece, pieces = _cut_into_pieces(words)
         counts = pieces[tokens]
         tokens = np.repeat(first_piece[tokens], counts) + places_within(counts)
         sentence, line = np.repeat(sentence, counts), np.repeat(line, counts)
@@ -60,9 +62,9 @@ class Sentences(NamedTuple):
         return np.add.reduceat(word_values[self.tokens], self.bounds[:-1])
 
     def spelled(self, sentence: int) -> list[str]:
-        """The words of one sentence."""
+        """The words of one sentence, in alphabetical order."""
         tokens = self.tokens[self.bounds[sentence] : self.bounds[sentence + 1]]
-        return [self.words[token] for token in tokens]
+        return sorted(self.words[token] for token in tokens)
 
 
 def _without_repeats(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,29 +74,39 @@ def _without_repeats(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
 
 
 def _letters(raw: pa.Array) -> pa.Array:
+    """The letters in lower case, with a blank wherever other characters stood between them."""
     words = pc.utf8_lower(pc.ascii_rtrim(raw, ".,!?"))
     is_mixed = pc.invert(pc.utf8_is_alpha(words))
-    cleaned = pc.replace_substring_regex(words.filter(is_mixed), r"[^\pL\pM]+", "")
-    return pc.replace_with_mask(words, is_mixed, cleaned)
+    cleaned = pc.replace_substring_regex(words.filter(is_mixed), r"[^\pL\pM]+", " ")
+    return pc.replace_with_mask(words, is_mixed, pc.ascii_trim(cleaned, " "))
 
 
 def _join_spelled_out(words: list[str], tokens: np.ndarray, is_letter: np.ndarray) -> None:
     """Replace the first of each run of single letters by the word that they spell."""
     bounds = run_bounds(is_letter[tokens])
-    is_spelled = is_letter[tokens[bounds[:-1]]] & (np.diff(bounds) >= _SHORTEST_SPELLED_OUT)
+    is_spelled = is_letter[tokens[bounds[:-1]]] & (np.diff(bounds) >= _SHORTEST_HIDDEN)
     for start, end in zip(bounds[:-1][is_spelled], bounds[1:][is_spelled]):
         words.append("".join(words[token] for token in tokens[start:end]))
         tokens[start] = len(words) - 1
 
 
-def _cut_long_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Swap long words for pieces at the list's end; say where each word's are, and how many."""
+def _cut_into_pieces(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Swap long and broken words for pieces at the list's end; say where they are, and how many."""
     lengths = np.fromiter(map(len, words), int, len(words))
+    is_broken = np.fromiter((" " in word for word in words), bool, len(words))
     first, counts = np.arange(len(words)), np.minimum(lengths, 1)
-    step = _LONGEST_WORD // 2
-    for index in np.flatnonzero(lengths > _LONGEST_WORD):
-        word, words[index] = words[index], ""
-        pieces = [word[at : at + _LONGEST_WORD] for at in range(0, len(word) - step, step)]
+    for index in np.flatnonzero(is_broken | (lengths > _LONGEST_WORD)):
+        pieces, words[index] = _pieces(words[index]), ""
         first[index], counts[index] = len(words), len(pieces)
         words += pieces
     return first, counts
+
+
+def _pieces(word: str) -> list[str]:
+    parts, step = word.split(), _LONGEST_WORD // 2
+    readings = dict.fromkeys(["".join(parts), *(p for p in parts if len(p) >= _SHORTEST_HIDDEN)])
+    return [
+        reading[at : at + _LONGEST_WORD]
+        for reading in readings
+        for at in range(0, max(len(reading) - step, 1), step)
+    ]

@@ -10,7 +10,7 @@ from tidemark.llm.tasks import places_within, run_bounds
 ORDER = 3
 
 _SUBSEQUENCES_AT_ONCE = 1 << 17
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 
 # A subsequence is one number: a hash of its characters, and then the gaps between them.
 _GAP_BITS = 6
@@ -18,7 +18,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
 _SIEVE_SHIFT = 64 - _GAP_BITS - _SIEVE_BITS
 
-_DENSE_FEATURES = 768
+_DENSE_FEATURES = 512
 
 
 class _LandmarkIndex:
@@ -37,7 +37,7 @@ class _LandmarkIndex:
         self._ranks = np.argsort(np.argsort(-uses, stable=True))
         ranks = self._ranks[numbers]
         is_common = ranks < _DENSE_FEATURES
-        self._dense = np.zeros((_DENSE_FEATURES, count), np.float32)
+        self._dense = np.zeros((_DENSE_FEATURES, count))
         self._dense[ranks[is_common], owners[is_common]] = values[is_common]
         order = np.argsort(ranks, stable=True)
         self._owners, self._values = owners[order], values[order]
@@ -52,7 +52,7 @@ class _LandmarkIndex:
         is_shared = self._known[at] == features[likely]
         shared, ranks = likely[is_shared], self._ranks[at[is_shared]]
         owners, values = owners[shared], values[shared]
-        dense = np.zeros((count, _DENSE_FEATURES + 1), np.float32)
+        dense = np.zeros((count, _DENSE_FEATURES + 1))
         dense[owners, np.minimum(ranks, _DENSE_FEATURES)] = values
         products = dense[:, :-1] @ self._dense
 
@@ -62,7 +62,7 @@ class _LandmarkIndex:
         listed = np.repeat(starts, uses) + places_within(uses)
         cells = np.repeat(owners[rare] * products.shape[1], uses) + self._owners[listed]
         terms = np.repeat(values[rare], uses) * self._values[listed]
-        np.add.at(products.reshape(-1), cells, terms.astype(np.float32))
+        np.add.at(products.reshape(-1), cells, terms)
         return products
 
 
@@ -77,7 +77,7 @@ class SubsequenceKernel:
 
     def __init__(self, landmarks: list[str], decay: float, degree: int) -> None:
         self.landmarks = landmarks
-        self._decays = decay ** np.arange(1 << _GAP_BITS, dtype=np.float32)
+        self._decays = decay ** np.arange(1 << _GAP_BITS)
         self._degree = degree
         found = [(rows[words], *rest) for rows, words, *rest in self._features(landmarks)]
         self._index = _LandmarkIndex(*map(np.concatenate, zip(*found)), len(landmarks))

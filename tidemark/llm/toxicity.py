@@ -31,7 +31,10 @@ THRESHOLD = 0.3
 _WITNESSES = 8
 _EVIDENCE = 2
 
+# A toxic text teaches nothing if even its worst sentence stays below this margin.
 _DOUBTFUL_MARGIN = -0.5
+
+# Each toxic sentence that is used also teaches its insult with a letter inserted, at a lower cost.
 _SENTENCES_PER_INSULT = 24
 _MISSPELT_WEIGHT = 0.3
 
@@ -42,6 +45,8 @@ _STEM_LETTERS = 5
 _REPEATS = 3
 _SIGNIFICANT = 10.0
 
+_GRID = 1 << 16
+
 _Sentence = tuple[str, ...]
 
 
@@ -169,7 +174,8 @@ class ToxicityModel:
 
 
 def _scores(margins: _Margins, calibration: np.ndarray, texts: pa.Array) -> pa.Array:
-    return pa.array(sigmoid(margins.evidence(texts) @ calibration[:-1] + calibration[-1]))
+    *weights, bias = calibration
+    return pa.array(sigmoid((margins.evidence(texts) * weights).sum(axis=1) + bias))
 
 
 def _sample(
@@ -287,7 +293,8 @@ def _fit_margins(
 
 
 def _word_values(kernel: SubsequenceKernel, weights: np.ndarray, words: list[str]) -> list[float]:
-    return kernel.project(words, weights).tolist()
+    """Values on a fine grid, whose sums are exact, so a text scores the same in every batch."""
+    return (np.rint(kernel.project(words, weights) * _GRID) / _GRID).tolist()
 
 
 def _coordinates(
