@@ -2,11 +2,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, texts_table, words
 from tidemark.llm.chunks import load_tokenizer, tokenizer_path
-from tidemark.llm.cutting_stock import size_classes, solve_relaxation
+from tidemark.llm.cutting_stock import plan_bins, size_classes, solve_relaxation
 from tidemark.llm.packing import Packing, assemble_sequences, pack_documents, place
 from tidemark.llm.plans import PACKING_TOKENIZER
 from tidemark.sources.literals import literal_rows
@@ -31,6 +33,16 @@ def test_the_relaxation_reaches_a_known_optimum():
     assert (patterns @ sizes <= 100).all()
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.dictionaries(st.integers(1, 200), st.integers(1, 5) | st.integers(1, 10**11), min_size=1))
+def test_any_demand_is_met_exactly_by_patterns_that_fit(histogram):
+    sizes, demand = np.array(sorted(histogram.items())).T
+    plan = plan_bins(sizes, demand, capacity=200, min_fill=0)
+    assert (plan.patterns @ sizes <= 200).all() and (plan.left_over >= 0).all()
+    assert (plan.bins @ plan.patterns + plan.left_over == demand).all()
+    assert plan.left_over @ sizes <= 200 * len(sizes)
+
+
 def test_a_common_length_keeps_a_class_of_its_own():
     histogram = np.array([0, *[1] * 100])
     histogram[37] = 1000
