@@ -17,8 +17,9 @@ from tidemark.llm.tasks import batch_udf, python_values, run_bounds, slices
 
 UNDETERMINED = "und"
 
-# Text in a script or a language that no profile knows scores below this.
-MIN_SCORE = 0.05
+# Text that is mostly in a script which no profile knows scores below this. An unknown language in a
+# known script may well score above it, as a very short text of a known language does.
+MIN_SCORE = 0.15
 
 # This bounds the model that is broadcast. A column with more values is refused, not cut short.
 _MOST_LANGUAGES = 256
