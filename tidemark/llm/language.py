@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import column_named
-from tidemark.llm.tasks import batch_udf, python_values, run_bounds, slices
+from tidemark.llm.tasks import batch_udf, limit_batches, python_values, run_bounds, slices
 
 UNDETERMINED = "und"
 
@@ -126,6 +126,7 @@ class LanguageProfiles:
         Tasks add up their counts before the shuffle, and only the profiles are collected. Equally
         frequent n-grams are ordered by their hashes. Repeated rows count as often as they occur.
         """
+        limit_batches(labelled.sparkSession)
         counter = GramCounter(longest_gram)
         examples = labelled.select(
             column_named(language_column).cast("string").alias("language"),

@@ -19,6 +19,7 @@ _SIEVE_BITS = 20
 _SIEVE_SHIFT = 64 - _GAP_BITS - _SIEVE_BITS
 
 _DENSE_FEATURES = 512
+_HESSIAN_BLOCKS = 16
 
 
 class _LandmarkIndex:
@@ -144,9 +145,11 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[n
 
     for _ in range(50):
         is_active = signs * (points @ weights) < 1
-        weighted = points[is_active].T * costs[is_active]
-        hessian = weighted @ points[is_active] + np.diag(ridge)
-        step = np.linalg.solve(hessian, weighted @ signs[is_active]) - weights
+        hessian = np.diag(ridge)
+        for rows in np.array_split(np.flatnonzero(is_active), _HESSIAN_BLOCKS):
+            weighted = points[rows] * np.sqrt(costs[rows, None])
+            hessian += weighted.T @ weighted
+        step = np.linalg.solve(hessian, (is_active * costs * signs) @ points) - weights
         best = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(best) >= loss(weights) * (1 - 1e-6):
             break

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Bytes of text, or elements of lists, that are worked on at once.
 _SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LONGEST_REMEMBERED_KEY = 32
 
 
@@ -32,10 +34,20 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch of the default size is held several times over, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_SIZE)
+
+
 def batch_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to a few megabytes of whole values at a time."""
+    limit_batches(spark)
     shared = share(spark, function)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
