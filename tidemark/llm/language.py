@@ -26,6 +26,7 @@ _MOST_LANGUAGES = 256
 
 _CHARACTERS_AT_ONCE = 1 << 19
 _COUNTS_BEFORE_SHUFFLE = 1 << 20
+_RANKING_SHARDS = 16
 _COUNTS_SCHEMA = "language string, gram long, n long"
 
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio, as a signed number.
@@ -132,14 +133,15 @@ class LanguageProfiles:
             column_named(language_column).cast("string").alias("language"),
             column_named(text_column).cast("string").alias("text"),
         ).dropna()
-        by_frequency = Window.partitionBy("language").orderBy(F.desc("count"), "gram")
-        ranked = (
+        counts = (
             examples.mapInArrow(partial(_gram_counts, counter), _COUNTS_SCHEMA)
             .groupBy("language", "gram")
             .agg(F.sum("n").alias("count"))
-            .select("language", F.row_number().over(by_frequency).alias("rank"), "gram")
-            .where(F.col("rank") <= size)
         )
+        # Ranking within shards first bounds what the one task of each language has to sort.
+        shard = F.pmod(F.hash("gram"), F.lit(_RANKING_SHARDS))
+        shortlist = _most_frequent(counts.withColumn("shard", shard), size, "language", "shard")
+        ranked = _most_frequent(shortlist, size, "language").select("language", "rank", "gram")
         profiles, most_rows = defaultdict(list), _MOST_LANGUAGES * size + 1
         for language, _, gram in ranked.orderBy("language", "rank").limit(most_rows).collect():
             profiles[language].append(gram)
@@ -174,6 +176,11 @@ class LanguageProfiles:
         return docs.where(verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score))
 
 
+def _most_frequent(counts: DataFrame, size: int, *group: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= size)
+
+
 def _gram_counts(
     counter: GramCounter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
