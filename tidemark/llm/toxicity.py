@@ -34,7 +34,7 @@ _EVIDENCE = 2
 # A toxic text teaches nothing if even its worst sentence stays below this margin.
 _DOUBTFUL_MARGIN = -0.5
 
-# Each toxic sentence that is used also teaches its insult with a letter inserted, at a lower cost.
+# An insult is also taught with a letter inserted, with this weight for each sentence it was in.
 _SENTENCES_PER_INSULT = 24
 _MISSPELT_WEIGHT = 0.3
 
@@ -282,9 +282,12 @@ def _fit_margins(
 
     examples = [(sentence, -1, 1.0) for sentence in clean]
     for insult in insults:
-        for sentence in by_insult[insult][:_SENTENCES_PER_INSULT]:
-            misspelt = (_with_inserted_letter(insult, random),)
-            examples += [(sentence, 1, 1.0), (misspelt, 1, _MISSPELT_WEIGHT)]
+        used = by_insult[insult][:_SENTENCES_PER_INSULT]
+        weight = _MISSPELT_WEIGHT * len(by_insult[insult]) / len(used)
+        for sentence in used:
+            misspelt = _with_inserted_letter(insult, random)
+            disguised = tuple(misspelt if word == insult else word for word in sentence)
+            examples += [(sentence, 1, 1.0), (disguised, 1, weight)]
     sentences, signs, importance = zip(*examples)
     whitening = kernel.whitening()
     points = np.vstack([_coordinates(some, kernel, whitening) for some in batched(sentences, 500)])
@@ -307,7 +310,7 @@ def _coordinates(
 
 
 def _with_inserted_letter(word: str, random: np.random.Generator) -> str:
-    at = random.integers(len(word) + 1)
+    at = random.integers(1, max(len(word), 2))
     return word[:at] + chr(random.integers(ord("a"), ord("z") + 1)) + word[at:]
 
 
