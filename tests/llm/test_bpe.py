@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, texts_table
 from tidemark.llm.bpe import BacktrackingEncoder, BytePairCodec, decode_ids, encode_texts
-from tidemark.llm.chunks import load_tokenizer, tokenizer_path
+from tidemark.llm.chunks import ChunkedEncoder, LibraryEncoder, load_tokenizer, tokenizer_path
 from tidemark.llm.plans import PACKING_TOKENIZER, WORD_TOKENIZER
 from tidemark.sources.literals import literal_rows
 
@@ -25,6 +25,11 @@ def codec_and_library(file_name: str) -> tuple:
     return BytePairCodec(tokenizer_path(file_name)), load_tokenizer(tokenizer_path(file_name))
 
 
+@cache
+def chunked_library(file_name: str) -> ChunkedEncoder:
+    return ChunkedEncoder(LibraryEncoder(load_tokenizer(tokenizer_path(file_name))))
+
+
 def merged_in_order(tokens: list[int], merges: list[tuple[int, int]], first: int) -> list[int]:
     while due := [(merges.index(p), at) for at, p in enumerate(pairwise(tokens)) if p in merges]:
         rank, at = min(due)
@@ -54,6 +59,7 @@ def test_any_text_is_encoded_and_decoded_like_the_library(file_name, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.tolist() == expected
+    assert chunked_library(file_name)(pa.array(texts, pa.string())).tolist() == expected
     assert codec.decode(ids).tolist() == [library.decode(own, False) for own in expected]
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidemark.functions.names import column_named
-from tidemark.llm.chunks import ChunkedEncoder, load_tokenizer
+from tidemark.llm.chunks import ChunkedEncoder, byte_characters, load_tokenizer
 from tidemark.llm.tasks import WordCache, batch_udf, offsets_of, python_values
 
 # The last character of a word is a symbol of its own, spelled this far up in a private-use plane.
@@ -153,7 +153,7 @@ class _WordEncoder:
 
     def __init__(self, model: dict) -> None:
         self._suffix = model["end_of_word_suffix"]
-        alphabet = {character: character for character in _byte_characters()}
+        alphabet = {character: character for character in byte_characters()}
         if self._suffix:
             alphabet |= {character + self._suffix: _as_last(character) for character in alphabet}
         names = [*alphabet, *map("".join, model["merges"])]
@@ -207,7 +207,7 @@ class _Decoder:
     """
 
     def __init__(self, vocabulary: dict[str, int], added: dict[str, int], as_bytes: bool) -> None:
-        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         ids = vocabulary | added
         tokens: list[bytes | None] = [None] * (max(ids.values()) + 2)
         for name, token in ids.items():
@@ -240,13 +240,6 @@ def _require_supported(settings: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
-def _byte_characters() -> list[str]:
-    """The character for each byte: itself if printable, or else the next one from U+0100."""
-    stand_ins = map(chr, range(256, 512))
-    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
-    return [chr(byte) if visible else next(stand_ins) for byte, visible in enumerate(is_visible)]
-
-
 def _as_last(character: str) -> str:
     return chr(ord(character) + _WORD_END_SHIFT)
 

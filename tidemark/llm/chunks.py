@@ -4,13 +4,17 @@ Word-splitting tokenizers never merge across certain places in a text. Cutting t
 that repeat a great deal, and whose ids put together are exactly those of the whole text.
 """
 
+import json
 import os
-from collections.abc import Callable, Iterable
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from tidemark.llm.tasks import WordCache, offsets_of, python_values
@@ -27,6 +31,9 @@ _WORD_ENDINGS = _byte_set(b".,\n")
 # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
 _VISIBLE_STARTS = _byte_set(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
 
+# The pattern by which byte-level tokenizers split a text into words.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _PROBE = "It's  a test, of the 2 cuts.\n\n Größe  über,alles\n\tend... Ночь 夜 "
 
 
@@ -51,6 +58,13 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
     return tokenizer
 
 
+def byte_characters() -> list[str]:
+    """The character for each byte: itself if printable, or else the next one from U+0100."""
+    stand_ins = map(chr, range(256, 512))
+    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
+    return [chr(byte) if visible else next(stand_ins) for byte, visible in enumerate(is_visible)]
+
+
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in order, and where each text's chunks begin. Null has none.
 
@@ -73,8 +87,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkedEncoder:
     """Turns texts into lists of ids, given a function from chunks to their ids as 32-bit bytes."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._packed_ids = WordCache(encode_chunks)
+    def __init__(
+        self, encode_chunks: Callable[[list[str]], Iterable[bytes]], remembered: int = 500_000
+    ) -> None:
+        self._packed_ids = WordCache(encode_chunks, remembered)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks, text_starts = split_chunks(texts)
@@ -84,3 +100,43 @@ class ChunkedEncoder:
         ids = np.frombuffer(b"".join(packed), np.int32)
         in_order = pa.ListArray.from_arrays(offsets_of(lengths), ids).take(chunks.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(text_starts), in_order.values)
+
+
+class LibraryEncoder:
+    """The packed ids that a tokenizer gives each chunk.
+
+    For plain byte-level BPE, ``tiktoken`` gives the same ids four times as fast. It gets only short
+    Latin chunks without added tokens, on which the libraries' Unicode versions cannot disagree.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        settings = json.loads(tokenizer.to_str())
+        added = (re.escape(token["content"]) for token in settings["added_tokens"])
+        none_added = "".join(f"(?!.*{content})" for content in added)
+        self._simple = re.compile(none_added + r"[\n -~\xa1-\u024f]{,64}", re.DOTALL)
+        self._tokenizer = tokenizer
+        self._quick = _as_tiktoken(settings)
+
+    def __call__(self, chunks: list[str]) -> Iterator[bytes]:
+        for chunk in chunks:
+            if self._quick and self._simple.fullmatch(chunk):
+                ids = self._quick.encode_ordinary(chunk)
+            else:
+                ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+            yield array("i", ids).tobytes()
+
+
+def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
+    """The same encoding, if it is plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    options = {name for name, value in model.items() if value}
+    if settings["normalizer"] or not splitter.get("use_regex"):
+        return None
+    if options != {"type", "vocab", "merges"}:
+        return None
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+    merged = list(map("".join, model["merges"]))
+    if merged != sorted(set(merged), key=model["vocab"].get):
+        return None
+    ranks = {bytes(map(byte_of.get, name)): model["vocab"][name] for name in [*byte_of, *merged]}
+    return tiktoken.Encoding("chunks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})

@@ -8,7 +8,6 @@ the pieces by their rank in a distributed sort.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.functions.names import column_named
-from tidemark.llm.chunks import ChunkedEncoder, load_tokenizer
+from tidemark.llm.chunks import ChunkedEncoder, LibraryEncoder, load_tokenizer
 from tidemark.llm.cutting_stock import plan_bins, size_classes
 from tidemark.llm.tasks import batch_udf, offsets_of, python_values
 from tidemark.operators.frames import with_position
 from tidemark.sources.literals import literal_rows
 from tidemark.sources.workspace import materialize
 
-_CHUNKS_AT_ONCE = 1024
+_REMEMBERED_CHUNKS = 200_000
 
 # Pieces with consecutive ranks, and where they go in the sequences laid end to end: ``together``
 # of them side by side from ``first_slot``, and the next as many one ``stride`` further on.
@@ -65,7 +63,7 @@ def pack_documents(
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
     # Until they are placed the ids are kept as bytes, in the narrowest type that holds them.
     stored = np.min_scalar_type(max(*tokenizer.get_vocab().values(), end_id))
-    encoder = ChunkedEncoder(partial(_encode_chunks, tokenizer))
+    encoder = ChunkedEncoder(LibraryEncoder(tokenizer), _REMEMBERED_CHUNKS)
     tokens_of = batch_udf(spark, partial(_stored_tokens, encoder, end_id, stored), "binary")
     tokenised = materialize(
         docs.select(
@@ -177,15 +175,6 @@ def _cut_at_sequence_end(capacity: int) -> Column:
     return F.array(part(0, head), part(head, F.col("length") - head))
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-        some = chunks[start : start + _CHUNKS_AT_ONCE]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from (packed[first:last] for first, last in pairwise(bounds.tolist()))
-
-
 def _stored_tokens(
     encoder: ChunkedEncoder, end_id: int, stored: np.dtype, texts: pa.Array
 ) -> pa.Array:
