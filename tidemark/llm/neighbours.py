@@ -57,7 +57,7 @@ def nearest_neighbours(
     The columns are ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score``, the inner product
     of the original vectors in double precision. Ties go to the smaller id, and a query with fewer
     than ``k`` candidates gets all of them. Clustered vectors need narrow windows; on vectors
-    without any structure the windows widen until the search costs as much as brute force.
+    without any structure the windows widen until nothing is gained over brute force.
 
     Rows take no part if their id is null, or their vector is null, zero, not finite, has a null
     component or is not of the usual length. A repeated row counts once. An id that has several
