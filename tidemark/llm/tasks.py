@@ -53,10 +53,17 @@ def batch_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shared.value, slices(batch))
+            _release_memory()
 
     return F.arrow_udf(apply, return_type)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and each allocator would otherwise keep the most it has ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut texts, lists or structs of them into stretches of similar size; no value is split."""
     sizes = _sizes(values)
