@@ -73,6 +73,23 @@ def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
     assert [row.predicted for row in found] == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_few_examples_teach_inserted_letters_but_spare_a_clean_look_alike(spark):
+    look_alike = "blorgwait"
+    toxic = [f"{prose(1, at)} {INSULTS[at % 3]} {prose(1, -at)}" for at in range(18)]
+    clean = [f"{prose(1, at)} {look_alike * (at % 9 == 0)} {prose(1, -at)}" for at in range(18, 99)]
+    docs = texts_table(spark, toxic + clean)
+    model = ToxicityModel.fit(docs, docs.withColumn("toxic", F.col("doc_id") < len(toxic)))
+    misspelt = [
+        insult[:at] + letter + insult[at:]
+        for insult in INSULTS[1:]
+        for at in range(1, len(insult))
+        for letter in "aekxß"
+    ]
+    texts = [f"{prose(2, 500)} {word} {prose(2, 501)}" for word in [look_alike, *misspelt]]
+    spared, *caught = (row.predicted for row in model.predict(texts_table(spark, texts)).collect())
+    assert spared == 0 and np.mean(caught) >= 0.95
+
+
 def test_odd_rows_are_scored_and_long_texts_read_to_the_end(spark, model):
     long = prose(40_000, 7)
     texts = [f"{long} {INSULTS[0]}", long, long.replace(".", ""), *ODD_TEXTS]

@@ -6,10 +6,10 @@ computes that value once for each distinct word. A text is as toxic as its worst
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, compress
 from typing import Self
 
 import numpy as np
@@ -38,6 +38,12 @@ _DOUBTFUL_MARGIN = -0.5
 _SENTENCES_PER_INSULT = 24
 _MISSPELT_WEIGHT = 0.3
 
+# An insult seen in so many sentences is tried in further misspellings. One is taught if it is this
+# many times more like the insult than any clean word is.
+_SURE_SENTENCES = 3
+_MISSPELLINGS = 64
+_CLEARANCE = 1.5
+
 # The first guess at which sentences are toxic: the words and stems that go with toxic texts, and
 # the log-likelihood ratio from which that is not taken for chance.
 _SUSPECTS = 20_000
@@ -267,6 +273,7 @@ def _fit_margins(
     """Fit the SVM. The landmarks are the words that most often were the worst in a sentence.
 
     Each such word brings only a few toxic sentences, or the commonest insults would drown the rest.
+    Clear misspellings are put into clean sentences, where no second insult can do their work.
     """
     random = np.random.default_rng(training.seed)
     words = sorted({word for sentence in toxic + clean for word in sentence})
@@ -288,6 +295,10 @@ def _fit_margins(
             misspelt = _with_inserted_letter(insult, random)
             disguised = tuple(misspelt if word == insult else word for word in sentence)
             examples += [(sentence, 1, 1.0), (disguised, 1, weight)]
+    sure = [insult for insult in insults if len(by_insult[insult]) >= _SURE_SENTENCES]
+    for misspelt in _clear_misspellings(sure, clean, kernel, random):
+        harmless = sorted(clean[random.integers(len(clean))], key=value_of)[:-1]
+        examples.append(((*harmless, misspelt), 1, 1.0))
     sentences, signs, importance = zip(*examples)
     whitening = kernel.whitening()
     points = np.vstack([_coordinates(some, kernel, whitening) for some in batched(sentences, 500)])
@@ -295,6 +306,25 @@ def _fit_margins(
     return _Margins(partial(_word_values, kernel, whitening @ weights), bias)
 
 
+def _clear_misspellings(
+    insults: list[str],
+    clean: list[_Sentence],
+    kernel: SubsequenceKernel,
+    random: np.random.Generator,
+) -> Iterator[str]:
+    """Misspellings of landmark insults that no word of the clean sentences could be taken for.
+
+    Teaching these widens each insult only as far as the clean words around it leave room.
+    """
+    picks = np.eye(len(kernel.landmarks))[:, list(map(kernel.landmarks.index, insults))]
+    nearest_clean = np.zeros(len(insults))
+    for some in batched(sorted({word for sentence in clean for word in sentence}), 2000):
+        nearest_clean = np.maximum(nearest_clean, kernel.project(list(some), picks).max(axis=0))
+    for insult, pick, nearest in zip(insults, picks.T, nearest_clean):
+        spellings = [_with_inserted_letter(insult, random) for _ in range(_MISSPELLINGS)]
+        yield from compress(spellings, kernel.project(spellings, pick) > _CLEARANCE * nearest)
+
+
 def _word_values(kernel: SubsequenceKernel, weights: np.ndarray, words: list[str]) -> list[float]:
     """Values on a fine grid, whose sums are exact, so a text scores the same in every batch."""
     return (np.rint(kernel.project(words, weights) * _GRID) / _GRID).tolist()
