@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -128,3 +129,14 @@ def test_damage_is_reported(tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
     with pytest.raises(WarcError, match="a.warc"):
         read_directly(tmp_path, verifyDigests="true")
+
+
+def test_archives_can_be_written_and_read_from_other_threads(spark, tmp_path):
+    def in_new_thread(function, *arguments):
+        with ThreadPoolExecutor(1) as pool:
+            return pool.submit(function, *arguments).result()
+
+    pages = literal_rows(spark, [(1, None, "hello")], PAGES)
+    in_new_thread(write_warc, page_records(pages, NOON), tmp_path)
+    records = in_new_thread(read_warc, spark, tmp_path)
+    assert [row.html for row in in_new_thread(archived_pages(records).collect)] == ["hello"]

@@ -69,9 +69,11 @@ _READ_BUFFER_BYTES = 1 << 20
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format ``warc`` known to the session, and let Spark hand filters to it."""
+    """Make the format ``warc`` known in this thread, and let Spark hand filters to it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark seeks Python sources in the thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(
