@@ -136,20 +136,23 @@ class SubsequenceKernel:
 
 def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear SVM with squared hinge loss, by Newton's method."""
-    points = np.column_stack([points, np.ones(len(points))])
-    ridge = np.append(np.ones(points.shape[1] - 1), 1e-6)
-    weights = np.zeros(points.shape[1])
+    ridge = np.append(np.ones(points.shape[1]), 1e-6)
+    weights = np.zeros(len(ridge))
+
+    def shortfalls(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (points @ candidate[:-1] + candidate[-1]), 0)
 
     def loss(candidate: np.ndarray) -> float:
-        return ridge @ candidate**2 + costs @ np.maximum(1 - signs * (points @ candidate), 0) ** 2
+        return ridge @ candidate**2 + costs @ shortfalls(candidate) ** 2
 
     for _ in range(50):
-        is_active = signs * (points @ weights) < 1
-        hessian = np.diag(ridge)
-        for rows in np.array_split(np.flatnonzero(is_active), _HESSIAN_BLOCKS):
-            weighted = points[rows] * np.sqrt(costs[rows, None])
+        hessian, pull = np.diag(ridge), np.zeros(len(ridge))
+        for rows in np.array_split(np.flatnonzero(shortfalls(weights)), _HESSIAN_BLOCKS):
+            scales = np.sqrt(costs[rows])
+            weighted = np.column_stack([points[rows] * scales[:, None], scales])
             hessian += weighted.T @ weighted
-        step = np.linalg.solve(hessian, (is_active * costs * signs) @ points) - weights
+            pull += (scales * signs[rows]) @ weighted
+        step = np.linalg.solve(hessian, pull) - weights
         best = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(best) >= loss(weights) * (1 - 1e-6):
             break

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, compress
+from itertools import batched, chain, compress
 from typing import Self
 
 import numpy as np
@@ -301,7 +301,8 @@ def _fit_margins(
         examples.append(((*harmless, misspelt), 1, 1.0))
     sentences, signs, importance = zip(*examples)
     whitening = kernel.whitening()
-    points = np.vstack([_coordinates(some, kernel, whitening) for some in batched(sentences, 500)])
+    blocks = (_coordinates(some, kernel, whitening) for some in batched(sentences, 500))
+    points = np.fromiter(chain.from_iterable(blocks), (float, whitening.shape[1:]), len(sentences))
     weights, bias = fit_svm(points, np.array(signs), training.cost * np.array(importance))
     return _Margins(partial(_word_values, kernel, whitening @ weights), bias)
 
